@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gristmill.operators.features import scalar_struct
+
 
 def bin_index(value: Column, lo: Column, hi: Column, bins: int) -> Column:
     """1-based equal-width bin of ``value`` on ``[lo, hi]``; the last bin is closed.
@@ -44,8 +46,8 @@ def grouped_histogram(
     keys = list(keys)
     values = df.select(*keys, F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     if shared or not keys:
-        bounds_row = values.agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-        lo, hi = bounds_row.select("_lo").scalar(), bounds_row.select("_hi").scalar()
+        b = scalar_struct(values, {"lo": F.min("_v"), "hi": F.max("_v")})
+        lo, hi = b["lo"], b["hi"]
         groups = values.select(*keys).distinct() if keys else values.limit(1).select()
         bounds = groups.select(*keys, lo.alias("_lo"), hi.alias("_hi"))
         binned = values.withColumn("bin", bin_index(F.col("_v"), lo, hi, bins))
@@ -108,8 +110,8 @@ def density_curve(df: DataFrame, col: str, key: str, points: int = 50) -> DataFr
     points per group; groups with fewer than two values or ``s = 0`` are left out.
     """
     values = df.select(F.col(key), F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    lo = values.select(F.min("_v")).scalar()
-    hi = values.select(F.max("_v")).scalar()
+    b = scalar_struct(values, {"lo": F.min("_v"), "hi": F.max("_v")})
+    lo, hi = b["lo"], b["hi"]
     counts = values.groupBy(key, "_v").agg(F.count(F.lit(1)).alias("_c"))
     stats = values.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp("_v").alias("_s"))
     stats = stats.filter((F.col("_n") >= 2) & (F.col("_s") > 0)).withColumn(
