@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def parse_date(col: Column, fmt: str = "yyyyMMdd") -> Column:
     """Text to date with an explicit pattern; invalid or NULL text gives NULL."""
-    return F.try_to_date(col, F.lit(fmt)) if hasattr(F, "try_to_date") else F.to_date(col, fmt)
+    return F.try_to_date(col, fmt)
 
 
 def parse_timestamp(col: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
