@@ -149,24 +149,26 @@ def pearson(a: Column, b: Column) -> Column:
 def correlation_matrix(df: DataFrame, cols: Sequence[str], include_self: bool = True) -> DataFrame:
     """Pearson r and pair count for every ordered pair, from one aggregation pass.
 
-    Each unordered pair is aggregated once and mirrored; the pass grows with the
-    square of the column count, which suits tens of measures.
+    Each row is expanded into one ``(pair, x, y)`` entry per unordered pair
+    inside the scan stage and aggregated by pair (partial aggregation keeps
+    the shuffle at one small state per pair and task); results are mirrored
+    so r(a, b) and r(b, a) are the same value.
     """
     cols = list(cols)
     pairs = list(itertools.combinations_with_replacement(range(len(cols)), 2))
-    aggs = []
-    for i, j in pairs:
-        a, b = F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")
-        aggs += [F.regr_count(b, a).alias(f"n_{i}_{j}"), pearson(a, b).alias(f"r_{i}_{j}")]
-    wide = df.agg(*aggs)
-    entries = []
-    for i, j in pairs:
-        entries.append(F.struct(F.lit(cols[i]).alias("a"), F.lit(cols[j]).alias("b"),
-                                F.col(f"n_{i}_{j}").alias("n"), F.col(f"r_{i}_{j}").alias("r")))
-        if i != j:
-            entries.append(F.struct(F.lit(cols[j]).alias("a"), F.lit(cols[i]).alias("b"),
-                                    F.col(f"n_{i}_{j}").alias("n"), F.col(f"r_{i}_{j}").alias("r")))
-    out = wide.select(F.explode(F.array(*entries)).alias("_r")).select("_r.*")
+    entries = F.explode(F.array(*[
+        F.struct(F.lit(k).alias("p"), F.col(cols[i]).cast("double").alias("x"), F.col(cols[j]).cast("double").alias("y"))
+        for k, (i, j) in enumerate(pairs)
+    ])).alias("_e")
+    long = df.select(entries).select("_e.*")
+    stats = long.groupBy("p").agg(F.regr_count("y", "x").alias("n"), pearson(F.col("x"), F.col("y")).alias("r"))
+    names = df.sparkSession.createDataFrame(
+        [(k, cols[i], cols[j]) for k, (i, j) in enumerate(pairs)]
+        + [(k, cols[j], cols[i]) for k, (i, j) in enumerate(pairs) if i != j],
+        "p int, a string, b string",
+    )
+    # The pair-name table has one or two rows per column pair: a bounded literal.
+    out = F.broadcast(names).join(stats, "p").select("a", "b", F.col("n").cast("long").alias("n"), "r")
     if not include_self:
         out = out.filter(F.col("a") != F.col("b"))
     return out
