@@ -16,7 +16,7 @@ from gristmill.functions.dates import parse_date, parse_timestamp
 from gristmill.session import run_folder
 from gristmill.sources.schemas import RENTAL
 from gristmill.sources.tables import read_table, stream_table
-from gristmill.streaming.upsert import merge_latest, read_current
+from gristmill.streaming.upsert import merge_latest, merge_updates, read_current, read_table_columns
 
 
 def _run(query_builder, checkpoint: str, trigger_once: bool = False):
@@ -27,16 +27,6 @@ def _run(query_builder, checkpoint: str, trigger_once: bool = False):
     return q
 
 
-def _overwrite_table(path: str, partition_by: str | None = None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        w = batch.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(partition_by)
-        w.parquet(path)
-
-    return write
-
-
 def rental_current_state(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          files_per_batch: int = 1, buckets: int = 64) -> DataFrame:
     """Fold the rental change feed into a current-rentals table keyed by rental_id.
@@ -59,8 +49,9 @@ def rental_daily_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     """Streaming count of distinct new rentals per rental day and film category.
 
     Rentals are de-duplicated by rental_id across batches (copies and later
-    versions add nothing), joined to the static catalogue, and counted; the
-    day-partitioned result table is rewritten from the running counts.
+    versions add nothing), joined to the static catalogue, and counted.  Each
+    batch's changed counts are merged into the day-partitioned table, so a
+    batch rewrites only the days it touched.
     """
     out_dir = out_dir or run_folder(spark, "rental_daily_stream")
     table = f"{out_dir}/table"
@@ -69,8 +60,9 @@ def rental_daily_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     first_seen = feed.dropDuplicates(["rental_id"])
     counts = first_seen.join(film, "film_id").groupBy(F.to_date("rental_date").alias("rental_day"), "category").agg(
         F.count(F.lit(1)).alias("rentals"))
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_table(table, "rental_day")), f"{out_dir}/checkpoint")
-    return spark.read.parquet(table).select(F.col("rental_day").cast("date"), "category", "rentals")
+    merge = merge_updates(table, ["rental_day", "category"], partition_col="rental_day")
+    _run(counts.writeStream.outputMode("update").foreachBatch(merge), f"{out_dir}/checkpoint")
+    return read_table_columns(spark, table, [("rental_day", "date"), ("category", "string"), ("rentals", "bigint")])
 
 
 def report_stream_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1) -> DataFrame:
@@ -81,8 +73,8 @@ def report_stream_daily(spark: SparkSession, data_dir: str, out_dir: str | None
     pulls = stream_table(spark, data_dir, "adverse_report", files_per_batch)
     days = pulls.select("report_number", parse_date(F.col("date_created")).alias("day")).filter(F.col("day").isNotNull())
     counts = days.dropDuplicates(["report_number"]).groupBy("day").agg(F.count(F.lit(1)).alias("reports"))
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_table(table)), f"{out_dir}/checkpoint")
-    return spark.read.parquet(table).select("day", "reports")
+    _run(counts.writeStream.outputMode("update").foreachBatch(merge_updates(table, ["day"])), f"{out_dir}/checkpoint")
+    return read_table_columns(spark, table, [("day", "date"), ("reports", "bigint")])
 
 
 def station_daily_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1) -> DataFrame:
@@ -92,8 +84,9 @@ def station_daily_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     feed = stream_table(spark, data_dir, "temp_reading", files_per_batch)
     daily = feed.groupBy("station_id", F.to_date(parse_timestamp(F.col("reading_time"))).alias("day")).agg(
         F.count("temp_k").alias("readings"), F.avg("temp_k").alias("mean_k"))
-    _run(daily.writeStream.outputMode("complete").foreachBatch(_overwrite_table(table)), f"{out_dir}/checkpoint")
-    return spark.read.parquet(table).select("station_id", "day", "readings", "mean_k")
+    merge = merge_updates(table, ["station_id", "day"])
+    _run(daily.writeStream.outputMode("update").foreachBatch(merge), f"{out_dir}/checkpoint")
+    return read_table_columns(spark, table, [("station_id", "bigint"), ("day", "date"), ("readings", "bigint"), ("mean_k", "double")])
 
 
 RENTAL_DAILY_STREAM_SQL = """

@@ -1,8 +1,10 @@
-"""Merging micro-batches into a keyed current-state table.
+"""Merging micro-batches into a keyed table.
 
-The table is Parquet partitioned by a hash bucket of the key.  Each batch is
-folded to one row per key, and only the buckets it touches are read, merged
-and rewritten (dynamic partition overwrite).  The merge keeps the greatest
+The table is Parquet partitioned either by one of its own columns (for
+example a day) or by a hash bucket of the key.  Each batch is folded to one
+row per key, and only the partitions it touches are read, merged and
+rewritten (dynamic partition overwrite), so the write cost of a batch follows
+what changed, not the size of the table.  The merge keeps the greatest
 version per key, so replaying a batch after a failure, or feeding batches in
 any order, leaves the same table.
 """
@@ -12,44 +14,74 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristmill.operators.changes import latest_by
 
 BUCKET = "_bucket"
+BATCH = "_batch"
 
 
 def bucket_of(keys: Sequence[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def merge_latest(batch: DataFrame, table_path: str, keys: Sequence[str], version: str, buckets: int = 64) -> None:
+def merge_latest(batch: DataFrame, table_path: str, keys: Sequence[str], version: str, buckets: int = 64,
+                 partition_col: str | None = None) -> None:
     """Upsert ``batch`` into the table at ``table_path``, keeping per key the
-    row with the greatest ``version``."""
+    row with the greatest ``version``.
+
+    The table is partitioned by ``partition_col`` (a column of the rows) or,
+    when none is given, by a hash bucket of the key.
+    """
     spark = batch.sparkSession
     keys = list(keys)
-    folded = latest_by(batch, keys, version).withColumn(BUCKET, bucket_of(keys, buckets)).checkpoint(eager=True)
-    # At most ``buckets`` values: the touched-bucket list is bounded.
-    touched = [r[0] for r in folded.select(BUCKET).distinct().collect()]
-    if not touched:
+    part = partition_col or BUCKET
+    folded = latest_by(batch, keys, version)
+    if partition_col is None:
+        folded = folded.withColumn(BUCKET, bucket_of(keys, buckets))
+    folded = folded.checkpoint(eager=True)
+    if folded.isEmpty():
         return
     try:
-        current = spark.read.parquet(table_path).filter(F.col(BUCKET).isin(touched))
-        current = current.select(*folded.columns)
-        merged = latest_by(current.unionByName(folded), keys, version)
+        stored = spark.read.parquet(table_path)
     except AnalysisException:
+        stored = None
+    if stored is not None:
+        typed = stored.select(*[F.col(c).cast(t).alias(c) for c, t in folded.dtypes])
+        # Semi-join on the partition column: dynamic partition pruning reads
+        # only the partitions this batch touches.
+        current = typed.join(folded.select(part).distinct(), part, "left_semi")
+        merged = latest_by(current.unionByName(folded), keys, version)
+    else:
         merged = folded
     # Materialise the merge so the overwrite no longer reads the files it replaces.
     merged = merged.checkpoint(eager=True)
     (
-        merged.write.mode("overwrite")
+        merged.repartition(part).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
+        .partitionBy(part)
         .parquet(table_path)
     )
 
 
+def merge_updates(table_path: str, keys: Sequence[str], partition_col: str | None = None, buckets: int = 64):
+    """A ``foreachBatch`` function that merges update-mode aggregate rows into a
+    keyed table, later batches replacing earlier values of the same key."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        merge_latest(batch.withColumn(BATCH, F.lit(batch_id).cast("long")), table_path, keys, BATCH, buckets, partition_col)
+
+    return write
+
+
+def read_table_columns(spark: SparkSession, table_path: str, schema: Sequence[tuple[str, str]]) -> DataFrame:
+    """Read a merged table back with the given ``(column, type)`` list, dropping
+    bookkeeping columns."""
+    return spark.read.parquet(table_path).select(*[F.col(c).cast(t).alias(c) for c, t in schema])
+
+
 def read_current(spark, table_path: str, columns: Sequence[str]) -> DataFrame:
     """The current-state table without its bucket column."""
     return spark.read.parquet(table_path).select(*columns)
