@@ -12,6 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _c(col: Column | str) -> Column:
+    return F.col(col) if isinstance(col, str) else col
+
+
 def flatten_without(col: Column, value) -> Column:
     """Flatten one level of nesting and remove every element equal to ``value``,
     keeping order and repeats."""
@@ -51,6 +55,7 @@ def array_shape(col: Column, depth: int) -> Column:
 
 def dot(a: Column, b: Column) -> Column:
     """Dot product of two equal-length vectors; raises on a length mismatch."""
+    a, b = _c(a), _c(b)
     checked = F.when(F.size(a) == F.size(b), a).otherwise(
         F.raise_error(F.lit("vectors differ in length")).cast("array<double>")
     )
@@ -59,12 +64,14 @@ def dot(a: Column, b: Column) -> Column:
 
 def norm(a: Column) -> Column:
     """Euclidean length of a vector."""
+    a = _c(a)
     return F.sqrt(F.aggregate(a, F.lit(0.0), lambda acc, x: acc + x * x))
 
 
 def vector_angle(a: Column, b: Column) -> Column:
     """Angle between two vectors in radians; cosine clamped to [-1, 1];
     NULL when either vector has zero length."""
+    a, b = _c(a), _c(b)
     denom = norm(a) * norm(b)
     cosine = dot(a, b) / denom
     clamped = F.when(cosine > 1.0, F.lit(1.0)).when(cosine < -1.0, F.lit(-1.0)).otherwise(cosine)

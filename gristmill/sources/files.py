@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+# Marker the reader gives quoted empty fields, so they are told apart from NULL.
+_EMPTY_MARK = "\u0000<empty>\u0000"
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write a headed, comma-separated CSV folder (no index column).
 
-    Text is quoted when it holds the separator, quotes or line breaks, and
-    doubles are written at full precision, so reading back with the same
-    schema returns the same values.
+    Text is quoted when it holds the separator, quotes or line breaks,
+    surrounding spaces are kept, empty text is written as ``""`` (unlike
+    NULL, which is written as nothing) and doubles are written at full
+    precision, so :func:`read_csv` with the same schema returns the same values.
     """
     (
         df.write.mode(mode)
@@ -19,20 +24,40 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, sep: str = ",") -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, sep: str = ",",
+             multi_line: bool = True) -> DataFrame:
     """Read a headed CSV folder or file, with a declared schema when given
-    (types are inferred only when no schema is passed)."""
-    reader = spark.read.option("header", True).option("sep", sep).option("escape", '"').option("nullValue", "")
+    (types are inferred only when no schema is passed).
+
+    ``multi_line`` allows quoted values with line breaks; each file is then
+    read by one task, so parallelism comes from the number of part files.
+    """
+    reader = (
+        spark.read.option("header", True).option("sep", sep).option("escape", '"').option("nullValue", "")
+        .option("emptyValue", _EMPTY_MARK).option("multiLine", multi_line)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    )
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
     else:
         reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+    df = reader.csv(path)
+    # A quoted empty field is empty text; an unquoted empty field is NULL.
+    from pyspark.sql import functions as F
+
+    fixed = {
+        f.name: F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name))
+        for f in df.schema.fields
+        if f.dataType.typeName() == "string"
+    }
+    return df.withColumns(fixed) if fixed else df
 
 
 def publish_result(df: DataFrame, name: str, path: str | None = None) -> DataFrame:

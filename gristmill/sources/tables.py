@@ -25,11 +25,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str, declared: bool = T
     return reader.parquet(table_path(data_dir, name))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a directory on its file system (any Hadoop scheme)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Read a table's files as a stream, in file order, with the declared schema."""
-    return (
-        spark.readStream.schema(TABLES[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(data_dir)
-    )
+    """Read a table's files as a stream, oldest file first, with the declared schema.
+
+    A table stored as a folder streams its part files; a table stored as one
+    file streams that file from its parent folder.
+    """
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
