@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gristmill.functions.numbers import percent_half_up
@@ -71,10 +71,10 @@ def total_per_entity(total: Column, entities: Column) -> Column:
 def with_share(df: DataFrame, count_col: str, name: str = "percent", digits: int = 2) -> DataFrame:
     """Each row's percentage of the column total, rounded half-up.
 
-    The total is a scalar subquery: it is computed once and inlined, so no
-    row is moved to gather it.
+    Meant for summaries (one row per category or band): the total is a
+    window sum over the whole summary, computed in the same job.
     """
-    total = df.select(F.sum(count_col)).scalar()
+    total = F.sum(count_col).over(Window.partitionBy())
     return df.withColumn(name, percent_half_up(F.col(count_col), total, digits))
 
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gristmill.operators.features import scalar_struct
+from gristmill.operators.features import fit_row
 
 
 def bin_index(value: Column, lo: Column, hi: Column, bins: int) -> Column:
@@ -46,7 +46,7 @@ def grouped_histogram(
     keys = list(keys)
     values = df.select(*keys, F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     if shared or not keys:
-        b = scalar_struct(values, {"lo": F.min("_v"), "hi": F.max("_v")})
+        b = fit_row(values, {"lo": F.min("_v"), "hi": F.max("_v")})
         lo, hi = b["lo"], b["hi"]
         groups = values.select(*keys).distinct() if keys else values.limit(1).select()
         bounds = groups.select(*keys, lo.alias("_lo"), hi.alias("_hi"))
@@ -110,7 +110,7 @@ def density_curve(df: DataFrame, col: str, key: str, points: int = 50) -> DataFr
     points per group; groups with fewer than two values or ``s = 0`` are left out.
     """
     values = df.select(F.col(key), F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    b = scalar_struct(values, {"lo": F.min("_v"), "hi": F.max("_v")})
+    b = fit_row(values, {"lo": F.min("_v"), "hi": F.max("_v")})
     lo, hi = b["lo"], b["hi"]
     counts = values.groupBy(key, "_v").agg(F.count(F.lit(1)).alias("_c"))
     stats = values.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp("_v").alias("_s"))

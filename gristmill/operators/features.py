@@ -9,13 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def scalar_struct(df: DataFrame, aggs: Mapping[str, Column]) -> Column:
-    """One aggregate row of ``df`` as a scalar-subquery struct column.
-
-    The aggregate runs once per query, however many fields are read from it,
-    and its values are inlined into the consuming plan (no join, no collect).
+def fit_row(df: DataFrame, aggs: Mapping[str, Column]) -> dict[str, Column]:
+    """Fit summary statistics: run one aggregate now and return its values as
+    typed literal columns.
+
+    This is the ``fit`` half of a fit/transform pair (as for a scaler): the
+    result is one row of a few numbers, and inlining them as literals keeps
+    the transform a plain projection, instead of re-evaluating a subquery at
+    every place a statistic is used.
     """
-    return df.agg(F.struct(*[a.alias(n) for n, a in aggs.items()]).alias("_s")).scalar()
+    fitted = df.agg(*[a.alias(n) for n, a in aggs.items()])
+    types = dict(fitted.dtypes)
+    row = fitted.first()
+    return {n: F.lit(row[n]).cast(types[n]) for n in aggs}
 
 
 def fill_missing(df: DataFrame, values: Mapping[str, object], blank_as_missing: bool = True) -> DataFrame:
@@ -130,10 +136,10 @@ def one_hot(df: DataFrame, cols: Sequence[str], max_levels: int = 200) -> DataFr
 def standard_scale(df: DataFrame, cols: Sequence[str], suffix: str = "") -> DataFrame:
     """Z-scores with population standard deviation; a constant column gives 0.
 
-    Means and deviations are scalar subqueries of one aggregate, inlined into
-    the projection, so the table is not joined to its own statistics.
+    Means and deviations are fitted in one aggregate pass and inlined as
+    literals, so the table is not joined to its own statistics.
     """
-    stats = scalar_struct(df, {f"{c}__m": F.avg(F.col(c)) for c in cols} | {f"{c}__s": F.stddev_pop(F.col(c)) for c in cols})
+    stats = fit_row(df, {f"{c}__m": F.avg(F.col(c)) for c in cols} | {f"{c}__s": F.stddev_pop(F.col(c)) for c in cols})
     exprs = {}
     for c in cols:
         m, s = stats[f"{c}__m"], stats[f"{c}__s"]

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gristmill.operators.features import scalar_struct
+from gristmill.operators.features import fit_row
 
 
 def linear_fit(df: DataFrame, x: str, y: str) -> DataFrame:
@@ -73,7 +73,7 @@ def zscore_columns(df: DataFrame, cols: Sequence[str], stats_from: DataFrame | N
     """Z-score expressions (population deviation; 0 for a constant column),
     with means and deviations taken from ``stats_from`` (default ``df``)."""
     src = stats_from if stats_from is not None else df
-    s = scalar_struct(src, {f"{c}__m": F.avg(c) for c in cols} | {f"{c}__s": F.stddev_pop(c) for c in cols})
+    s = fit_row(src, {f"{c}__m": F.avg(c) for c in cols} | {f"{c}__s": F.stddev_pop(c) for c in cols})
     return {
         c: F.when(s[f"{c}__s"] > 0, (F.col(c) - s[f"{c}__m"]) / s[f"{c}__s"]).otherwise(F.lit(0.0)) for c in cols
     }

@@ -98,7 +98,7 @@ def ntile_of_position(position: Column, n_rows: Column, buckets: int) -> Column:
 def percentile_bucket(df: DataFrame, order: Sequence[Column], buckets: int = 100, name: str = "percentile") -> DataFrame:
     """Whole-table ``NTILE`` over a total order, computed without a single-task window."""
     placed = with_positions(df, order, "_pos")
-    n_rows = df.select(F.count(F.lit(1))).scalar()
+    n_rows = F.lit(df.count()).cast("long")
     return placed.withColumn(name, ntile_of_position(F.col("_pos"), n_rows, buckets)).drop("_pos")
 
 

@@ -14,8 +14,12 @@ from gristmill.functions.numbers import percent_half_up
 
 
 def percent_of_total(df: DataFrame, col: str, name: str = "percent", digits: int = 2) -> DataFrame:
-    """Each row's share of the column total as a half-up rounded percentage."""
-    total = df.select(F.sum(col)).scalar()
+    """Each row's share of the column total as a half-up rounded percentage.
+
+    For summaries with a bounded number of rows (categories, bands): the
+    total is a window sum over the whole summary.
+    """
+    total = F.sum(col).over(Window.partitionBy())
     return df.withColumn(name, percent_half_up(F.col(col), total, digits))
 
 

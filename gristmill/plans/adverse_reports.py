@@ -21,7 +21,7 @@ from gristmill.functions.text import contains_phrase, title_case
 from gristmill.operators.aggregate import describe, weighted_frequency_stats
 from gristmill.operators.changes import drop_copies
 from gristmill.operators.distribution import density_curve, grouped_histogram
-from gristmill.operators.features import scalar_struct
+from gristmill.operators.features import fit_row
 from gristmill.operators.order import top_k
 from gristmill.session import run_folder
 from gristmill.sources.documents import child_table
@@ -196,7 +196,7 @@ def reactions_above_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reaction's report count relative to the median term count, with a
     flag for counts in the top quartile."""
     counts = term_counts(_raw(spark, data_dir), "reactions")
-    s = scalar_struct(counts, {"base": F.percentile("reports", F.lit(0.5)), "q3": F.percentile("reports", F.lit(0.75))})
+    s = fit_row(counts, {"base": F.percentile("reports", F.lit(0.5)), "q3": F.percentile("reports", F.lit(0.75))})
     return counts.select(
         "term", "reports",
         (F.lit(100.0) * (F.col("reports") / s["base"] - F.lit(1.0))).alias("pct_above_median"),

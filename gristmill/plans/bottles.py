@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gristmill.functions.numbers import is_multiple
 from gristmill.operators.aggregate import null_profile
 from gristmill.operators.distribution import correlation_matrix, scatter_grid, strength_band
-from gristmill.operators.features import hash_split, scalar_struct
+from gristmill.operators.features import hash_split
 from gristmill.operators.models import linear_fit, polynomial_fit, polynomial_value, zscore_columns
 from gristmill.operators.order import slice_rows
 from gristmill.sources.tables import read_table

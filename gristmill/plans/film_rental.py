@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristmill.functions.dates import day_start, deadline_status
-from gristmill.functions.numbers import percent_half_up, to_decimal
+from gristmill.functions.numbers import to_decimal
 from gristmill.functions.text import concat_text
-from gristmill.operators.aggregate import most_frequent
+from gristmill.operators.aggregate import most_frequent, with_share
 from gristmill.operators.changes import current_rows_where, drop_copies, latest_by
 from gristmill.operators.order import percentile_bucket
 from gristmill.session import run_folder
@@ -110,8 +110,7 @@ def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     per_cat = _category_rentals(spark, data_dir).groupBy("category").agg(
         F.sum("rentals").cast("long").alias("rental_count")
     )
-    total = per_cat.select(F.sum("rental_count")).scalar()
-    return per_cat.withColumn("rental_percent", percent_half_up(F.col("rental_count"), total)).orderBy(
+    return with_share(per_cat, "rental_count", "rental_percent").orderBy(
         F.col("rental_count").desc(), "category"
     )
 

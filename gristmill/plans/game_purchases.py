@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gristmill.functions.numbers import percent_half_up
 from gristmill.functions.text import format_currency
-from gristmill.operators.aggregate import distinct_pairs_count, exact_median, total_per_entity
+from gristmill.operators.aggregate import distinct_pairs_count, exact_median, total_per_entity, with_share
 from gristmill.operators.features import band, band_table
 from gristmill.operators.order import top_k
 from gristmill.session import run_folder
@@ -54,8 +53,7 @@ def buyers_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players per gender (a player is a distinct (sn, gender) pair) and their
     percentage of all players."""
     counts = distinct_pairs_count(_purchases(spark, data_dir), ["gender"], "sn", "total_count")
-    total = counts.select(F.sum("total_count")).scalar()
-    return counts.withColumn("percentage_of_players", percent_half_up(F.col("total_count"), total)).orderBy(
+    return with_share(counts, "total_count", "percentage_of_players").orderBy(
         F.col("total_count").desc(), "gender"
     )
 
@@ -90,8 +88,7 @@ def buyers_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     out = F.broadcast(bands).join(players, "age_range", "left").select(
         "age_range", "band_order", F.coalesce("n", F.lit(0)).cast("long").alias("total_count")
     )
-    total = players.select(F.sum("n")).scalar()
-    return out.withColumn("percentage_of_players", percent_half_up(F.col("total_count"), total)).orderBy("band_order")
+    return with_share(out, "total_count", "percentage_of_players").orderBy("band_order")
 
 
 def purchases_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
