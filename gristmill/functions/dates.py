@@ -41,3 +41,12 @@ def deadline_status(start: Column, end: Column, days: Column) -> Column:
         .when(returned < due, F.lit("Early"))
         .otherwise(F.lit("On Time"))
     )
+
+
+def date_parts(col: Column) -> dict[str, Column]:
+    """Date, year and zero-padded day of year of a timestamp or date."""
+    return {
+        "date": F.to_date(col),
+        "year": F.year(col),
+        "day_of_year": F.lpad(F.dayofyear(col).cast("string"), 3, "0"),
+    }

@@ -75,3 +75,13 @@ def is_multiple(col: Column, step: float) -> Column:
 
 
 PI = math.pi
+
+
+def round_columns(df, digits: int = 2, mode: str = "half_up"):
+    """Round every floating or decimal column: ``half_up`` (SQL ``ROUND``) or
+    ``half_even`` (banker's rounding)."""
+    from pyspark.sql import functions as F
+
+    fn = F.round if mode == "half_up" else F.bround
+    numeric = [c for c, t in df.dtypes if t in ("double", "float") or t.startswith("decimal")]
+    return df.withColumns({c: fn(F.col(c), digits) for c in numeric})

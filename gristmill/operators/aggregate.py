@@ -209,3 +209,40 @@ def weighted_frequency_stats(df: DataFrame, value: str, freq: str) -> DataFrame:
 def aggregate_with(df: DataFrame, keys: Sequence[str], col: str, fns: dict[str, Callable[[Column], Column]]) -> DataFrame:
     """Grouped aggregation by named ``Column -> Column`` aggregate callables."""
     return df.groupBy(*keys).agg(*[fn(F.col(col)).alias(name) for name, fn in fns.items()])
+
+
+def entity_share(df: DataFrame, entity: str, keys: Sequence[str], count_name: str = "total_count",
+                 share_name: str = "percentage") -> DataFrame:
+    """Distinct entities per group and each group's percentage of the summed
+    counts (rounded half-up to two places)."""
+    counts = distinct_pairs_count(df, keys, entity, count_name)
+    return with_share(counts, count_name, share_name)
+
+
+def daily_counts(df: DataFrame, ts: Column, key: str | None = None, name: str = "n") -> DataFrame:
+    """Rows (or distinct ``key`` values) per calendar day of ``ts``; days
+    whose value is NULL or unparsable are left out."""
+    days = df.select(F.to_date(ts).alias("day"), *([F.col(key)] if key else [])).filter(F.col("day").isNotNull())
+    if key:
+        days = days.distinct()
+    return days.groupBy("day").agg(F.count(F.lit(1)).alias(name))
+
+
+def cross_counts(df: DataFrame, row: str, col: str, levels: Sequence | None = None) -> DataFrame:
+    """Counts by two columns; long form, or pivoted when the column levels are
+    given (a fixed, listed set of output columns)."""
+    if levels is None:
+        return df.groupBy(row, col).agg(F.count(F.lit(1)).alias("n"))
+    return df.groupBy(row).pivot(col, list(levels)).agg(F.count(F.lit(1))).fillna(0)
+
+
+def percent_above_baseline(df: DataFrame, col: str, baseline: float = 0.5, flag_quantile: float = 0.75) -> DataFrame:
+    """How far each row's ``col`` lies above a quantile of the column (the
+    median by default), in percent, with a flag for the top quantile."""
+    from gristmill.operators.features import fit_row
+
+    s = fit_row(df, {"base": F.percentile(col, F.lit(baseline)), "top": F.percentile(col, F.lit(flag_quantile))})
+    return df.withColumns({
+        "pct_above_baseline": F.lit(100.0) * (F.col(col) / s["base"] - F.lit(1.0)),
+        "top_quantile": F.col(col) >= s["top"],
+    })

@@ -114,3 +114,37 @@ def component_scores(z: dict[str, Column], vectors: np.ndarray, k: int, prefix:
             expr = term if expr is None else expr + term
         out.append(expr.alias(f"{prefix}{j + 1}"))
     return out
+
+
+def pca_project(df: DataFrame, cols: Sequence[str], k: int = 2, keep: Sequence[str] = ()) -> DataFrame:
+    """Scores on the first ``k`` principal components of the standardised columns."""
+    _, vectors = correlation_eigen(df, cols)
+    z = zscore_columns(df, cols)
+    return df.select(*keep, *component_scores(z, vectors, k))
+
+
+def pca_variance(df: DataFrame, cols: Sequence[str], k: int = 2) -> DataFrame:
+    """Share of total variance explained by each of the first ``k`` components."""
+    values, _ = correlation_eigen(df, cols)
+    total = float(values.sum())
+    rows = [(j + 1, float(values[j]) / total) for j in range(min(k, len(values)))]
+    return df.sparkSession.createDataFrame(rows, "component int, explained_ratio double")
+
+
+def polynomial_features(df: DataFrame, col: str, degree: int, prefix: str | None = None) -> DataFrame:
+    """Columns ``<prefix>0 .. <prefix>degree`` holding the powers of ``col`` (power 0 is 1)."""
+    prefix = prefix or f"{col}_pow"
+    return df.withColumns({f"{prefix}{k}": term for k, term in enumerate(polynomial_terms(F.col(col), degree))})
+
+
+def predict(df: DataFrame, x: Column, coefficients: Sequence[float], name: str = "prediction") -> DataFrame:
+    """Fitted value per row from polynomial coefficients (lowest power first)."""
+    return df.withColumn(name, polynomial_value(x, list(coefficients)))
+
+
+def train_test_split(df: DataFrame, key: str, fraction: float = 0.8, seed: int = 0) -> tuple[DataFrame, DataFrame]:
+    """Repeatable train and test parts from a hash of ``(seed, key)``."""
+    from gristmill.operators.features import hash_split
+
+    tagged = df.withColumn("_split", hash_split(F.col(key), seed, fraction))
+    return (tagged.filter(F.col("_split") == "train").drop("_split"), tagged.filter(F.col("_split") == "test").drop("_split"))

@@ -110,3 +110,8 @@ def slice_rows(df: DataFrame, order: Sequence[Column], start: int = 0, stop: int
     if stop is not None:
         cond = cond & (F.col(name) < stop)
     return placed.filter(cond)
+
+
+def top_k_resorted(df: DataFrame, by: Sequence[Column], k: int, then: Sequence[Column | str]) -> DataFrame:
+    """The first ``k`` rows by ``by``, shown in another order (for example by date)."""
+    return top_k(df, by, k).orderBy(*then)

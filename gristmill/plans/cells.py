@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristmill.functions.arrays import dot, vector_angle, vectors_orthogonal
-from gristmill.operators.models import component_scores, correlation_eigen, zscore_columns
+from gristmill.operators.models import pca_project, pca_variance, zscore_columns
 from gristmill.operators.order import with_positions
 from gristmill.sources.schemas import CELL_FEATURES
 from gristmill.sources.tables import read_table
@@ -29,18 +29,12 @@ def cell_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_pca_scores(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     """Scores on the first two principal components of the standardised measures."""
-    cells = _cells(spark, data_dir)
-    _, vectors = correlation_eigen(cells, FEATURES)
-    z = zscore_columns(cells, FEATURES)
-    return cells.select("sample_id", "label", *component_scores(z, vectors, k))
+    return pca_project(_cells(spark, data_dir), FEATURES, k, keep=["sample_id", "label"])
 
 
 def cell_pca_variance(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     """Share of total variance explained by each of the first ``k`` components."""
-    values, _ = correlation_eigen(_cells(spark, data_dir), FEATURES)
-    total = float(values.sum())
-    rows = [(j + 1, float(values[j]) / total) for j in range(min(k, len(values)))]
-    return spark.createDataFrame(rows, "component int, explained_ratio double")
+    return pca_variance(_cells(spark, data_dir), FEATURES, k)
 
 
 def sample_vector_angles(spark: SparkSession, data_dir: str, tol: float = 0.01) -> DataFrame:

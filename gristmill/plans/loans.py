@@ -10,7 +10,8 @@ from gristmill.functions.text import normalize_title
 from gristmill.operators.aggregate import group_column_counts, null_profile, quantile_iqr
 from gristmill.operators.changes import drop_copies
 from gristmill.operators.distribution import correlation_matrix, grouped_histogram
-from gristmill.operators.features import drop_columns, drop_missing, fill_missing, label_codes, one_hot, recode
+from gristmill.operators.features import drop_columns, drop_missing, fill_missing, label_codes, one_hot
+from gristmill.operators.reshape import map_groups
 from gristmill.sources.tables import read_table
 
 # US regions by two-letter state code.
@@ -42,8 +43,7 @@ ONE_HOT = ["verified_income", "homeownership", "application_type", "loan_status"
 
 def region_of(state):
     """Region of a state code; any other or NULL code gives NULL."""
-    mapping = {s: region for region, states in REGIONS.items() for s in states}
-    return recode(state, mapping, keep_unmatched=False)
+    return map_groups(state, REGIONS)
 
 
 def loans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 
 def child_table(df: DataFrame, key: str, array_col: str, value_name: str | None = None) -> DataFrame:
@@ -50,3 +50,21 @@ def extract_json_fields(body: Column, schema: StructType | str, paths: Mapping[s
     for col in fields.values():
         present = present & col.isNotNull()
     return F.coalesce(present, F.lit(False)), fields
+
+
+def read_json_records(df: DataFrame, col: str, record_schema: StructType | str, field: str = "results") -> DataFrame:
+    """One row per element of a stored response's ``results`` array (none when
+    it is absent, empty or the text is not valid JSON)."""
+    record = StructType.fromDDL(record_schema) if isinstance(record_schema, str) else record_schema
+    schema = StructType([StructField(field, ArrayType(record))])
+    parsed = F.from_json(F.col(col), schema)
+    return df.select(F.inline(parsed.getField(field)))
+
+
+def read_json_counts(df: DataFrame, col: str, key: str = "term", title: bool = False) -> DataFrame:
+    """A stored count response as ``(key, count)`` rows; ``key`` is ``term`` or
+    ``time``, and terms can be title-cased for display."""
+    from gristmill.functions.text import title_case
+
+    rows = read_json_records(df.select(col), col, f"{key} string, count bigint")
+    return rows.withColumn(key, title_case(F.col(key))) if title else rows

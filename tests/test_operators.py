@@ -23,7 +23,7 @@ from gristmill.operators.features import band, hash_split, label_codes, one_hot,
 from gristmill.operators.models import correlation_eigen, polynomial_fit
 from gristmill.operators.order import percentile_bucket, slice_rows, with_positions
 from gristmill.operators.window import interpolate
-from gristmill.plans.weather import nearest
+from gristmill.operators.joins import join_nearest
 
 
 def test_latest_by_keeps_newest_version_despite_copies_and_late_rows(spark):
@@ -294,9 +294,91 @@ def test_nearest_matches_brute_force(spark):
     places = [(f"c{i}", round(rnd.uniform(-60, 60), 2), round(rnd.uniform(-170, 170), 2)) for i in range(40)]
     places.append(("c0", places[0][1], places[0][2] + 0.5))  # a namesake at another place
     points = [(i, rnd.uniform(-90, 90), rnd.uniform(-180, 180)) for i in range(300)]
-    got = {r.id: (r.city, r.lat, r.lon) for r in nearest(
+    got = {r.id: (r.city, r.lat, r.lon) for r in join_nearest(
         spark.createDataFrame(points, "id long, point_lat double, point_lon double"),
         spark.createDataFrame(places, "city string, lat double, lon double"), start_cell=2.0).collect()}
     for i, plat, plon in points:
         best = min(places, key=lambda p: (math.hypot(plat - p[1], plon - p[2]), p[0], p[1], p[2]))
         assert got[i] == best
+
+
+def test_select_and_filter_helpers(spark):
+    from gristmill.operators.select import (case_when, even_sum_else_difference, filter_between, filter_compare, filter_in,
+                                            filter_like, filter_multiples, rename_columns, search_nested, search_phrase,
+                                            select_columns)
+
+    df = spark.createDataFrame([(1, "Tom", 4), (2, "tim", 6), (3, " Tad", 9), (4, None, None)], "id int, name string, x int")
+    assert select_columns(df, [2, "id"]).columns == ["x", "id"]
+    assert rename_columns(df, {"x": "score x"}).columns == ["id", "name", "score x"]
+    assert sorted(r.id for r in filter_compare(df, "x", ">=", 6).collect()) == [2, 3]
+    assert [r.id for r in filter_like(df, "name", "T").collect()] == [1]
+    assert sorted(r.id for r in filter_between(df, "x", 4, 6).collect()) == [1, 2]
+    assert sorted(r.id for r in filter_in(df, "id", [1, 4]).collect()) == [1, 4]
+    assert sorted(r.id for r in filter_multiples(df, "x", 3).collect()) == [2, 3]
+    out = case_when(df, "t", [(F.col("x") > 5, "big"), (F.col("x") > 0, "small")], "none").orderBy("id").collect()
+    assert [r.t for r in out] == ["small", "big", "big", "none"]
+    pairs = spark.createDataFrame([(2, 4), (3, 4)], "a int, b int").select(even_sum_else_difference(F.col("a"), F.col("b")).alias("v"))
+    assert [r.v for r in pairs.collect()] == [6, -1]
+    docs = spark.createDataFrame(
+        [("r1", ["ABDOMINAL PAIN"], [("54", "x")], ("F",)), ("r2", ["PAINFUL"], [("12", "y"), ("54", "z")], None)],
+        "id string, reactions array<string>, products array<struct<code string, name string>>, consumer struct<gender string>")
+    assert [r.id for r in search_nested(docs, "products.code", "54").orderBy("id").collect()] == ["r1", "r2"]
+    assert [r.id for r in search_nested(docs, "consumer.gender", "F").collect()] == ["r1"]
+    assert [r.id for r in search_phrase(docs, "reactions", "abdominal pain").collect()] == ["r1"]
+
+
+def test_join_helpers(spark):
+    from gristmill.operators.joins import below_average, complete_keys, join_fanout, join_lookup, join_semi
+
+    pay = spark.createDataFrame([(1, 10.0), (1, 5.0), (2, 7.0)], "c int, amount double")
+    rent = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "c int, r string")
+    # Brute force: the multiplied total equals the sum over the joined rows.
+    want = {r.c: r.s for r in pay.join(rent, "c").groupBy("c").agg(F.sum("amount").alias("s")).collect()}
+    assert {r.c: r.amount for r in join_fanout(pay, rent, "c", "amount").collect()} == want
+    codes = spark.createDataFrame([("54",), ("99",), (None,)], "code string")
+    labelled = [r.label for r in join_lookup(codes, "code", {"54": "Vitamins"}, "label").orderBy("code").collect()]
+    assert labelled == [None, "Vitamins", "99"]
+    dim = spark.createDataFrame([("a",), ("b",)], "k string")
+    tot = spark.createDataFrame([("a", 3)], "k string, n long")
+    assert sorted(tuple(r) for r in complete_keys(dim, tot, "k").collect()) == [("a", 3), ("b", 0)]
+    items = spark.createDataFrame([(1, 0.99), (2, 4.99), (3, 2.99)], "id int, rate double")
+    assert sorted(r.id for r in below_average(items, "rate").collect()) == [1]
+    assert sorted(r.id for r in join_semi(items, [(spark.createDataFrame([(1,), (2,)], "id int"), "id")]).collect()) == [1, 2]
+
+
+def test_reshape_helpers(spark):
+    from gristmill.operators.reshape import array_to_columns, columns_to_array, columns_to_rows, fold_categories, map_columns, map_groups
+
+    counts = spark.createDataFrame([("Female", 5), ("Male", 4), ("Unknown", 2), ("Other", 1)], "g string, n long")
+    assert sorted(tuple(r) for r in fold_categories(counts, "g", ["Female", "Male"], "n").collect()) == [("Female", 5), ("Male", 4), ("Other", 3)]
+    wide = spark.createDataFrame([(1, 2.0, 3.0)], "id int, a double, b double")
+    assert sorted(tuple(r) for r in columns_to_rows(wide, ["id"], ["a", "b"]).collect()) == [(1, "a", 2.0), (1, "b", 3.0)]
+    arr = columns_to_array(wide, ["a", "b"], "v")
+    assert array_to_columns(arr, "v", ["a", "b"]).first().asDict() == {"id": 1, "a": 2.0, "b": 3.0}
+    assert map_columns(wide, lambda c: c * 2, exclude=["id"]).first().asDict() == {"id": 1, "a": 4.0, "b": 6.0}
+    st = spark.createDataFrame([("CA",), ("NY",), ("PR",)], "s string")
+    got = [r.g for r in st.select(map_groups(F.col("s"), {"West": ["CA"], "East": ["NY"]}).alias("g")).collect()]
+    assert got == ["West", "East", None]
+
+
+def test_json_response_readers(spark):
+    from gristmill.sources.documents import read_json_counts, read_json_records
+
+    # Invented stored responses for the test, including an empty and a broken one.
+    bodies = [('{"results": [{"term": "NAUSEA", "count": 3}, {"term": "VOMITING", "count": 1}]}',), ('{"results": []}',),
+              ('{"meta": {}}',), ('{"results": [{"term"',)]
+    df = spark.createDataFrame(bodies, "body string")
+    assert sorted(tuple(r) for r in read_json_counts(df, "body", title=True).collect()) == [("Nausea", 3), ("Vomiting", 1)]
+    assert read_json_records(df, "body", "term string").count() == 2
+
+
+def test_model_helpers(spark):
+    from gristmill.operators.models import polynomial_features, predict, regression_metrics, train_test_split
+
+    df = spark.createDataFrame([(float(x), 2.0 * x + 1) for x in range(50)], "x double, y double")
+    assert polynomial_features(df, "x", 2).columns == ["x", "y", "x_pow0", "x_pow1", "x_pow2"]
+    scored = predict(df, F.col("x"), [1.0, 2.0])
+    m = regression_metrics(scored, "y", "prediction").first()
+    assert m.mse == pytest.approx(0.0) and m.r2 == pytest.approx(1.0)
+    train, test = train_test_split(spark.range(5000).withColumnRenamed("id", "k"), "k")
+    assert train.count() + test.count() == 5000 and train.join(test, "k").count() == 0
