@@ -85,16 +85,17 @@ def label_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Codes 0..m-1 for each column's distinct non-NULL values in binary string
     order, long form ``(column_name, value, code)``.
 
-    Distinct values are gathered per column and ranked within their column; the
-    window is partitioned by column name and holds only distinct values.
+    Distinct values are numbered with distributed positions within their
+    column, so a column with very many values is not ranked in one task.
     """
-    from pyspark.sql import Window
+    from gristmill.operators.order import with_positions
 
     values = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols
     ])).alias("_v")).select("_v.*").filter(F.col("value").isNotNull()).distinct()
-    w = Window.partitionBy("column_name").orderBy(F.col("value").cast("binary"))
-    return values.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
+    values = values.withColumn("_b", F.col("value").cast("binary"))
+    placed = with_positions(values, [F.col("_b").asc()], "_code", group=["column_name"])
+    return placed.select("column_name", "value", F.col("_code").cast("int").alias("code"))
 
 
 def label_encode(df: DataFrame, cols: Sequence[str], suffix: str = "_code") -> DataFrame:

@@ -54,26 +54,35 @@ def _reverse(c: Column) -> Column:
     return c.desc()
 
 
-def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Add the zero-based position of each row in a total ``order``.
-
+def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position",
+                   group: Sequence[str] = ()) -> DataFrame:
+    """Add the zero-based position of each row in a total ``order``, counted
+    within each ``group`` when group columns are given.
+
+    Rows are range-partitioned on ``(group, order)``, numbered within each
+    partition and shifted by the row counts of the same group in earlier
+    partitions (a table with at most partitions x groups-per-partition rows,
+    broadcast back).  A group larger than one partition simply spans several.
     The numbered rows are checkpointed to the shared checkpoint folder so the
-    partition layout the offsets refer to is fixed even if a task is retried.
+    partition layout the offsets refer to stays fixed if a task is retried.
     """
-    order = list(order)
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    group = list(group)
+    full = [F.col(g).asc() for g in group] + list(order)
+    ranged = df.repartitionByRange(*full).sortWithinPartitions(*full)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS)).withColumn(
-        "_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+        "_first", F.min("_mid").over(Window.partitionBy("_part", *group))
+    ) if group else tagged.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS)).withColumn(
+        "_first", F.shiftleft(F.col("_part"), _LOCAL_BITS)
     )
-    tagged = tagged.checkpoint(eager=True)
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    # One row per partition: a bounded table, safe to broadcast.
-    placed = tagged.join(F.broadcast(offsets), "_part")
+    tagged = tagged.withColumn("_local", F.col("_mid") - F.col("_first")).checkpoint(eager=True)
+    counts = tagged.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", *group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # At most one row per (partition, group) present in it: small enough to broadcast.
+    placed = tagged.join(F.broadcast(offsets), ["_part", *group])
     return placed.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop(
-        "_mid", "_part", "_local", "_offset"
+        "_mid", "_part", "_first", "_local", "_offset"
     )
 
 

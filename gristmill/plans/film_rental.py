@@ -192,11 +192,12 @@ def cheap_rented_films(spark: SparkSession, data_dir: str, method: str = "subque
     film = read_table(spark, data_dir, "film").select("film_id", "title", "rental_rate")
     mean_rate = film.select(F.round(F.avg("rental_rate"), 2)).scalar()
     cheap = film.filter(F.col("rental_rate") < mean_rate)
-    rented = read_table(spark, data_dir, "rental").select("film_id")
+    # Distinct film ids combine map-side, so a heavily rented film is one key, not its rows.
+    rented = read_table(spark, data_dir, "rental").select("film_id").distinct()
     if method == "subquery":
         return cheap.join(rented, "film_id", "left_semi")
     if method == "join":
-        return cheap.join(rented.distinct(), "film_id").select("film_id", "title", "rental_rate").distinct()
+        return cheap.join(rented, "film_id").select("film_id", "title", "rental_rate").distinct()
     raise ValueError(f"unknown method {method!r}")
 
 

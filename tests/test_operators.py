@@ -382,3 +382,14 @@ def test_model_helpers(spark):
     assert m.mse == pytest.approx(0.0) and m.r2 == pytest.approx(1.0)
     train, test = train_test_split(spark.range(5000).withColumnRenamed("id", "k"), "k")
     assert train.count() + test.count() == 5000 and train.join(test, "k").count() == 0
+
+
+def test_grouped_positions_match_row_number(spark):
+    rnd = random.Random(12)
+    rows = [(rnd.choice(["a", "b", "c"]), rnd.randrange(1000), i) for i in range(700)]
+    rows += [("hot", 5, 1000 + i) for i in range(600)]  # one group holding a large share, all tied on value
+    df = spark.createDataFrame(rows, "g string, v long, id long").repartition(6)
+    got = {r.id: r.p for r in with_positions(df, [F.col("v").asc(), F.col("id").asc()], "p", group=["g"]).collect()}
+    w = Window.partitionBy("g").orderBy("v", "id")
+    want = {r.id: r.p for r in df.select("id", (F.row_number().over(w) - 1).alias("p")).collect()}
+    assert got == want
