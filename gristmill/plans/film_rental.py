@@ -406,3 +406,24 @@ FROM payment p WHERE p.rental_id IN (SELECT rental_id FROM rental)
 """
 
 RENTAL_CURRENT_STATE_SQL = CURRENT_RENTAL_SQL
+
+
+def rental_category_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct rentals per film category and calendar month of the rental
+    (current versions; NULL category is its own group).
+
+    Rentals are first counted per (film, month), so the catalogue join sees
+    one row per film and month rather than one per rental.
+    """
+    film = read_table(spark, data_dir, "film").select("film_id", "category")
+    current = current_rentals(spark, data_dir, ["film_id", "rental_date"])
+    per_film = current.groupBy("film_id", F.trunc("rental_date", "month").alias("month")).agg(F.count(F.lit(1)).alias("n"))
+    out = per_film.join(film, "film_id").groupBy("category", "month").agg(F.sum("n").cast("long").alias("rentals"))
+    return out.orderBy("month", "category")
+
+
+RENTAL_CATEGORY_MONTHS_SQL = f"""
+SELECT f.category, CAST(date_trunc('month', r.rental_date) AS DATE) AS month, count(*)::BIGINT AS rentals
+FROM ({CURRENT_RENTAL_SQL}) r JOIN film f ON f.film_id = r.film_id
+GROUP BY 1, 2
+"""

@@ -180,3 +180,15 @@ FROM listing
 """
 
 LISTING_ROOM_PARTITIONS_SQL = "SELECT * FROM listing"
+
+
+def price_by_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price count, mean, sample deviation, min, quartiles and max per room type."""
+    return describe(_listing(spark, data_dir), ["price"], keys=["room_type"]).drop("measure")
+
+
+PRICE_BY_ROOM_TYPE_SQL = """
+SELECT room_type, count(price)::BIGINT AS n, avg(price) AS mean, stddev_samp(price) AS std, min(price) AS min,
+  quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.5) AS median, quantile_cont(price, 0.75) AS q3, max(price) AS max
+FROM listing GROUP BY room_type
+"""

@@ -201,3 +201,19 @@ LOAN_QUARTILES_SQL = "\nUNION ALL\n".join(
     f"quantile_cont({c}::DOUBLE, 0.75) - quantile_cont({c}::DOUBLE, 0.25) AS iqr FROM {_LOANS_SQL}"
     for c in MEASURES
 )
+
+
+def loan_rate_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interest-rate count, mean, sample deviation, min, quartiles and max per loan grade."""
+    from gristmill.operators.aggregate import describe
+
+    d = describe(loans(spark, data_dir), ["interest_rate"], keys=["grade"])
+    return d.drop("measure")
+
+
+LOAN_RATE_BY_GRADE_SQL = f"""
+SELECT grade, count(interest_rate)::BIGINT AS n, avg(interest_rate) AS mean, stddev_samp(interest_rate) AS std,
+  min(interest_rate) AS min, quantile_cont(interest_rate, 0.25) AS q1, quantile_cont(interest_rate, 0.5) AS median,
+  quantile_cont(interest_rate, 0.75) AS q3, max(interest_rate) AS max
+FROM {_LOANS_SQL} GROUP BY grade
+"""
