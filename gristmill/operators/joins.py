@@ -116,8 +116,8 @@ def join_nearest(points: DataFrame, places: DataFrame, start_cell: float | None
     be that close).  Points left over are retried on a grid four times
     coarser; once a cell spans the whole globe every place is a candidate, so
     every point is resolved.  ``points`` has ``(id, point_lat, point_lon)``;
-    ``places`` has ``(city, lat, lon)``.  Each round's matches are
-    checkpointed so later rounds do not recompute earlier ones.
+    ``places`` has ``(city, lat, lon)``.  Each pass's matches are
+    checkpointed so later passes do not recompute earlier ones.
     """
     spark = points.sparkSession
     n_places = places.count()

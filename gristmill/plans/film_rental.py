@@ -49,7 +49,7 @@ def names_by_prefix(spark: SparkSession, data_dir: str, prefix: str = "T") -> Da
 
 
 def _returned_between(spark: SparkSession, data_dir: str, lo: str, hi: str) -> DataFrame:
-    feed = read_table(spark, data_dir, "rental")
+    feed = read_table(spark, data_dir, "rental").select("rental_id", "updated_at", "return_date", "film_id")
     window = F.col("return_date").between(day_start(lo), day_start(hi))
     return current_rows_where(feed, ["rental_id"], "updated_at", window)
 
@@ -134,9 +134,9 @@ def category_sales(spark: SparkSession, data_dir: str, publish_as: str | None =
     return out
 
 
-def _with_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def _with_status(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
     film = read_table(spark, data_dir, "film").select("film_id", "rental_duration")
-    current = current_rentals(spark, data_dir)
+    current = current_rentals(spark, data_dir, columns)
     joined = current.join(film, "film_id")
     return joined.withColumn("status", deadline_status(F.col("rental_date"), F.col("return_date"), F.col("rental_duration")))
 
@@ -151,7 +151,9 @@ def return_status_counts(spark: SparkSession, data_dir: str, publish_as: str | N
                          export_to: str | None = None) -> DataFrame:
     """Rentals per return status (Late, Early, On Time, Not Yet Returned),
     published as a view and exported as a headed CSV folder."""
-    out = _with_status(spark, data_dir).groupBy(F.col("status").alias("return_status")).agg(
+    # Only the columns the status needs are carried through the fold.
+    rows = _with_status(spark, data_dir, ["film_id", "rental_date", "return_date"])
+    out = rows.groupBy(F.col("status").alias("return_status")).agg(
         F.count(F.lit(1)).alias("status_count")
     )
     if publish_as:

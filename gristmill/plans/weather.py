@@ -38,10 +38,8 @@ def extract_replies(replies: DataFrame) -> DataFrame:
     A reply is accepted when its status is 200, its body is valid JSON and
     every field is present; nothing partial is kept.
     """
-    present, fields = extract_json_fields(F.col("body"), REPLY_SCHEMA, REPLY_FIELDS)
-    parsed = F.from_json(F.col("body"), REPLY_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
-    accepted = (F.col("status") == 200) & present & parsed.getField("_corrupt").isNull()
-    accepted = F.coalesce(accepted, F.lit(False))
+    present, fields = extract_json_fields(F.col("body"), REPLY_SCHEMA, REPLY_FIELDS, corrupt_field="_corrupt")
+    accepted = F.coalesce((F.col("status") == 200) & present, F.lit(False))
     return replies.select(
         "reply_id", accepted.alias("accepted"), *[F.when(accepted, c).alias(n) for n, c in fields.items()],
         *[c for c in replies.columns if c not in ("reply_id", "body")],

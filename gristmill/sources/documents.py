@@ -33,20 +33,26 @@ def normalize_nested(df: DataFrame, key: str, arrays: Sequence[str]) -> tuple[Da
     return parent, {a: child_table(df, key, a) for a in arrays}
 
 
-def extract_json_fields(body: Column, schema: StructType | str, paths: Mapping[str, str]) -> tuple[Column, dict[str, Column]]:
+def extract_json_fields(body: Column, schema: StructType | str, paths: Mapping[str, str],
+                        corrupt_field: str | None = None) -> tuple[Column, dict[str, Column]]:
     """Parse JSON text once and lift named paths; returns ``(all_present, fields)``.
 
-    ``all_present`` is true only when the text parsed and every path is
-    non-NULL, so callers can accept or reject whole records.
+    ``all_present`` is true only when the text is valid JSON and every path is
+    non-NULL, so callers can accept or reject whole records.  Give
+    ``corrupt_field`` (a string field of ``schema``) to reject text that is
+    not valid JSON even when some fields could be read before the break.
     """
-    parsed = F.from_json(body, schema, {"mode": "PERMISSIVE"})
+    options = {"mode": "PERMISSIVE"}
+    if corrupt_field:
+        options["columnNameOfCorruptRecord"] = corrupt_field
+    parsed = F.from_json(body, schema, options)
     fields = {}
     for name, path in paths.items():
         col = parsed
         for part in path.split("."):
             col = col.getField(part)
         fields[name] = col
-    present = F.lit(True)
+    present = parsed.getField(corrupt_field).isNull() if corrupt_field else F.lit(True)
     for col in fields.values():
         present = present & col.isNotNull()
     return F.coalesce(present, F.lit(False)), fields
