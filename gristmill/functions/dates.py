@@ -11,6 +11,11 @@ def parse_date(col: Column, fmt: str = "yyyyMMdd") -> Column:
     return F.try_to_date(col, fmt)
 
 
+def parse_date_any(col: Column, formats: tuple[str, ...] = ("yyyyMMdd", "yyyy-MM-dd", "M/d/yyyy")) -> Column:
+    """Text to date trying several patterns in turn (compact, ISO, month-first)."""
+    return F.coalesce(*[F.try_to_date(col, f) for f in formats])
+
+
 def parse_timestamp(col: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Text to a zone-free timestamp; invalid text gives NULL."""
     return F.try_to_timestamp(col, F.lit(fmt)).cast("timestamp_ntz")

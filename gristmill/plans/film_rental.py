@@ -116,17 +116,21 @@ def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_sales(spark: SparkSession, data_dir: str, publish_as: str | None = "category_sales",
-                   export_to: str | None = None) -> DataFrame:
+                   export_to: str | bool | None = None) -> DataFrame:
     """Rentals and exact summed list rental rate per category, most rented first.
 
     The result is published as a temporary view and exported as a headed CSV
-    folder (to ``export_to``, or a new folder under the shared checkpoint root).
+    folder (to ``export_to``, or a new folder under the shared checkpoint root
+    when it is None; ``False`` skips the export).
     """
     rows = _category_rentals(spark, data_dir)
     out = rows.groupBy("category").agg(
         F.sum("rentals").cast("long").alias("total_rentals"),
         to_decimal(F.sum(F.col("rental_rate") * F.col("rentals"))).alias("total_sales"),
     ).orderBy(F.col("total_rentals").desc(), "category")
+    if publish_as or export_to is not False:
+        # Computed once, then served to the view, the export and the caller.
+        out = out.checkpoint(eager=True)
     if publish_as:
         publish_result(out, publish_as)
     if export_to is not False:
@@ -148,14 +152,17 @@ def rentals_with_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def return_status_counts(spark: SparkSession, data_dir: str, publish_as: str | None = "return_status_counts",
-                         export_to: str | None = None) -> DataFrame:
+                         export_to: str | bool | None = None) -> DataFrame:
     """Rentals per return status (Late, Early, On Time, Not Yet Returned),
-    published as a view and exported as a headed CSV folder."""
+    published as a view and exported as a headed CSV folder (see
+    :func:`category_sales` for ``export_to``)."""
     # Only the columns the status needs are carried through the fold.
     rows = _with_status(spark, data_dir, ["film_id", "rental_date", "return_date"])
     out = rows.groupBy(F.col("status").alias("return_status")).agg(
         F.count(F.lit(1)).alias("status_count")
     )
+    if publish_as or export_to is not False:
+        out = out.checkpoint(eager=True)
     if publish_as:
         publish_result(out, publish_as)
     if export_to is not False:

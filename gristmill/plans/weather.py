@@ -53,8 +53,9 @@ def weather_extract(spark: SparkSession, data_dir: str, out_dir: str | None = No
     reply ids to a folder of their own.
     """
     out_dir = out_dir or run_folder(spark, "weather_extract")
-    rows = extract_replies(read_table(spark, data_dir, "weather_reply"))
     cols = ["reply_id", "accepted", *OBSERVATION_COLUMNS]
+    # Parsed once into the shared checkpoint folder, then split into the two outputs.
+    rows = extract_replies(read_table(spark, data_dir, "weather_reply")).select(*cols).checkpoint(eager=True)
     write_csv(rows.filter("accepted").select("reply_id", *OBSERVATION_COLUMNS), f"{out_dir}/accepted")
     rows.filter(~F.col("accepted")).select("reply_id").write.mode("errorifexists").parquet(f"{out_dir}/rejected")
     return rows.select(*cols)
@@ -79,7 +80,7 @@ def observations_by_latitude(spark: SparkSession, data_dir: str, out_dir: str |
     rows = extract_replies(read_table(spark, data_dir, "weather_reply")).filter("accepted")
     latest = latest_by(rows.select("city", "lat", "lon", "fetched_at", "reply_id", "temp_max", "humidity", "cloudiness", "wind_speed"),
                        ["city", "lat", "lon"], ["fetched_at", "reply_id"])
-    out = latest.select("city", "lat", "lon", "reply_id", "temp_max", "humidity", "cloudiness", "wind_speed")
+    out = latest.select("city", "lat", "lon", "reply_id", "temp_max", "humidity", "cloudiness", "wind_speed").checkpoint(eager=True)
     write_csv(out, out_dir or run_folder(spark, "observations_by_latitude"))
     return out
 

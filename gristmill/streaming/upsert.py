@@ -53,11 +53,10 @@ def merge_latest(batch: DataFrame, table_path: str, keys: Sequence[str], version
         # Semi-join on the partition column: dynamic partition pruning reads
         # only the partitions this batch touches.
         current = typed.join(folded.select(part).distinct(), part, "left_semi")
-        merged = latest_by(current.unionByName(folded), keys, version)
+        # Materialise the merge so the overwrite no longer reads the files it replaces.
+        merged = latest_by(current.unionByName(folded), keys, version).checkpoint(eager=True)
     else:
         merged = folded
-    # Materialise the merge so the overwrite no longer reads the files it replaces.
-    merged = merged.checkpoint(eager=True)
     (
         merged.repartition(part).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

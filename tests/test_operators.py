@@ -393,3 +393,11 @@ def test_grouped_positions_match_row_number(spark):
     w = Window.partitionBy("g").orderBy("v", "id")
     want = {r.id: r.p for r in df.select("id", (F.row_number().over(w) - 1).alias("p")).collect()}
     assert got == want
+
+
+def test_parse_date_any(spark):
+    from gristmill.functions.dates import parse_date_any
+
+    df = spark.createDataFrame([("20240131",), ("2024-01-31",), ("1/31/2024",), ("31.01.2024",), (None,)], "t string")
+    out = [str(r.d) if r.d else None for r in df.select(parse_date_any(F.col("t")).alias("d")).collect()]
+    assert out == ["2024-01-31", "2024-01-31", "2024-01-31", None, None]
