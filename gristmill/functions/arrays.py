@@ -105,3 +105,14 @@ def matrix_elementwise(a: Column, b: Column, op: str = "div") -> Column:
         ),
     )
     return F.when(same_rows, rows).otherwise(F.raise_error(F.lit("matrix shapes differ")).cast("array<array<double>>"))
+
+
+def matrix_select(col: Column | str, row: int | None = None, column: int | None = None) -> Column:
+    """One cell (row and column given), one row, or one column of a nested
+    array, zero-based; out-of-range positions give NULL."""
+    col = _c(col)
+    if row is not None and column is not None:
+        return matrix_cell(col, row, column)
+    if row is not None:
+        return F.get(col, row)
+    return matrix_column(col, column)

@@ -194,7 +194,7 @@ def range_profile(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
     ).withColumn("spread", F.col("max") - F.col("min"))
 
 
-def weighted_frequency_stats(df: DataFrame, value: str, freq: str) -> DataFrame:
+def frequency_stats(df: DataFrame, value: str, freq: str) -> DataFrame:
     """Mean, median and mode of a ``(value, frequency)`` table, weighting each
     value by its frequency (the mode is the smallest value on ties)."""
     v, w = F.col(value).cast("double"), F.col(freq)
@@ -246,3 +246,22 @@ def percent_above_baseline(df: DataFrame, col: str, baseline: float = 0.5, flag_
         "pct_above_baseline": F.lit(100.0) * (F.col(col) / s["base"] - F.lit(1.0)),
         "top_quantile": F.col(col) >= s["top"],
     })
+
+
+def term_counts_by(df: DataFrame, key: str, groups: Column, terms: Column, limit: int | None = None,
+                   group_name: str = "group", term_name: str = "term") -> DataFrame:
+    """Distinct ``key`` values per (group, term) for array columns ``groups``
+    and ``terms``, ranked within each group (most frequent first, ties by term).
+
+    Each document counts once per distinct group and term; NULL groups and
+    terms are ignored.  ``limit`` keeps the top ranks of each group (none by
+    default).  The ranking window is partitioned by group over per-term
+    counts, never over raw rows.
+    """
+    rows = df.select(key, F.explode(groups).alias(group_name), terms.alias("_terms"))
+    rows = rows.select(key, group_name, F.explode("_terms").alias(term_name))
+    rows = rows.filter(F.col(group_name).isNotNull() & F.col(term_name).isNotNull()).distinct()
+    counts = rows.groupBy(group_name, term_name).agg(F.count(F.lit(1)).alias("reports"))
+    w = Window.partitionBy(group_name).orderBy(F.col("reports").desc(), F.col(term_name).asc())
+    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.filter(F.col("rank") <= limit) if limit else ranked

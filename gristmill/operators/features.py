@@ -153,3 +153,23 @@ def hash_split(key: Column, seed: int = 0, fraction: float = 0.8, buckets: int =
     does not depend on row order or partitioning."""
     u = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(buckets))
     return F.when(u < F.lit(int(round(fraction * buckets))), F.lit("train")).otherwise(F.lit("test"))
+
+
+def bin_values(df: DataFrame, col: str, edges: Sequence[float], labels: Sequence[str], name: str | None = None) -> DataFrame:
+    """Add the label of the right-closed bin holding ``col`` (see :func:`band`)."""
+    return df.withColumn(name or f"{col}_bin", band(F.col(col), edges, labels))
+
+
+def parse_dates(df: DataFrame, cols: Sequence[str], fmt: str | None = None) -> DataFrame:
+    """Parse text columns to dates with one pattern, or trying the compact,
+    ISO and month-first patterns when ``fmt`` is None; invalid text gives NULL."""
+    from gristmill.functions.dates import parse_date, parse_date_any
+
+    return df.withColumns({c: parse_date(F.col(c), fmt) if fmt else parse_date_any(F.col(c)) for c in cols})
+
+
+def parse_numbers(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Parse text columns to doubles; blank or non-numeric text gives NULL."""
+    from gristmill.functions.numbers import parse_number
+
+    return df.withColumns({c: parse_number(F.col(c)) for c in cols})

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gristmill.functions.dates import parse_date
 from gristmill.functions.numbers import parse_number
 from gristmill.functions.text import contains_phrase, title_case
-from gristmill.operators.aggregate import describe, weighted_frequency_stats
+from gristmill.operators.aggregate import describe, frequency_stats
 from gristmill.operators.changes import drop_copies
 from gristmill.operators.distribution import density_curve, grouped_histogram
 from gristmill.operators.features import fit_row
@@ -139,7 +139,7 @@ def _ages(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumer_age_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median and mode of consumer age in years, from the age frequency table."""
     freq = _ages(spark, data_dir).groupBy("age").agg(F.count(F.lit(1)).alias("n"))
-    s = weighted_frequency_stats(freq, "age", "n")
+    s = frequency_stats(freq, "age", "n")
     return s.select(
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("reports"),
         F.col("mean").alias("mean_age"), F.col("median").alias("median_age"), F.col("mode").alias("mode_age"),
@@ -541,3 +541,24 @@ SELECT report_number, list_filter(list_transform(products, lambda p: p.name_bran
   len(list_filter(list_transform(products, lambda p: p.name_brand), lambda x: x IS NOT NULL))::INTEGER AS n_brands
 FROM {_REPORTS_SQL}
 """
+
+
+def reactions_by_industry(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
+    """Distinct reports per (product industry, reaction term), ranked within each
+    industry; all terms by default, or the top ``k`` per industry."""
+    from gristmill.operators.aggregate import term_counts_by
+
+    raw = _raw(spark, data_dir)
+    names = F.array_distinct(F.transform("products", lambda p: p.getField("industry_name")))
+    out = term_counts_by(raw, "report_number", names, F.col("reactions"), k, "industry_name", "reaction")
+    return out.select("industry_name", "rank", "reaction", "reports")
+
+
+REACTIONS_BY_INDUSTRY_SQL = """
+WITH r AS (SELECT DISTINCT report_number, industry_name, reaction FROM (
+    SELECT report_number, unnest(list_transform(products, lambda p: p.industry_name)) AS industry_name, reactions FROM adverse_report)
+  , unnest(reactions) AS t(reaction) WHERE industry_name IS NOT NULL AND reaction IS NOT NULL),
+c AS (SELECT industry_name, reaction, count(*)::BIGINT AS reports FROM r GROUP BY 1, 2)
+SELECT industry_name, (row_number() OVER (PARTITION BY industry_name ORDER BY reports DESC, reaction))::INTEGER AS rank, reaction, reports
+FROM c
+"""

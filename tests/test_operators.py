@@ -16,7 +16,7 @@ from gristmill.functions.arrays import dot, matrix_cell, matrix_elementwise, mat
 from gristmill.functions.dates import deadline_status
 from gristmill.functions.numbers import percent_half_up
 from gristmill.functions.text import contains_phrase, format_currency, normalize_title, title_case
-from gristmill.operators.aggregate import describe, most_frequent, weighted_frequency_stats
+from gristmill.operators.aggregate import describe, most_frequent, frequency_stats
 from gristmill.operators.changes import current_rows_where, latest_by
 from gristmill.operators.distribution import box_stats, correlation_matrix, density_curve, grouped_histogram, histogram
 from gristmill.operators.features import band, hash_split, label_codes, one_hot, standard_scale
@@ -234,9 +234,9 @@ def test_most_frequent_rules(spark):
     assert most_frequent(unique, "x").count() == 0
 
 
-def test_weighted_frequency_stats(spark):
+def test_frequency_stats(spark):
     df = spark.createDataFrame([(20.0, 3), (30.0, 1), (40.0, 3)], "age double, n long")
-    r = weighted_frequency_stats(df, "age", "n").first()
+    r = frequency_stats(df, "age", "n").first()
     expanded = [20.0] * 3 + [30.0] + [40.0] * 3
     assert r.mean == pytest.approx(np.mean(expanded))
     assert r.median == pytest.approx(np.median(expanded))
@@ -401,3 +401,18 @@ def test_parse_date_any(spark):
     df = spark.createDataFrame([("20240131",), ("2024-01-31",), ("1/31/2024",), ("31.01.2024",), (None,)], "t string")
     out = [str(r.d) if r.d else None for r in df.select(parse_date_any(F.col("t")).alias("d")).collect()]
     assert out == ["2024-01-31", "2024-01-31", "2024-01-31", None, None]
+
+
+def test_small_wrappers(spark):
+    from gristmill.functions.arrays import matrix_select
+    from gristmill.operators.features import bin_values, parse_dates, parse_numbers
+
+    m = spark.createDataFrame([([[1.0, 2.0], [3.0, 4.0]],)], "m array<array<double>>")
+    r = m.select(matrix_select("m", 1, 1).alias("c"), matrix_select("m", row=0).alias("r"), matrix_select("m", column=1).alias("k"),
+                 matrix_select("m", 5, 0).alias("out")).first()
+    assert (r.c, r.r, r.k, r.out) == (4.0, [1.0, 2.0], [2.0, 4.0], None)
+    df = spark.createDataFrame([(" 12.5 ", "20240102", 10), ("", "bad", 30), ("x", None, 5)], "n string, d string, a int")
+    out = bin_values(parse_dates(parse_numbers(df, ["n"]), ["d"]), "a", [0, 9, 100], ["young", "old"]).collect()
+    assert [r.n for r in out] == [12.5, None, None]
+    assert [str(r.d) if r.d else None for r in out] == ["2024-01-02", None, None]
+    assert [r.a_bin for r in out] == ["old", "old", "young"]
