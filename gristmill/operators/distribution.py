@@ -87,8 +87,10 @@ def box_stats(df: DataFrame, col: str, segments: dict[str, Column]) -> DataFrame
     quart = quart.withColumn("iqr", F.col("q3") - F.col("q1"))
     fence_lo = F.col("q1") - F.lit(1.5) * F.col("iqr")
     fence_hi = F.col("q3") + F.lit(1.5) * F.col("iqr")
-    # One row per segment: the fences join back to the values by segment key.
-    whisk = tagged.join(quart.select("segment", fence_lo.alias("_flo"), fence_hi.alias("_fhi")), "segment").groupBy("segment").agg(
+    # One row per named segment (a fixed, small count), so the fences are broadcast
+    # back to the values; the "all" segment, which holds every row, is never shuffled to one task.
+    fences = F.broadcast(quart.select("segment", fence_lo.alias("_flo"), fence_hi.alias("_fhi")))
+    whisk = tagged.join(fences, "segment").groupBy("segment").agg(
         F.min(F.when(F.col("_v") >= F.col("_flo"), F.col("_v"))).alias("lower_whisker"),
         F.max(F.when(F.col("_v") <= F.col("_fhi"), F.col("_v"))).alias("upper_whisker"),
         F.count_if((F.col("_v") < F.col("_flo")) | (F.col("_v") > F.col("_fhi"))).alias("outliers"),

@@ -269,7 +269,10 @@ def payment_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out_dir = out_dir or run_folder(spark, "payment_ingest")
     payment = drop_copies(read_table(spark, data_dir, "payment"), ["payment_id"])
     known = read_table(spark, data_dir, "rental").select("rental_id").distinct().withColumn("_known", F.lit(True))
-    tagged = payment.join(known, "rental_id", "left")
+    # Payments without a rental id skip the join: NULL keys would all land in one task.
+    keyed = payment.filter(F.col("rental_id").isNotNull()).join(known, "rental_id", "left")
+    unkeyed = payment.filter(F.col("rental_id").isNull()).withColumn("_known", F.lit(None).cast("boolean"))
+    tagged = keyed.unionByName(unkeyed)
     reason = (
         F.when(F.col("rental_id").isNull(), F.lit("missing rental_id"))
         .when(F.col("_known").isNull(), F.lit("unknown rental_id"))
