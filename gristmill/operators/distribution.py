@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gristmill.operators.features import fit_row
+from gristmill.operators.joins import join_null_safe
 
 
 def bin_index(value: Column, lo: Column, hi: Column, bins: int) -> Column:
@@ -53,7 +54,7 @@ def grouped_histogram(
         binned = values.withColumn("bin", bin_index(F.col("_v"), lo, hi, bins))
     else:
         bounds = values.groupBy(*keys).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-        binned = values.join(bounds, keys).withColumn("bin", bin_index(F.col("_v"), F.col("_lo"), F.col("_hi"), bins))
+        binned = join_null_safe(values, bounds, keys).withColumn("bin", bin_index(F.col("_v"), F.col("_lo"), F.col("_hi"), bins))
     counts = binned.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias(count_name))
     lo2, hi2 = widened(F.col("_lo"), F.col("_hi"))
     width = (hi2 - lo2) / F.lit(bins)
@@ -63,7 +64,7 @@ def grouped_histogram(
         (F.col("_l") + (F.col("bin") - 1) * F.col("_w")).alias("lo"),
         (F.col("_l") + F.col("bin") * F.col("_w")).alias("hi"),
     )
-    return frame.join(counts, [*keys, "bin"], "left").select(
+    return join_null_safe(frame, counts, [*keys, "bin"], "left").select(
         *keys, "bin", "lo", "hi", F.coalesce(F.col(count_name), F.lit(0)).cast("long").alias(count_name)
     )
 
@@ -123,7 +124,7 @@ def density_curve(df: DataFrame, col: str, key: str, points: int = 50) -> DataFr
     grid = stats.select(key, "_n", "_h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j"))
     grid = grid.withColumn("x", lo + F.col("j") * step)
     # Per group: grid points x distinct values (bounded by points * distinct values).
-    joined = grid.join(counts, key)
+    joined = join_null_safe(grid, counts, [key])
     u = (F.col("x") - F.col("_v")) / F.col("_h")
     kernel = F.col("_c") * F.exp(-(u * u) / 2) / F.lit(math.sqrt(2 * math.pi))
     dens = joined.groupBy(key, "j", "x", "_n", "_h").agg(F.sum(kernel).alias("_k"))

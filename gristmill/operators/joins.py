@@ -150,3 +150,19 @@ def join_nearest(points: DataFrame, places: DataFrame, start_cell: float | None
     for part in found[1:]:
         out = out.unionByName(part)
     return out.select("id", "city", "lat", "lon", "distance")
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL, keeping one copy of each key
+    (taken from ``left``; for outer joins the non-NULL side's value)."""
+    if not keys:
+        raise ValueError("join_null_safe needs at least one key")
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    joined = left.join(r, cond, how)
+    fixed = {k: F.coalesce(left[k], F.col(f"_r_{k}")) for k in keys} if how != "inner" else {}
+    out = joined.withColumns(fixed) if fixed else joined
+    return out.drop(*[f"_r_{k}" for k in keys])

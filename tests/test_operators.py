@@ -416,3 +416,13 @@ def test_small_wrappers(spark):
     assert [r.n for r in out] == [12.5, None, None]
     assert [str(r.d) if r.d else None for r in out] == ["2024-01-02", None, None]
     assert [r.a_bin for r in out] == ["old", "old", "young"]
+
+
+def test_null_groups_keep_their_rows(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 2.0), ("a", 5.0), ("a", 9.0)], "g string, x double")
+    h = grouped_histogram(df, "x", ["g"], 2)
+    assert {(r.g, r.bin): r.n for r in h.collect()} == {(None, 1): 1, (None, 2): 1, ("a", 1): 2, ("a", 2): 1}
+    shared = grouped_histogram(df, "x", ["g"], 2, shared=True)
+    assert sum(r.n for r in shared.collect() if r.g is None) == 2
+    d = density_curve(df, "x", "g", 3)
+    assert d.filter(F.col("g").isNull()).count() == 3
