@@ -19,16 +19,27 @@ from gristmill.sources.tables import read_table, stream_table
 from gristmill.streaming.upsert import merge_latest, merge_updates, read_current, read_table_columns
 
 
-def _run(query_builder, checkpoint: str, trigger_once: bool = False):
-    writer = query_builder.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if not trigger_once else writer.trigger(once=True)
-    q = writer.start()
+def _run(spark: SparkSession, query_builder, checkpoint: str, state_partitions: int | None = None):
+    """Start a query on everything available and wait for it.
+
+    A new query's stateful operators get ``state_partitions`` partitions
+    (default: the cluster's parallelism, one per core); the number is stored
+    in the checkpoint, so a restarted query keeps its original layout.
+    """
+    writer = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    parts = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        q = writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     q.awaitTermination()
     return q
 
 
 def rental_current_state(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         files_per_batch: int = 1, buckets: int = 64) -> DataFrame:
+                         files_per_batch: int = 1, buckets: int = 64, state_partitions: int | None = None) -> DataFrame:
     """Fold the rental change feed into a current-rentals table keyed by rental_id.
 
     Each micro-batch drops re-delivered copies, keeps the latest version per
@@ -41,11 +52,12 @@ def rental_current_state(spark: SparkSession, data_dir: str, out_dir: str | None
     def upsert(batch: DataFrame, batch_id: int) -> None:
         merge_latest(batch, table, ["rental_id"], "updated_at", buckets)
 
-    _run(feed.writeStream.foreachBatch(upsert), f"{out_dir}/checkpoint")
+    _run(spark, feed.writeStream.foreachBatch(upsert), f"{out_dir}/checkpoint", state_partitions)
     return read_current(spark, table, RENTAL.fieldNames())
 
 
-def rental_daily_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def rental_daily_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1,
+                        state_partitions: int | None = None) -> DataFrame:
     """Streaming count of distinct new rentals per rental day and film category.
 
     Rentals are de-duplicated by rental_id across batches (copies and later
@@ -61,11 +73,12 @@ def rental_daily_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     counts = first_seen.join(film, "film_id").groupBy(F.to_date("rental_date").alias("rental_day"), "category").agg(
         F.count(F.lit(1)).alias("rentals"))
     merge = merge_updates(table, ["rental_day", "category"], partition_col="rental_day")
-    _run(counts.writeStream.outputMode("update").foreachBatch(merge), f"{out_dir}/checkpoint")
+    _run(spark, counts.writeStream.outputMode("update").foreachBatch(merge), f"{out_dir}/checkpoint", state_partitions)
     return read_table_columns(spark, table, [("rental_day", "date"), ("category", "string"), ("rentals", "bigint")])
 
 
-def report_stream_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def report_stream_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1,
+                        state_partitions: int | None = None) -> DataFrame:
     """Streaming daily count of newly received reports; a report pulled again
     later is not counted twice."""
     out_dir = out_dir or run_folder(spark, "report_stream_daily")
@@ -73,11 +86,13 @@ def report_stream_daily(spark: SparkSession, data_dir: str, out_dir: str | None
     pulls = stream_table(spark, data_dir, "adverse_report", files_per_batch)
     days = pulls.select("report_number", parse_date(F.col("date_created")).alias("day")).filter(F.col("day").isNotNull())
     counts = days.dropDuplicates(["report_number"]).groupBy("day").agg(F.count(F.lit(1)).alias("reports"))
-    _run(counts.writeStream.outputMode("update").foreachBatch(merge_updates(table, ["day"])), f"{out_dir}/checkpoint")
+    _run(spark, counts.writeStream.outputMode("update").foreachBatch(merge_updates(table, ["day"])), f"{out_dir}/checkpoint",
+         state_partitions)
     return read_table_columns(spark, table, [("day", "date"), ("reports", "bigint")])
 
 
-def station_daily_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def station_daily_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1,
+                         state_partitions: int | None = None) -> DataFrame:
     """Streaming daily reading count and mean Kelvin temperature per station."""
     out_dir = out_dir or run_folder(spark, "station_daily_stream")
     table = f"{out_dir}/table"
@@ -85,7 +100,7 @@ def station_daily_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     daily = feed.groupBy("station_id", F.to_date(parse_timestamp(F.col("reading_time"))).alias("day")).agg(
         F.count("temp_k").alias("readings"), F.avg("temp_k").alias("mean_k"))
     merge = merge_updates(table, ["station_id", "day"])
-    _run(daily.writeStream.outputMode("update").foreachBatch(merge), f"{out_dir}/checkpoint")
+    _run(spark, daily.writeStream.outputMode("update").foreachBatch(merge), f"{out_dir}/checkpoint", state_partitions)
     return read_table_columns(spark, table, [("station_id", "bigint"), ("day", "date"), ("readings", "bigint"), ("mean_k", "double")])
 
 
