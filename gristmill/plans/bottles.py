@@ -178,7 +178,7 @@ SELECT regr_count(r_temp, r_salinity)::BIGINT AS n, regr_slope(r_temp, r_salinit
 
 BOTTLE_SCATTER_GRID_SQL = f"""
 SELECT floor(r_salinity / 0.1)::BIGINT AS sal_cell, floor(r_temp / 1.0)::BIGINT AS temp_cell,
-  floor(r_salinity / 0.1)::BIGINT * 0.1 AS sal_lo, floor(r_temp / 1.0)::BIGINT * 1.0 AS temp_lo, count(*)::BIGINT AS bottles
+  floor(r_salinity / 0.1)::BIGINT * 0.1::DOUBLE AS sal_lo, floor(r_temp / 1.0)::BIGINT * 1.0::DOUBLE AS temp_lo, count(*)::BIGINT AS bottles
 FROM {_CLEAN_SQL} GROUP BY 1, 2
 """
 

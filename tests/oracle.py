@@ -61,11 +61,31 @@ def rows_equal(spark_rows, duck_rows, rel_tol: float = 1e-6) -> tuple[bool, str]
     return True, ""
 
 
+_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "DATE": "date",
+          "TIMESTAMP": "timestamp_ntz", "BOOLEAN": "boolean"}
+
+
+def spark_type(duck_type) -> str:
+    """The Spark simple type name matching a DuckDB result type."""
+    t = str(duck_type)
+    if t in _TYPES:
+        return _TYPES[t]
+    if t.startswith("DECIMAL"):
+        return t.lower().replace(" ", "")
+    if t.endswith("[]"):
+        return f"array<{spark_type(t[:-2])}>"
+    return t
+
+
 def compare(df, con, sql: str) -> tuple[bool, str]:
-    """Run ``sql`` in DuckDB and compare with the rows and column names of ``df``."""
+    """Run ``sql`` in DuckDB and compare with the rows, column names and
+    column types of ``df``."""
     res = con.execute(sql)
     cols = [d[0] for d in res.description]
+    types = [spark_type(d[1]) for d in res.description]
     duck_rows = res.fetchall()
     if list(df.columns) != cols:
         return False, f"columns {df.columns} != {cols}"
+    if [t for _, t in df.dtypes] != types:
+        return False, f"types {df.dtypes} != {types}"
     return rows_equal([tuple(r) for r in df.collect()], duck_rows)
