@@ -41,17 +41,18 @@ def top_k_per_group(
     return df.withColumn(rank_col, F.row_number().over(w).cast("int")).filter(F.col(rank_col) <= k)
 
 
-def edge_rows(df: DataFrame, order: Sequence[Column], n: int, end: str = "first") -> DataFrame:
-    """First or last ``n`` rows in an order."""
-    if end == "first":
-        return df.orderBy(*order).limit(n)
-    flipped = [_reverse(c) for c in order]
-    return df.orderBy(*flipped).limit(n).orderBy(*order)
-
+def edge_rows(df: DataFrame, cols: Sequence[str], n: int, end: str = "first", ascending: bool = True) -> DataFrame:
+    """First or last ``n`` rows in the order of ``cols`` (ascending by default),
+    returned in that order; NULLs sort first when ascending, as in Spark."""
+    def direction(flip: bool) -> list[Column]:
+        asc = ascending != flip
+        return [F.col(c).asc_nulls_first() if asc else F.col(c).desc_nulls_last() for c in cols]
 
-def _reverse(c: Column) -> Column:
-    # Reverse a sort order expressed on a plain column; callers pass plain columns here.
-    return c.desc()
+    if end == "first":
+        return df.orderBy(*direction(False)).limit(n)
+    if end == "last":
+        return df.orderBy(*direction(True)).limit(n).orderBy(*direction(False))
+    raise ValueError(f"end must be 'first' or 'last', not {end!r}")
 
 
 def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position",

@@ -426,3 +426,13 @@ def test_null_groups_keep_their_rows(spark):
     assert sum(r.n for r in shared.collect() if r.g is None) == 2
     d = density_curve(df, "x", "g", 3)
     assert d.filter(F.col("g").isNull()).count() == 3
+
+
+def test_edge_rows_both_ends(spark):
+    from gristmill.operators.order import edge_rows, top_k_resorted
+
+    df = spark.createDataFrame([(i, 10 - i) for i in range(10)], "id int, v int")
+    assert [r.id for r in edge_rows(df, ["id"], 3).collect()] == [0, 1, 2]
+    assert [r.id for r in edge_rows(df, ["id"], 3, "last").collect()] == [7, 8, 9]
+    assert [r.id for r in edge_rows(df, ["id"], 2, "last", ascending=False).collect()] == [1, 0]
+    assert [r.id for r in top_k_resorted(df, [F.col("v").desc()], 3, ["id"]).collect()] == [0, 1, 2]
