@@ -112,39 +112,65 @@ def dispersion(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ()) ->
     return wide.select(*keys, rows).select(*keys, "_r.*")
 
 
-def describe(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Count, mean, sample deviation, min, quartiles (linear interpolation) and max
-    of each column, one row per column, in one pass."""
+def describe(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = (), method: str = "rank") -> DataFrame:
+    """Count, mean, sample deviation, min, quartiles (linear interpolation) and
+    max of each column, one row per column (and group).
+
+    Moments come from one aggregate pass.  Quartiles are exact either way:
+    ``method="rank"`` ranks values with one range shuffle (no task holds a
+    whole column); ``method="map"`` uses Spark's ``percentile``, whose state
+    is a value-to-count map per group, fine for few distinct values.
+    """
+    from gristmill.operators.joins import join_null_safe
+
+    keys = list(keys)
     aggs = []
     for c in cols:
         v = F.col(c).cast("double")
-        aggs += [
-            F.count(v).alias(f"{c}__n"), F.avg(v).alias(f"{c}__mean"), F.stddev_samp(v).alias(f"{c}__std"),
-            F.min(v).alias(f"{c}__min"), F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{c}__q"),
-            F.max(v).alias(f"{c}__max"),
-        ]
+        aggs += [F.count(v).alias(f"{c}__n"), F.avg(v).alias(f"{c}__mean"), F.stddev_samp(v).alias(f"{c}__std"),
+                 F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max")]
+        if method == "map":
+            aggs.append(F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{c}__q"))
     wide = df.groupBy(*keys).agg(*aggs)
+
+    def quart(c: str, i: int) -> Column:
+        return F.get(F.col(f"{c}__q"), i) if method == "map" else F.lit(None).cast("double")
+
     rows = F.explode(F.array(*[
         F.struct(
             F.lit(c).alias("measure"), F.col(f"{c}__n").alias("n"), F.col(f"{c}__mean").alias("mean"),
             F.col(f"{c}__std").alias("std"), F.col(f"{c}__min").alias("min"),
-            F.get(F.col(f"{c}__q"), 0).alias("q1"), F.get(F.col(f"{c}__q"), 1).alias("median"),
-            F.get(F.col(f"{c}__q"), 2).alias("q3"), F.col(f"{c}__max").alias("max"),
+            quart(c, 0).alias("q1"), quart(c, 1).alias("median"), quart(c, 2).alias("q3"), F.col(f"{c}__max").alias("max"),
         )
         for c in cols
     ])).alias("_r")
-    return wide.select(*keys, rows).select(*keys, "_r.*")
-
-
-def quantile_iqr(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """First and third quartiles (linear interpolation) and their difference, per column."""
-    aggs = [F.percentile(F.col(c).cast("double"), F.array(F.lit(0.25), F.lit(0.75))).alias(c) for c in cols]
-    wide = df.agg(*aggs)
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("measure"), F.get(F.col(c), 0).alias("q1"), F.get(F.col(c), 1).alias("q3"))
-        for c in cols
-    ])).alias("_r")
-    return wide.select(rows).select("_r.*").withColumn("iqr", F.col("q3") - F.col("q1"))
+    out = wide.select(*keys, rows).select(*keys, "_r.*")
+    if method == "map":
+        return out
+    q = rank_quantiles(df, cols, [0.25, 0.5, 0.75], keys)
+    joined = join_null_safe(out.drop("q1", "median", "q3"), q, [*keys, "measure"], "left")
+    return joined.select(*keys, "measure", "n", "mean", "std", "min", F.col("q0").alias("q1"), F.col("q1").alias("median"),
+                         F.col("q2").alias("q3"), "max")
+
+
+def quantile_iqr(df: DataFrame, cols: Sequence[str], method: str = "rank") -> DataFrame:
+    """First and third quartiles (linear interpolation) and their difference,
+    per column; NULL figures for a column without values (see :func:`describe`
+    for ``method``)."""
+    if method == "map":
+        aggs = [F.percentile(F.col(c).cast("double"), F.array(F.lit(0.25), F.lit(0.75))).alias(c) for c in cols]
+        rows = F.explode(F.array(*[
+            F.struct(F.lit(c).alias("measure"), F.get(F.col(c), 0).alias("q1"), F.get(F.col(c), 1).alias("q3"))
+            for c in cols
+        ])).alias("_r")
+        out = df.agg(*aggs).select(rows).select("_r.*")
+    else:
+        names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "measure string, _o int")
+        q = rank_quantiles(df, cols, [0.25, 0.75])
+        # One row per listed column: a literal table of bounded size.
+        out = F.broadcast(names).join(q, "measure", "left").orderBy("_o").select(
+            "measure", F.col("q0").alias("q1"), F.col("q1").alias("q3"))
+    return out.withColumn("iqr", F.col("q3") - F.col("q1"))
 
 
 def null_profile(df: DataFrame, with_types: bool = False) -> DataFrame:
@@ -265,3 +291,36 @@ def term_counts_by(df: DataFrame, key: str, groups: Column, terms: Column, limit
     w = Window.partitionBy(group_name).orderBy(F.col("reports").desc(), F.col(term_name).asc())
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.filter(F.col("rank") <= limit) if limit else ranked
+
+
+def rank_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], keys: Sequence[str] = ()) -> DataFrame:
+    """Exact quantiles with linear interpolation between order statistics, by
+    distributed ranking: ``(keys, measure, q0, q1, ...)`` for each column.
+
+    All measures are stacked into one long ``(keys, measure, value)`` table
+    and ranked within their group with a single range-partitioned shuffle;
+    only the two order statistics around each quantile are then fetched.  No
+    task ever holds a whole column, however many distinct values it has.
+    Groups with no values are absent.
+    """
+    from gristmill.operators.joins import join_null_safe
+    from gristmill.operators.order import with_positions
+
+    keys = list(keys)
+    group = [*keys, "measure"]
+    stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("_v")) for c in cols]))
+    long = df.select(*keys, stacked.alias("_m")).select(*keys, "_m.*").filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    placed = with_positions(long, [F.col("_v").asc()], "_pos", group=group)
+    counts = placed.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    wanted = F.explode(F.array(*[F.struct(F.lit(i).alias("_i"), F.lit(float(p)).alias("_p")) for i, p in enumerate(probs)]))
+    targets = counts.select(*group, "_n", wanted.alias("_t")).select(*group, "_n", "_t.*")
+    targets = targets.withColumn("_h", (F.col("_n") - 1) * F.col("_p"))
+    targets = targets.withColumn("_lo", F.floor("_h").cast("long")).withColumn("_hi", F.ceil("_h").cast("long"))
+    need = targets.select(*group, F.explode(F.array("_lo", "_hi")).alias("_pos")).distinct()
+    # Two rows per group and quantile: the fetched order statistics are a small table.
+    values = join_null_safe(placed.select(*group, "_pos", "_v"), need, [*group, "_pos"]).select(*group, "_pos", "_v")
+    lo = values.select(*group, F.col("_pos").alias("_lo"), F.col("_v").alias("_vlo"))
+    hi = values.select(*group, F.col("_pos").alias("_hi"), F.col("_v").alias("_vhi"))
+    q = join_null_safe(join_null_safe(targets, lo, [*group, "_lo"]), hi, [*group, "_hi"])
+    q = q.withColumn("_q", F.col("_vlo") + (F.col("_h") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo")))
+    return q.groupBy(*group).agg(*[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(f"q{i}") for i in range(len(probs))])

@@ -75,16 +75,28 @@ def histogram(df: DataFrame, col: str, bins: int, count_name: str = "n") -> Data
     return grouped_histogram(df, col, [], bins, shared=True, count_name=count_name)
 
 
-def box_stats(df: DataFrame, col: str, segments: dict[str, Column]) -> DataFrame:
+def box_stats(df: DataFrame, col: str, segments: dict[str, Column], method: str = "rank") -> DataFrame:
     """Box-plot figures per named segment: quartiles, whiskers at the furthest
-    values within 1.5 IQR of the box, and the outlier count."""
+    values within 1.5 IQR of the box, and the outlier count.
+
+    Quartiles are exact (see :func:`gristmill.operators.aggregate.describe`
+    for ``method``).
+    """
+    from gristmill.operators.aggregate import rank_quantiles
+
     seg = F.explode(F.array(*[F.when(p, F.lit(name)) for name, p in segments.items()]))
     v = F.col(col).cast("double")
     tagged = df.select(seg.alias("segment"), v.alias("_v")).filter(F.col("segment").isNotNull() & F.col("_v").isNotNull())
-    quart = tagged.groupBy("segment").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("_v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-    ).select("segment", "n", F.get("_q", 0).alias("q1"), F.get("_q", 1).alias("median"), F.get("_q", 2).alias("q3"))
+    if method == "map":
+        quart = tagged.groupBy("segment").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.percentile("_v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
+        ).select("segment", "n", F.get("_q", 0).alias("q1"), F.get("_q", 1).alias("median"), F.get("_q", 2).alias("q3"))
+    else:
+        counts = tagged.groupBy("segment").agg(F.count(F.lit(1)).alias("n"))
+        q = rank_quantiles(tagged, ["_v"], [0.25, 0.5, 0.75], ["segment"]).select(
+            "segment", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
+        quart = counts.join(q, "segment")
     quart = quart.withColumn("iqr", F.col("q3") - F.col("q1"))
     fence_lo = F.col("q1") - F.lit(1.5) * F.col("iqr")
     fence_hi = F.col("q3") + F.lit(1.5) * F.col("iqr")

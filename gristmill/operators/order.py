@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gristmill.operators.joins import join_null_safe
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition record number in the low 33 bits
 
 
@@ -81,7 +83,7 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position
     before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", *group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     # At most one row per (partition, group) present in it: small enough to broadcast.
-    placed = tagged.join(F.broadcast(offsets), ["_part", *group])
+    placed = join_null_safe(tagged, F.broadcast(offsets), ["_part", *group])
     return placed.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop(
         "_mid", "_part", "_first", "_local", "_offset"
     )
