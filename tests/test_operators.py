@@ -436,3 +436,26 @@ def test_edge_rows_both_ends(spark):
     assert [r.id for r in edge_rows(df, ["id"], 3, "last").collect()] == [7, 8, 9]
     assert [r.id for r in edge_rows(df, ["id"], 2, "last", ascending=False).collect()] == [1, 0]
     assert [r.id for r in top_k_resorted(df, [F.col("v").desc()], 3, ["id"]).collect()] == [0, 1, 2]
+
+
+def test_rank_and_map_quantiles_agree(spark):
+    from gristmill.operators.aggregate import quantile_iqr
+
+    rnd = random.Random(21)
+    rows = [(rnd.choice(["a", "b", None]), rnd.choice([None, 5.0, rnd.uniform(0, 100)]), float(rnd.randrange(4))) for _ in range(2000)]
+    rows.append(("solo", 7.0, None))  # a group with one value in one column and none in the other
+    df = spark.createDataFrame(rows, "g string, x double, y double")
+    def key(r):
+        return (r.g, r.measure)
+
+    a = {key(r): tuple(r) for r in describe(df, ["x", "y"], ["g"], method="rank").collect()}
+    b = {key(r): tuple(r) for r in describe(df, ["x", "y"], ["g"], method="map").collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        for x, y in zip(a[k], b[k]):
+            assert x == y or (isinstance(x, float) and x == pytest.approx(y))
+    qa = {r.measure: (r.q1, r.q3) for r in quantile_iqr(df, ["x", "y"]).collect()}
+    qb = {r.measure: (r.q1, r.q3) for r in quantile_iqr(df, ["x", "y"], method="map").collect()}
+    assert qa.keys() == qb.keys()
+    for m in qa:
+        assert qa[m] == pytest.approx(qb[m])
