@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristmill.functions.text import format_currency
-from gristmill.operators.aggregate import distinct_pairs_count, exact_median, total_per_entity, with_share
+from gristmill.operators.aggregate import distinct_pairs_count, rank_quantiles, total_per_entity, with_share
+from gristmill.operators.joins import join_null_safe
 from gristmill.operators.features import band, band_table
 from gristmill.operators.order import top_k
 from gristmill.session import run_folder
@@ -125,13 +126,17 @@ def top_spenders(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 def item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (item_id, item_name): purchases, median price, count times median
-    price, and the true revenue."""
-    per_item = _purchases(spark, data_dir).groupBy("item_id", "item_name").agg(
-        F.count(F.lit(1)).alias("purchase_count"),
-        exact_median("price").alias("item_price"),
-        F.sum("price").alias("revenue"),
-    )
-    return per_item.withColumn("total_purchase_value", F.col("purchase_count") * F.col("item_price"))
+    price, and the true revenue.
+
+    The median is exact and found by ranking prices within each item, so an
+    item with a large share of purchases spans several tasks.
+    """
+    p = _purchases(spark, data_dir)
+    keys = ["item_id", "item_name"]
+    per_item = p.groupBy(*keys).agg(F.count(F.lit(1)).alias("purchase_count"), F.sum("price").alias("revenue"))
+    medians = rank_quantiles(p, ["price"], [0.5], keys).select(*keys, F.col("q0").alias("item_price"))
+    out = join_null_safe(per_item, medians, keys, "left")
+    return out.withColumn("total_purchase_value", F.col("purchase_count") * F.col("item_price"))
 
 
 def _ranked_items(spark: SparkSession, data_dir: str, by: str, k: int) -> DataFrame:
