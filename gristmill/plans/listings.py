@@ -89,21 +89,20 @@ def listing_profile(spark: SparkSession, data_dir: str, price_cut: float = 50) -
     those under the price cut, plus the availability and price shares."""
     listing = _listing(spark, data_dir)
     segs = _segments(price_cut)
-    parts = []
-    for seg, pred in segs.items():
-        d = describe(listing.filter(pred), ["price", "number_of_reviews", "reviews_per_month", "availability_365"])
-        parts.append(d.select(
-            F.lit("describe").alias("section"), F.lit(seg).alias("segment"), F.col("measure").alias("key"),
-            F.explode(F.map_from_arrays(
-                F.array(*[F.lit(m) for m in ["n", "mean", "std", "min", "q1", "median", "q3", "max"]]),
-                F.array(*[F.col(m).cast("double") for m in ["n", "mean", "std", "min", "q1", "median", "q3", "max"]]),
-            )).alias("metric", "value"),
-        ))
+    figs = ["n", "mean", "std", "min", "q1", "median", "q3", "max"]
+    # Every segment's rows are stacked under a segment key, so one pass summarises all segments.
+    stacked = listing.select(F.explode(F.array(*[F.when(p, F.lit(n)) for n, p in segs.items()])).alias("segment"), "*")
+    stacked = stacked.filter(F.col("segment").isNotNull())
+    d = describe(stacked, ["price", "number_of_reviews", "reviews_per_month", "availability_365"], keys=["segment"])
+    parts = [d.select(
+        F.lit("describe").alias("section"), "segment", F.col("measure").alias("key"),
+        F.explode(F.map_from_arrays(F.array(*[F.lit(m) for m in figs]), F.array(*[F.col(m).cast("double") for m in figs]))).alias("metric", "value"),
+    )]
     box = box_stats(listing, "price", segs)
-    figs = ["n", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "outliers"]
+    box_figs = ["n", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "outliers"]
     parts.append(box.select(
         F.lit("price_box").alias("section"), "segment", F.lit("price").alias("key"),
-        F.explode(F.map_from_arrays(F.array(*[F.lit(m) for m in figs]), F.array(*[F.col(m).cast("double") for m in figs]))).alias("metric", "value"),
+        F.explode(F.map_from_arrays(F.array(*[F.lit(m) for m in box_figs]), F.array(*[F.col(m).cast("double") for m in box_figs]))).alias("metric", "value"),
     ))
     rooms = category_distribution(listing, "room_type", segs)
     parts.append(rooms.select(F.lit("room_type").alias("section"), "segment", F.col("room_type").alias("key"),
