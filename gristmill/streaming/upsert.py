@@ -56,7 +56,9 @@ def merge_latest(batch: DataFrame, table_path: str, keys: Sequence[str], version
         # Materialise the merge so the overwrite no longer reads the files it replaces.
         merged = latest_by(current.unionByName(folded), keys, version).checkpoint(eager=True)
     else:
-        merged = folded
+        # First batch: nothing to replace, so a plain write avoids staging and renaming partitions.
+        folded.repartition(part).write.mode("errorifexists").partitionBy(part).parquet(table_path)
+        return
     (
         merged.repartition(part).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
