@@ -149,3 +149,20 @@ def test_staff_roster_totals(spark, sf_mid):
     roster = film_rental.staff_roster(spark, sf_mid).toPandas()
     current = film_rental.current_rentals(spark, sf_mid).count()
     assert roster["rentals"].fillna(0).sum() == current
+
+
+def test_split_models_stay_close_to_full_fits(spark):
+    import os
+
+    from tests.conftest import data_root
+
+    path = os.path.join(data_root(), "sf0.1")
+    clean = bottles.bottle_clean(spark, path).toPandas()
+    comp = {(r.model, r.split): r.mse for r in bottles.regression_comparison(spark, path).collect()}
+    s, t = clean["r_salinity"].to_numpy(), clean["r_temp"].to_numpy()
+    x, y = (s - s.mean()) / s.std(), (t - t.mean()) / t.std()
+    for model, deg in (("linear", 1), ("quartic", 4)):
+        c = np.polynomial.polynomial.polyfit(x, y, deg)
+        full = np.mean((y - np.polynomial.polynomial.polyval(x, c)) ** 2)
+        for part in ("train", "test"):
+            assert abs(comp[(model, part)] / full - 1) <= 0.05
