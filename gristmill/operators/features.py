@@ -31,7 +31,8 @@ def fill_missing(df: DataFrame, values: Mapping[str, object], blank_as_missing:
     for c, v in values.items():
         col = F.col(c)
         if blank_as_missing and types.get(c) == "string":
-            col = F.nullif(F.trim(col), F.lit(""))
+            # Only blank text counts as missing; other values keep their spaces.
+            col = F.when(F.trim(col) != F.lit(""), col)
             exprs[c] = F.coalesce(col, F.lit(v)) if v is not None else col
         else:
             exprs[c] = F.coalesce(col, F.lit(v).cast(types[c]))

@@ -459,3 +459,11 @@ def test_rank_and_map_quantiles_agree(spark):
     assert qa.keys() == qb.keys()
     for m in qa:
         assert qa[m] == pytest.approx(qb[m])
+
+
+def test_fill_missing_replaces_only_missing(spark):
+    from gristmill.operators.features import fill_missing
+
+    df = spark.createDataFrame([(" a ", None), ("  ", 2.0), (None, None)], "t string, x double")
+    out = fill_missing(df, {"t": "Unknown", "x": 0.0}).collect()
+    assert [(r.t, r.x) for r in out] == [(" a ", 0.0), ("Unknown", 2.0), ("Unknown", 0.0)]
