@@ -68,3 +68,33 @@ def test_cheap_films_both_forms_agree(spark, odd_dir):
     a = film_rental.cheap_rented_films(spark, odd_dir, "subquery")
     b = film_rental.cheap_rented_films(spark, odd_dir, "join")
     assert _rows(a) == _rows(b)
+
+
+def test_report_normalize_child_tables(spark, odd_dir):
+    from gristmill.plans import adverse_reports
+
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "reports")
+    report = adverse_reports.report_normalize(spark, odd_dir, out)
+    raw = read_table(spark, odd_dir, "adverse_report").toPandas().drop_duplicates("report_number")
+    assert report.count() == len(raw)  # reports with empty arrays are kept
+    want_reactions = sorted((rn, i, t) for rn, arr in zip(raw.report_number, raw.reactions) for i, t in enumerate(arr))
+    got_reactions = sorted(tuple(r) for r in spark.read.parquet(f"{out}/reaction").collect())
+    assert [(a, b, c) for a, b, c in got_reactions] == want_reactions
+    want_products = sorted((rn, i, p["industry_code"] or "") for rn, arr in zip(raw.report_number, raw.products) for i, p in enumerate(arr))
+    got_products = sorted((r.report_number, r.position, r.industry_code or "") for r in spark.read.parquet(f"{out}/product").collect())
+    assert got_products == want_products
+    n_out = spark.read.parquet(f"{out}/outcome").count()
+    assert n_out == sum(len(a) for a in raw.outcomes)
+
+
+def test_weather_outputs_split_every_reply(spark, odd_dir):
+    from gristmill.plans import weather
+
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "weather")
+    rows = weather.weather_extract(spark, odd_dir, out)
+    accepted = read_csv(spark, f"{out}/accepted")
+    rejected = spark.read.parquet(f"{out}/rejected")
+    assert accepted.count() == rows.filter("accepted").count()
+    assert rejected.count() == rows.filter("NOT accepted").count()
+    assert accepted.count() + rejected.count() == read_table(spark, odd_dir, "weather_reply").count()
+    assert rows.filter("NOT accepted").filter(F.col("city").isNotNull() | F.col("lat").isNotNull()).count() == 0
