@@ -62,31 +62,28 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position
     """Add the zero-based position of each row in a total ``order``, counted
     within each ``group`` when group columns are given.
 
-    Rows are range-partitioned on ``(group, order)``, numbered within each
-    partition and shifted by the row counts of the same group in earlier
-    partitions (a table with at most partitions x groups-per-partition rows,
-    broadcast back).  A group larger than one partition simply spans several.
-    The numbered rows are checkpointed to the shared checkpoint folder so the
-    partition layout the offsets refer to stays fixed if a task is retried.
+    Rows are range-partitioned on ``(group, order)``, sorted within each
+    partition and tagged with a partition-local sequence number; a small table
+    of row counts and first sequence numbers per (partition, group) then gives
+    each row's offset, so the data itself is shuffled only once.  A group
+    larger than one partition simply spans several.  The tagged rows are
+    checkpointed to the shared checkpoint folder so the layout the offsets
+    refer to stays fixed if a task is retried.
     """
     group = list(group)
     full = [F.col(g).asc() for g in group] + list(order)
     ranged = df.repartitionByRange(*full).sortWithinPartitions(*full)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS)).withColumn(
-        "_first", F.min("_mid").over(Window.partitionBy("_part", *group))
-    ) if group else tagged.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS)).withColumn(
-        "_first", F.shiftleft(F.col("_part"), _LOCAL_BITS)
-    )
-    tagged = tagged.withColumn("_local", F.col("_mid") - F.col("_first")).checkpoint(eager=True)
-    counts = tagged.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"))
+    tagged = tagged.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS)).checkpoint(eager=True)
+    counts = tagged.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", *group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    # At most one row per (partition, group) present in it: small enough to broadcast.
-    placed = join_null_safe(tagged, F.broadcast(offsets), ["_part", *group])
-    return placed.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop(
-        "_mid", "_part", "_first", "_local", "_offset"
-    )
+    offsets = counts.select("_part", *group, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    if not group:
+        # One row per partition: a bounded table, safe to broadcast.
+        offsets = F.broadcast(offsets)
+    placed = join_null_safe(tagged, offsets, ["_part", *group])
+    position = F.col("_offset") + F.col("_mid") - F.col("_first")
+    return placed.withColumn(name, position.cast("long")).drop("_mid", "_part", "_first", "_offset")
 
 
 def ntile_of_position(position: Column, n_rows: Column, buckets: int) -> Column:
