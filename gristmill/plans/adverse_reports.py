@@ -204,14 +204,15 @@ def reactions_above_median(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _matching(df: DataFrame, phrase: str) -> Column:
+def _matching(phrase: str) -> Column:
+    """True for reports with a reaction containing ``phrase`` as whole words."""
     return F.exists("reactions", lambda x: contains_phrase(x, phrase))
 
 
 def phrase_search(spark: SparkSession, data_dir: str, phrase: str = "abdominal pain") -> DataFrame:
     """Reports with a reaction containing ``phrase`` as whole words, ignoring case."""
     raw = _raw(spark, data_dir).select("report_number", "date_created", "reactions")
-    return drop_copies(raw.filter(_matching(raw, phrase)), ["report_number"])
+    return drop_copies(raw.filter(_matching(phrase)), ["report_number"])
 
 
 def industry_search(spark: SparkSession, data_dir: str, code: str = "54") -> DataFrame:
@@ -228,7 +229,7 @@ def year_outcome_counts(spark: SparkSession, data_dir: str, phrase: str = "abdom
     """For reports matching a reaction phrase: distinct reports per (year created,
     outcome); a report without outcomes counts under outcome NULL."""
     raw = _raw(spark, data_dir)
-    hits = raw.filter(_matching(raw, phrase)).select(
+    hits = raw.filter(_matching(phrase)).select(
         "report_number", F.year(parse_date(F.col("date_created"))).alias("year"),
         F.explode_outer(F.array_distinct("outcomes")).alias("outcome"),
     ).distinct()
@@ -296,7 +297,7 @@ def reaction_drilldown(spark: SparkSession, data_dir: str, reaction: str = "hype
     """For reports with a matching reaction: reports per outcome (all) and the
     ``k`` industries involved in most reports, each ranked within its kind."""
     raw = _raw(spark, data_dir)
-    hits = raw.filter(_matching(raw, reaction))
+    hits = raw.filter(_matching(reaction))
     outcomes = hits.select("report_number", F.explode("outcomes").alias("term")).filter(F.col("term").isNotNull())
     outcomes = outcomes.distinct().groupBy("term").agg(F.count(F.lit(1)).alias("reports")).withColumn("kind", F.lit("outcome"))
     inds = hits.select("report_number", F.explode(F.transform("products", lambda p: p.getField("industry_name"))).alias("term"))
@@ -330,7 +331,7 @@ def reaction_cohort_profile(spark: SparkSession, data_dir: str, phrase: str = "a
     """For one reaction phrase, one long table ``(section, key, detail, value)``:
     year-by-outcome counts, age histograms per industry, and age statistics."""
     raw = _raw(spark, data_dir)
-    hits = raw.filter(_matching(raw, phrase))
+    hits = raw.filter(_matching(phrase))
     year_outcome = year_outcome_counts(spark, data_dir, phrase).select(
         F.lit("year_outcome").alias("section"), F.col("year").cast("string").alias("key"),
         F.col("outcome").alias("detail"), F.col("reports").cast("double").alias("value"))
