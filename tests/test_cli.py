@@ -20,3 +20,8 @@ def test_run_job_by_name(spark, sf_small):
 def test_list_command(capsys):
     assert main(["list"]) == 0
     assert "category_sales" in capsys.readouterr().out
+
+
+def test_every_job_explains_itself():
+    missing = [name for name, fn in all_jobs().items() if not (fn.__doc__ or "").strip()]
+    assert missing == []
