@@ -161,7 +161,8 @@ def industry_burden(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("_nr").cast("long").alias("reaction_total"),
         F.sum("_no").cast("long").alias("outcome_total"),
     )
-    names = _raw(spark, data_dir).select(F.inline("products")).filter(F.col("industry_code").isNotNull()).groupBy(
+    # Names come from the same de-duplicated documents (copies add nothing to a minimum).
+    names = docs.select(F.inline("products")).filter(F.col("industry_code").isNotNull()).groupBy(
         "industry_code").agg(F.min("industry_name").alias("industry_name"))
     out = totals.join(names, "industry_code", "left")
     # One row per industry: the ranking window runs over a small summary.
