@@ -17,8 +17,13 @@ def parse_date_any(col: Column, formats: tuple[str, ...] = ("yyyyMMdd", "yyyy-MM
 
 
 def parse_timestamp(col: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Text to a zone-free timestamp; invalid text gives NULL."""
-    return F.try_to_timestamp(col, F.lit(fmt)).cast("timestamp_ntz")
+    """Text to a zone-free timestamp; invalid text gives NULL.
+
+    Parsed straight to wall-clock time, so the session time zone (and its
+    daylight-saving gaps) never shifts a reading.
+    """
+    valid = F.try_to_timestamp(col, F.lit(fmt)).isNotNull()
+    return F.when(valid, F.to_timestamp_ntz(col, F.lit(fmt)))
 
 
 def day_of_year(col: Column) -> Column:

@@ -467,3 +467,16 @@ def test_fill_missing_replaces_only_missing(spark):
     df = spark.createDataFrame([(" a ", None), ("  ", 2.0), (None, None)], "t string, x double")
     out = fill_missing(df, {"t": "Unknown", "x": 0.0}).collect()
     assert [(r.t, r.x) for r in out] == [(" a ", 0.0), ("Unknown", 2.0), ("Unknown", 0.0)]
+
+
+def test_timestamps_ignore_the_session_zone(spark):
+    from gristmill.functions.dates import parse_timestamp
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2013-03-10 02:30:00",), ("not a time",)], "t string")
+        out = [r.ts for r in df.select(parse_timestamp(F.col("t")).alias("ts")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert str(out[0]) == "2013-03-10 02:30:00" and out[1] is None
