@@ -25,29 +25,34 @@ from pyspark.sql import functions as F
 
 from gristmill.llm.words import text_blocks
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number = TaskContext.get().partitionId() << 33
-    options = pa.ipc.IpcWriteOptions(compression="zstd")
-    for rows, _ in text_blocks(batches, limit=BLOCK_BYTES):
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
-            writer.write_batch(rows)
-        ids = rows.column("doc_id")
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([number]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
-             pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block", "doc_ids", "rows"])
-        number += 1
+def _pack(block_bytes: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 33
+        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        for rows, _ in text_blocks(batches, limit=block_bytes):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+                writer.write_batch(rows)
+            ids = rows.column("doc_id")
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([number]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+                 pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block", "doc_ids", "rows"])
+            number += 1
+    return run
 
 
-def pack(docs: DataFrame) -> DataFrame:
-    """Write ``docs`` (``doc_id`` long, ``text``) as a table of blocks: ``block, doc_ids, rows``."""
+def pack(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Write ``docs`` (``doc_id`` long, ``text``) as a table of blocks: ``block, doc_ids, rows``.
+
+    A task needs some 100 times ``block_bytes`` of memory for a block.
+    """
     spark = docs.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"text_blocks_{uuid.uuid4().hex}"
-    (docs.mapInArrow(_pack, "block long, doc_ids array<bigint>, rows binary").repartition(n, "block")
+    (docs.mapInArrow(_pack(block_bytes), "block long, doc_ids array<bigint>, rows binary").repartition(n, "block")
      .write.bucketBy(n, "block").option("compression", "none").saveAsTable(name))
     return spark.table(name)
 
@@ -58,19 +63,26 @@ def unpack(rows: pa.Scalar) -> pa.RecordBatch:
 
 
 def planes(values: np.ndarray) -> bytes:
-    """Numbers as bytes, all highest bytes together and so on, which compresses well."""
+    """Numbers as bytes, all highest bytes together and so on, which compresses well.
+
+    Elements that are byte strings (of a void type) stay as they are.
+    """
+    if values.dtype.kind == "V":
+        return values.tobytes()
     return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
 
 
 def numbers(data: pa.Scalar | bytes, dtype: type) -> np.ndarray:
     """The numbers that ``planes`` wrote."""
     data = np.frombuffer(data.as_buffer() if isinstance(data, pa.Scalar) else data, np.uint8)
+    if np.dtype(dtype).kind == "V":
+        return data.view(dtype)
     return np.ascontiguousarray(data.reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).reshape(-1)
 
 
 def bucket_bits(blocks: DataFrame) -> int:
-    """Leading bits of a hash that name its bucket: half as many buckets as blocks, at least 32."""
-    return max(6, (blocks.count() - 1).bit_length()) - 1
+    """Leading bits of a hash that name its bucket: a quarter to half as many buckets as blocks, at least 32."""
+    return max(7, (blocks.count() - 1).bit_length()) - 2
 
 
 def questions(block: int, keys: np.ndarray, values: list[np.ndarray], bits: int) -> pa.RecordBatch:

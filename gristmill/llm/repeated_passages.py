@@ -28,12 +28,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristmill.llm.blocks import answers_of, ask, bucket_bits, pack, questions, unpack
+from gristmill.llm.storage import stored
 from gristmill.llm.words import Texts, prefix_hashes, rolling_hashes, span_hashes, texts_of
-from gristmill.session import run_folder
 from gristmill.sources.tables import table_path
 
 #: Bytes of the strings that count as repeated, and of those whose hashes are the triggers.
 LENGTH, TRIGGER = 50, 16
+#: A phrase has at most so many strings, and so many bytes.
+STRINGS = LENGTH - TRIGGER + 1
+SPAN = STRINGS + LENGTH - 1
 
 
 class Phrases(NamedTuple):
@@ -75,6 +78,11 @@ def _phrases(rows: pa.RecordBatch) -> Phrases:
     change[1:-1] = trigger[1:] != trigger[:-1]
     first = np.flatnonzero(inside[1:-1] & (change[:-1] | ~inside[:-2]))
     last = np.flatnonzero(inside[1:-1] & (change[1:] | ~inside[2:]))
+    # Only text that repeats itself at once has longer runs; they make several phrases.
+    parts = (last - first) // STRINGS + 1
+    nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    first = np.repeat(first, parts) + nth * STRINGS
+    last = np.minimum(first + STRINGS - 1, np.repeat(last, parts))
     return Phrases(texts, ids, sums, trigger[first], first, last, ids[np.searchsorted(texts.offsets, first, "right") - 1])
 
 
@@ -123,19 +131,35 @@ def _first_of_phrase(keys: np.ndarray, _: np.ndarray, content: np.ndarray, ids:
     return [_least(ids, order, starts)[group], (n[which] > 1)[group]]
 
 
-# Strings, where phrases differ: which document has it first?
+# Strings, where phrases differ: which document has each of a phrase's strings first?
 
-def _ask_strings(phrases: Phrases) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    at = _string_starts(phrases)
-    content = span_hashes(phrases.sums, at, at + LENGTH)
-    order, starts, group = _grouped(content)
-    ids = np.repeat(phrases.id, phrases.last - phrases.first + 1)
-    return content[order[starts]], [_least(ids, order, starts)], group
+_PHRASE, _FIRSTS = np.dtype(f"V{SPAN}"), np.dtype(f"V{8 * STRINGS}")
+_NOBODY = np.iinfo(np.int64).max
 
 
-def _first_of_string(keys: np.ndarray, _: np.ndarray, ids: np.ndarray) -> list[np.ndarray]:
-    order, starts, group = _grouped(keys)
-    return [_least(ids, order, starts)[group]]
+def _ask_strings(phrases: Phrases) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    keys, (_, ids), group = _ask_phrases(phrases)
+    at = np.zeros(len(keys), np.int64)
+    at[group] = np.arange(len(group))
+    # The bytes of each different phrase, with zeros to the full length.
+    place = phrases.first[at][:, None] + np.arange(SPAN)
+    inside = place < (phrases.last[at] + LENGTH)[:, None]
+    data = np.append(phrases.texts.data, np.uint8(0))
+    text = np.where(inside, data[np.minimum(place, len(data) - 1)], np.uint8(0))
+    n = phrases.last[at] - phrases.first[at] + 1
+    return keys, [text.view(_PHRASE).reshape(-1), n.astype(np.uint8), ids], group
+
+
+def _first_of_string(keys: np.ndarray, _: np.ndarray, text: np.ndarray, n: np.ndarray, ids: np.ndarray) -> list[np.ndarray]:
+    content = []
+    for lo in range(0, len(text), 2_048):
+        data = text[lo : lo + 2_048].view(np.uint8)
+        hashes = np.append(rolling_hashes(prefix_hashes(data), LENGTH), np.zeros(LENGTH - 1, np.uint64))
+        content.append(hashes.reshape(-1, SPAN)[:, :STRINGS][np.arange(STRINGS) < n[lo : lo + 2_048, None]])
+    order, starts, group = _grouped(np.concatenate(content))
+    first = np.full((len(text), STRINGS), _NOBODY)
+    first[np.arange(STRINGS) < n[:, None]] = _least(np.repeat(ids, n), order, starts)[group]
+    return [first.view(_FIRSTS).reshape(-1)]
 
 
 def _string_starts(phrases: Phrases) -> np.ndarray:
@@ -147,7 +171,7 @@ def _some(phrases: Phrases, which: np.ndarray) -> Phrases:
     return phrases._replace(**{c: getattr(phrases, c)[which] for c in ("trigger", "first", "last", "id")})
 
 
-_ONE, _TWO, _THREE = [np.uint8], [np.int64, np.uint8], [np.int64]
+_ONE, _TWO, _THREE = [np.uint8], [np.int64, np.uint8], [_FIRSTS]
 
 
 def _narrowed(batch: pa.RecordBatch, row: int) -> tuple[Phrases, Phrases | None, np.ndarray | None]:
@@ -181,8 +205,8 @@ def _results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in range(batch.num_rows):
             phrases, settled, first = _narrowed(batch, row)
             ids, = answers_of(batch.column("strings")[row], _THREE)
-            again = ids[_ask_strings(phrases)[2]] < np.repeat(phrases.id, phrases.last - phrases.first + 1)
-            starts = np.concatenate([_string_starts(phrases)[again], _string_starts(_some(settled, first < settled.id))])
+            again = ids.view(np.int64).reshape(-1, STRINGS)[_ask_phrases(phrases)[2]] < phrases.id[:, None]
+            starts = np.concatenate([(phrases.first[:, None] + np.arange(STRINGS))[again], _string_starts(_some(settled, first < settled.id))])
             data, offsets = phrases.texts
             depth = np.bincount(starts, minlength=len(data) + 1) - np.bincount(starts + LENGTH, minlength=len(data) + 1)
             gone = np.cumsum(depth)[:-1] > 0
@@ -205,20 +229,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     the texts as they came, in UTF-8.  NULL texts count as empty.  Rows with
     one id never take from each other, and rows without an id come last.
     """
-    spark = docs.sparkSession
-    blocks = pack(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    blocks = pack(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), 1 << 20)
     bits = bucket_bits(blocks)
 
     def answered(known: DataFrame, name: str, question, answer, asked: list[type], types: list[type]) -> DataFrame:
-        folder = run_folder(spark, f"repeated-{name}")
-        (ask(known, _questions(question, bits), answer, asked, types).withColumnRenamed("answers", name)
-         .write.option("compression", "zstd").parquet(folder))
-        return known.join(spark.read.parquet(folder), "block", "left")
+        answers = ask(known, _questions(question, bits), answer, asked, types).withColumnRenamed("answers", name)
+        return known.join(stored(answers, f"repeated-{name}"), "block", "left")
 
     known = blocks.select("block", "rows")
     known = answered(known, "repeated", _ask_triggers, _repeated, [np.uint8], _ONE)
     known = answered(known, "phrases", _ask_phrases, _first_of_phrase, [np.uint64, np.int64], _TWO)
-    known = answered(known, "strings", _ask_strings, _first_of_string, [np.int64], _THREE)
+    known = answered(known, "strings", _ask_strings, _first_of_string, [_PHRASE, np.uint8, np.int64], _THREE)
     return known.mapInArrow(_results, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
