@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gristmill.llm.components import connected_components
+from gristmill.llm.storage import stored
 from gristmill.llm.words import mixed, shingles_of, text_blocks, words_of
 from gristmill.operators.order import with_positions
-from gristmill.session import run_folder
 from gristmill.sources.tables import table_path
 
 #: 40 bands of 6 coordinates: a pair of similarity 0.8 is missed once in 190,000 times, one of 0.85 once in 10 million.
@@ -145,25 +145,19 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     with other texts are judged by their own text.  Rows without an id
     are kept and have no component.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    folder = run_folder(spark, "sketches")
-    docs.mapInArrow(_sketches(size), _SKETCH).write.parquet(folder)
-    sketches = spark.read.parquet(folder)
+    sketches = stored(docs.mapInArrow(_sketches(size), _SKETCH), "sketches")
 
     # Equal sets share one representative, so copies never meet each other below.
-    folder = run_folder(spark, "shingle-sets")
-    (sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_digest")
-     .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.min_by("bands", "doc_id").alias("bands"))
-     .write.parquet(folder))
-    sets = spark.read.parquet(folder)
+    sets = stored(sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_digest")
+                  .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.min_by("bands", "doc_id").alias("bands")),
+                  "shingle-sets")
 
     bucket = Window.partitionBy("band")
     candidates = (sets.select("id", F.explode("bands").alias("band"))
                   .select(F.col("id").alias("a"), F.min("id").over(bucket).alias("b")))
     families = connected_components(candidates).withColumnRenamed("component_id", "family")
-    members = families.join(sets.groupBy("id").agg(F.max("n").alias("n")), "id")
-    tiles = _tiles(members, percent)
+    tiles = _tiles(families.join(sets.groupBy("id").agg(F.max("n").alias("n")), "id"), percent)
     pairs = (docs.join(tiles.withColumnRenamed("id", "doc_id"), "doc_id")
              .repartition("tile").sortWithinPartitions("tile")
              .select("tile", "doc_id", "text").mapInArrow(_compare(size, percent), "a long, b long"))
@@ -171,10 +165,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     groups = connected_components(pairs)
     of_set = sets.select("set_digest", "id").join(groups, "id", "left").select(
         "set_digest", F.coalesce("component_id", "id").alias("component_id"))
-    folder = run_folder(spark, "set-groups")
-    of_set.write.parquet(folder)
+    of_set = stored(of_set, "set-groups")  # a plain input, so Spark can split a digest that many share
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id"))
-    return (sketches.join(spark.read.parquet(folder), "set_digest", "left")
+    return (sketches.join(of_set, "set_digest", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
@@ -186,7 +179,8 @@ def _tiles(members: DataFrame, percent: int) -> DataFrame:
     hold sizes within the threshold make a tile.  Most families are one block.
     """
     placed = with_positions(members, [F.col("n").asc(), F.col("id").asc()], "at", group=["family"])
-    placed = placed.select("id", "family", "n", F.floor(F.col("at") / BLOCK).alias("block")).checkpoint()
+    placed = placed.select("id", "family", "n", F.floor(F.col("at") / BLOCK).alias("block"))
+    placed = stored(placed, "family-blocks")
     blocks = placed.groupBy("family", "block").agg(F.min("n").alias("least"), F.max("n").alias("most"))
     later = blocks.select("family", F.col("block").alias("other"), F.col("least").alias("other_least"))
     tile = F.xxhash64("family", "block", "other")
