@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gristmill.session import run_folder
+from gristmill.llm.storage import stored
 from gristmill.sources.tables import table_path
 
 
@@ -50,11 +50,9 @@ def append_new(spark: SparkSession, table: str, digests: DataFrame) -> None:
 def decisions(spark: SparkSession, table: str, digests: DataFrame) -> DataFrame:
     """For each row of ``digests``: the document that stays for its text, and how many rows share it."""
     sizes = digests.groupBy("digest").agg(F.count(F.lit(1)).alias("group_size"))
-    groups = sizes.join(spark.table(table), "digest")
     # Written out, the groups are a plain input of the last join, whose hot digests Spark can then split.
-    folder = run_folder(spark, "text-groups")
-    groups.write.parquet(folder)
-    return (digests.join(spark.read.parquet(folder), "digest")
+    groups = stored(sizes.join(spark.table(table), "digest"), "text-groups")
+    return (digests.join(groups, "digest")
             .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                     F.lower(F.hex("digest")).alias("text_sha256")))
 
@@ -68,9 +66,7 @@ def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     their text.  Returns one row per input row.
     """
     docs = spark.read.parquet(table_path(data_dir, "documents"))
-    folder = run_folder(spark, "text-digests")
-    docs.select("doc_id", text_digest(F.col("text")).alias("digest")).write.parquet(folder)
-    digests = spark.read.parquet(folder)
+    digests = stored(docs.select("doc_id", text_digest(F.col("text")).alias("digest")), "text-digests")
     ends = digests.agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).first()
     table = open_index(spark, f"text_digests_{uuid.uuid4().hex}", max(8, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     newer = F.coalesce(F.col("doc_id") > ((ends["lo"] or 0) + (ends["hi"] or 0)) // 2, F.lit(False))

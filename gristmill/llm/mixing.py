@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gristmill.llm.storage import stored
 from gristmill.operators.joins import join_null_safe
 from gristmill.operators.order import with_positions
 from gristmill.sources.tables import table_path
@@ -69,7 +70,7 @@ def sampling_plan(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share:
     sized = docs.groupBy("source", "doc_id").agg(F.sum(n_words(F.col("text"))).alias("size"))
     placed = with_positions(sized, [F.col("size").asc(), F.col("doc_id").asc()], "_at", group=["source"])
     # The sizes are needed twice and rest on a shuffle; keep them in the shared folder.
-    placed = placed.checkpoint()
+    placed = stored(placed, "sized-documents")
     sources = placed.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sources, weights, share, ceiling)
     rate = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))

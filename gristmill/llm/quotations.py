@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gristmill.session import run_folder
+from gristmill.llm.storage import stored
 
 _MARKS = re.compile(r"^(?:[ \t]*>)+")
 _INTRODUCTION = re.compile(r"\bwrote:\s*$")
@@ -71,33 +71,29 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     fewest messages wrote, then the longest.  One that quotes nothing known
     starts a conversation.  Repeated ids count once; rows without an id are left out.
     """
-    spark = messages.sparkSession
-    folder = run_folder(spark, "parsed-messages")
-    (messages.filter("message_id IS NOT NULL").dropDuplicates(["message_id"])
-     .select(F.col("message_id").cast("long").alias("message_id"), "role", "text")
-     .mapInArrow(_parsed, _PARSED).write.parquet(folder))
-    parsed = spark.read.parquet(folder)
+    parsed = stored(messages.filter("message_id IS NOT NULL").dropDuplicates(["message_id"])
+                    .select(F.col("message_id").cast("long").alias("message_id"), "role", "text")
+                    .mapInArrow(_parsed, _PARSED), "parsed-messages")
 
     # One row for each passage, however many wrote it, so a common phrase can't multiply rows.
-    folder = run_folder(spark, "passages")
-    (parsed.select("message_id", F.explode(F.array_distinct("own")).alias("passage"))
-     .groupBy(F.sha2("passage", 256).alias("digest")).agg(F.min("message_id").alias("origin"), F.count(F.lit(1)).alias("writers"))
-     .write.parquet(folder))
+    passages = stored(parsed.select("message_id", F.explode(F.array_distinct("own")).alias("passage"))
+                      .groupBy(F.sha2("passage", 256).alias("digest"))
+                      .agg(F.min("message_id").alias("origin"), F.count(F.lit(1)).alias("writers")), "passages")
     quotes = parsed.select("message_id", F.inline("quoted")).select(
         "message_id", "depth", F.length("passage").alias("length"), F.sha2("passage", 256).alias("digest"))
-    found = quotes.join(spark.read.parquet(folder), "digest").filter("origin < message_id")
+    found = quotes.join(passages, "digest").filter("origin < message_id")
     parents = found.groupBy("message_id").agg(
         F.min(F.struct("depth", "writers", -F.col("length"), "origin"))["origin"].alias("reply_to"))
 
     # Each round doubles how far back a message looks, until all look at their first one.
-    back = (parsed.select("message_id").join(parents, "message_id", "left")
-            .select("message_id", "reply_to", F.coalesce("reply_to", "message_id").alias("seen"),
-                    F.col("reply_to").isNotNull().cast("long").alias("turn"))).checkpoint()
+    back = stored(parsed.select("message_id").join(parents, "message_id", "left")
+                  .select("message_id", "reply_to", F.coalesce("reply_to", "message_id").alias("seen"),
+                          F.col("reply_to").isNotNull().cast("long").alias("turn")), "replies")
     while True:
         further = back.select(F.col("message_id").alias("seen"), F.col("seen").alias("_seen"), F.col("turn").alias("_turn"))
-        after = back.join(further, "seen").select(
+        after = stored(back.join(further, "seen").select(
             "message_id", "reply_to", F.col("_seen").alias("seen"), (F.col("turn") + F.col("_turn")).alias("turn"),
-            (F.col("_turn") > 0).alias("moved")).checkpoint()
+            (F.col("_turn") > 0).alias("moved")), "replies")
         back = after.drop("moved")
         if after.filter("moved").isEmpty():
             break

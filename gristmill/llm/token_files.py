@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gristmill.llm import huffman
+from gristmill.llm.storage import stored
 from gristmill.llm.tokenizing import encoder, tokenizer_definition
 from gristmill.llm.words import text_blocks
 from gristmill.session import run_folder
@@ -101,10 +102,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str | None = None
     """
     spark = docs.sparkSession
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    plain = run_folder(spark, "token-ids")
-    (ordered.mapInArrow(_token_ids(tokenizer_definition(tokenizer_file), end_id), _IDS)
-     .write.option("compression", "zstd").parquet(plain))
-    rows = spark.read.parquet(plain)
+    rows = stored(ordered.mapInArrow(_token_ids(tokenizer_definition(tokenizer_file), end_id), _IDS), "token-ids")
     # One count per id of the vocabulary, which bounds what the driver gets.
     counts = rows.select("ids").mapInArrow(_id_counts, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     by_id = np.zeros(int(counts["id"].max()) + 1 if len(counts) else 1, np.int64)
