@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from gristmill.llm.blocks import answers_of, ask, bucket_bits, pack, questions, unpack
 from gristmill.llm.storage import stored
-from gristmill.llm.words import Texts, prefix_hashes, rolling_hashes, span_hashes, texts_of
+from gristmill.llm.words import Texts, mixed, prefix_hashes, rolling_hashes, span_hashes, texts_of
 from gristmill.sources.tables import table_path
 
 #: Bytes of the strings that count as repeated, and of those whose hashes are the triggers.
@@ -83,7 +83,8 @@ def _phrases(rows: pa.RecordBatch) -> Phrases:
     nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
     first = np.repeat(first, parts) + nth * STRINGS
     last = np.minimum(first + STRINGS - 1, np.repeat(last, parts))
-    return Phrases(texts, ids, sums, trigger[first], first, last, ids[np.searchsorted(texts.offsets, first, "right") - 1])
+    # The least of many hashes is small; mixed again, triggers spread evenly over the buckets.
+    return Phrases(texts, ids, sums, mixed(trigger[first]), first, last, ids[np.searchsorted(texts.offsets, first, "right") - 1])
 
 
 def _grouped(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
