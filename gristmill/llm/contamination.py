@@ -60,7 +60,7 @@ def _candidates(shingles: np.ndarray, text: np.ndarray, classes: list[_Class]) -
     Windows run on over the ends of texts; a text counts for a window if any of it is inside.
     """
     pairs: set[tuple[int, int]] = set()
-    if not len(shingles):
+    if not len(shingles) or not classes:
         return pairs
     steps = {c.size // 4: c for c in classes}
     padded = np.concatenate([shingles, np.repeat(shingles[-1:], -len(shingles) % max(steps))])
