@@ -40,8 +40,12 @@ def convert_temperature(col: Column, src: str, dst: str) -> Column:
 
 
 def parse_number(col: Column) -> Column:
-    """Text to double; blank or non-numeric text gives NULL."""
-    return F.nullif(F.trim(col), F.lit("")).try_cast("double")
+    """Text to double; blank or non-numeric text gives NULL.
+
+    The cast alone would also take type suffixes ("34f") and names ("NaN", "Infinity").
+    """
+    text = F.trim(col)
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text).try_cast("double")
 
 
 def to_decimal(col: Column, precision: int = 18, scale: int = 2) -> Column:

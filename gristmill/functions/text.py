@@ -23,7 +23,7 @@ def remove_digits(col: Column) -> Column:
 
 def collapse_spaces(col: Column) -> Column:
     """Collapse runs of white space to one space and trim both ends."""
-    return F.trim(F.regexp_replace(col, r"\s+", " "))
+    return F.trim(F.regexp_replace(col, r"(?U)\s+", " "))
 
 
 def title_case(col: Column) -> Column:
@@ -74,7 +74,7 @@ def phrase_pattern(phrase: str) -> str:
 
     words = [re.escape(w) for w in phrase.split()]
     body = r"\s+".join(words)
-    return r"(?iu)(?<![\p{L}\p{Nd}])" + body + r"(?![\p{L}\p{Nd}])"
+    return r"(?iU)(?<![\p{L}\p{Nd}])" + body + r"(?![\p{L}\p{Nd}])"
 
 
 def contains_phrase(col: Column, phrase: str) -> Column:

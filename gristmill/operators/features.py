@@ -41,7 +41,9 @@ def fill_missing(df: DataFrame, values: Mapping[str, object], blank_as_missing:
 
 def drop_missing(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Drop rows missing any listed column (or any column at all)."""
-    return df.dropna(how="any", subset=list(subset) if subset else None)
+    for c in subset or df.columns:
+        df = df.filter(F.col(c).isNotNull())
+    return df
 
 
 def drop_columns(df: DataFrame, names: Sequence[str] = (), ranges: Sequence[tuple[str, str]] = ()) -> DataFrame:
@@ -109,30 +111,14 @@ def label_encode(df: DataFrame, cols: Sequence[str], suffix: str = "_code") -> D
     return out
 
 
-def one_hot(df: DataFrame, cols: Sequence[str], max_levels: int = 200) -> DataFrame:
-    """One 0/1 column per level of each column, named ``<column>_<level>``;
-    source columns removed and no level dropped.
+def one_hot(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
+    """The indicators that are 1, in long form: ``key, column_name, level``.
 
-    The level list becomes the output schema, so it is gathered first and
-    must stay under ``max_levels`` per column (a clear error above it).
+    Indicators not listed are 0, so a column can have any number of levels and
+    none has to be known beforehand.  A NULL has no level.
     """
-    levels_df = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in cols
-    ])).alias("_l")).select("_l.*").filter(F.col("v").isNotNull()).distinct()
-    counts = levels_df.groupBy("c").count().collect()
-    for row in counts:
-        if row["count"] > max_levels:
-            raise ValueError(f"column {row['c']} has {row['count']} levels, more than {max_levels}")
-    levels: dict[str, list[str]] = {c: [] for c in cols}
-    for row in levels_df.orderBy("c", "v").collect():
-        levels[row["c"]].append(row["v"])
-    indicators = [
-        F.coalesce((F.col(c).cast("string") == F.lit(v)).cast("int"), F.lit(0)).alias(f"{c}_{v}")
-        for c in cols
-        for v in levels[c]
-    ]
-    keep = [F.col(c) for c in df.columns if c not in cols]
-    return df.select(*keep, *indicators)
+    held = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("level")) for c in cols])
+    return df.select(key, F.inline(held)).filter(F.col("level").isNotNull())
 
 
 def standard_scale(df: DataFrame, cols: Sequence[str], suffix: str = "") -> DataFrame:

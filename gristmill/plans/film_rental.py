@@ -242,19 +242,8 @@ def renter_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staff_roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staff contact list.
-
-    The rental tables carry only staff ids, so the roster lists each staff id
-    with the rentals and payments it handled and the span of its activity.
-    """
-    rentals = current_rentals(spark, data_dir, ["staff_id", "rental_date"]).groupBy("staff_id").agg(
-        F.count(F.lit(1)).alias("rentals"), F.min("rental_date").alias("first_rental"), F.max("rental_date").alias("last_rental")
-    )
-    payment = read_table(spark, data_dir, "payment").select("staff_id", "payment_id", "amount")
-    payments = payment.groupBy("staff_id", "payment_id").agg(F.any_value("amount").alias("amount")).groupBy("staff_id").agg(
-        F.count(F.lit(1)).alias("payments"), to_decimal(F.sum("amount")).alias("amount_taken")
-    )
-    return rentals.join(payments, "staff_id", "full").orderBy("staff_id")
+    """Staff names with email, address, city and country."""
+    return read_table(spark, data_dir, "staff").select("staff_id", "first_name", "last_name", "email", "address", "city", "country")
 
 
 def payment_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -283,8 +272,8 @@ def payment_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         F.when(reason.isNull(), F.lit("accepted")).otherwise(F.lit("quarantined")).alias("disposition"),
     )
     classified.write.mode("errorifexists").partitionBy("disposition").parquet(out_dir)
-    accepted = spark.read.parquet(f"{out_dir}/disposition=accepted")
-    return accepted.select(*cols)
+    written = spark.read.schema(classified.schema).parquet(out_dir)
+    return written.filter("disposition = 'accepted'").select(*cols)
 
 
 def payment_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -292,6 +281,8 @@ def payment_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/disposition=quarantined")
 
 
+STAFF_ROSTER_SQL = "SELECT staff_id, first_name, last_name, email, address, city, country FROM staff"
+
 # Reference SQL (DuckDB dialect) over views named after the tables; each
 # states what the job of the same name returns.
 

@@ -76,7 +76,7 @@ def loan_label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned loans with one 0/1 column per level of the six categorical columns."""
-    return one_hot(loan_clean(spark, data_dir), ONE_HOT)
+    return one_hot(loan_clean(spark, data_dir), "loan_id", ONE_HOT)
 
 
 def loan_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,14 +117,15 @@ def loan_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole preparation as one model-ready table: cleaned loans with region,
-    integer codes for state, purpose and grade, and indicator columns."""
+    integer codes for state, purpose and grade, and the levels whose indicators are 1."""
     clean = loan_clean(spark, data_dir).withColumn("region", region_of(F.col("state")))
     codes = label_codes(clean.select(*LABEL_ENCODED), LABEL_ENCODED)
     out = clean
     for c in LABEL_ENCODED:
         table = codes.filter(F.col("column_name") == c).select(F.col("value").alias(c), F.col("code").alias(f"{c}_code"))
-        out = out.join(F.broadcast(table) if c != "state" else table, c, "left")
-    return one_hot(out, ONE_HOT)
+        out = out.join(table, c, "left")
+    levels = F.array(*[F.concat_ws("=", F.lit(c), F.col(c).cast("string")) for c in ONE_HOT])
+    return out.withColumn("indicators", levels).drop(*ONE_HOT)
 
 
 _LOANS_SQL = "(SELECT DISTINCT * FROM loan)"

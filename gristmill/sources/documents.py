@@ -33,6 +33,17 @@ def normalize_nested(df: DataFrame, key: str, arrays: Sequence[str]) -> tuple[Da
     return parent, {a: child_table(df, key, a) for a in arrays}
 
 
+def is_json(body: Column) -> Column:
+    """True for exactly one valid JSON value, with nothing after it.
+
+    Field parsing alone also takes single quotes, a bare NaN and trailing text;
+    as the only element of an array the text can't have these.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    return (wrapped.isNotNull() & F.try_variant_get(wrapped, "$[0]", "variant").isNotNull()
+            & F.try_variant_get(wrapped, "$[1]", "variant").isNull())
+
+
 def extract_json_fields(body: Column, schema: StructType | str, paths: Mapping[str, str],
                         corrupt_field: str | None = None) -> tuple[Column, dict[str, Column]]:
     """Parse JSON text once and lift named paths; returns ``(all_present, fields)``.
@@ -53,6 +64,7 @@ def extract_json_fields(body: Column, schema: StructType | str, paths: Mapping[s
             col = col.getField(part)
         fields[name] = col
     present = parsed.getField(corrupt_field).isNull() if corrupt_field else F.lit(True)
+    present = present & is_json(body)
     for col in fields.values():
         present = present & col.isNotNull()
     return F.coalesce(present, F.lit(False)), fields

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
@@ -68,16 +69,25 @@ def publish_result(df: DataFrame, name: str, path: str | None = None) -> DataFra
     return df
 
 
+_FOLDER = "key_folder"
+
+
+def _folder_code(value: Column) -> Column:
+    return F.concat(F.lit("k"), F.hex(F.encode(value.cast("string"), "UTF-8")))
+
+
 def split_by_key(df: DataFrame, key: str, path: str, mode: str = "errorifexists") -> str:
-    """Write one folder per value of ``key`` (NULL values get their own folder)."""
-    df.write.mode(mode).partitionBy(key).parquet(path)
+    """Write one folder per value of ``key`` (NULL values get their own folder).
+
+    Folders are named by a code of the value, and the value itself stays in the
+    files, so text such as "01" or "" comes back as it was.
+    """
+    df.withColumn(_FOLDER, _folder_code(F.col(key))).write.mode(mode).partitionBy(_FOLDER).parquet(path)
     return path
 
 
 def read_key(spark: SparkSession, path: str, key: str, value) -> DataFrame:
     """Read back the rows of one key value; partition pruning reads only its folder."""
-    from pyspark.sql import functions as F
-
-    df = spark.read.parquet(path)
-    cond = F.col(key).isNull() if value is None else F.col(key) == F.lit(value)
-    return df.filter(cond)
+    code = F.col(_FOLDER)
+    found = spark.read.parquet(path).filter(code.isNull() if value is None else code == _folder_code(F.lit(value)))
+    return found.drop(_FOLDER)

@@ -188,7 +188,18 @@ CELL_SAMPLE = _schema(
     ("label", IntegerType()),
 )
 
+STAFF = _schema(
+    ("staff_id", LongType()),
+    ("first_name", StringType()),
+    ("last_name", StringType()),
+    ("email", StringType()),
+    ("address", StringType()),
+    ("city", StringType()),
+    ("country", StringType()),
+)
+
 TABLES = {
+    "staff": STAFF,
     "film": FILM,
     "renter": RENTER,
     "rental": RENTAL,

@@ -102,15 +102,10 @@ def test_reaction_labels_match_python(spark, folder):
 
 
 def test_one_hot_rows_have_one_level_per_column(spark, sf_mid):
-    out = loans.loan_one_hot(spark, sf_mid)
-    clean = loans.loan_clean(spark, sf_mid).toPandas().set_index("loan_id")
-    pdf = out.toPandas().set_index("loan_id")
-    for c in loans.ONE_HOT:
-        assert c not in pdf.columns
-        cols = [x for x in pdf.columns if x.startswith(c + "_")]
-        assert (pdf[cols].sum(axis=1) == 1).all()
-        levels = pdf[cols].idxmax(axis=1).str[len(c) + 1:]
-        assert (levels == clean.loc[levels.index, c]).all()
+    got = {(r.loan_id, r.column_name, r.level) for r in loans.loan_one_hot(spark, sf_mid).collect()}
+    clean = loans.loan_clean(spark, sf_mid).toPandas()
+    want = {(k, c, str(v)) for c in loans.ONE_HOT for k, v in zip(clean["loan_id"], clean[c]) if v is not None}
+    assert got == want
 
 
 def test_loan_features_codes_agree_with_code_table(spark, sf_mid):
@@ -145,12 +140,6 @@ def test_overviews_agree_with_their_parts(spark, sf_mid):
     assert cohort[cohort.section == "year_outcome"]["value"].sum() == yo["reports"].sum()
 
 
-def test_staff_roster_totals(spark, sf_mid):
-    roster = film_rental.staff_roster(spark, sf_mid).toPandas()
-    current = film_rental.current_rentals(spark, sf_mid).count()
-    assert roster["rentals"].fillna(0).sum() == current
-
-
 def test_split_models_stay_close_to_full_fits(spark):
     import os
 

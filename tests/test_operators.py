@@ -221,10 +221,24 @@ def test_label_codes_binary_order(spark):
 
 
 def test_one_hot_keeps_every_level(spark):
-    df = spark.createDataFrame([(1, "x"), (2, "y"), (3, None)], "id int, c string")
-    out = one_hot(df, ["c"]).orderBy("id").collect()
-    assert [(r.c_x, r.c_y) for r in out] == [(1, 0), (0, 1), (0, 0)]
-    assert "c" not in one_hot(df, ["c"]).columns
+    df = spark.range(1000).selectExpr("id", "IF(id = 7, NULL, concat('v', id)) AS c")
+    out = one_hot(df, "id", ["c"]).collect()
+    assert {(r["id"], r["column_name"], r["level"]) for r in out} == {(i, "c", f"v{i}") for i in range(1000) if i != 7}
+
+
+def test_numbers_json_and_spaces_are_read_strictly(spark):
+    from gristmill.functions.numbers import parse_number
+    from gristmill.functions.text import collapse_spaces
+    from gristmill.sources.documents import is_json
+
+    texts = ["34f", "12d", "NaN", "Infinity", " 3.5 ", "-1e2", "", None]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(parse_number(F.col("t"))).collect()]
+    assert got == [None, None, None, None, 3.5, -100.0, None, None]
+    # Replies damaged on purpose.
+    bodies = ['{"a": 1}', "{'a': 1}", '{"a": NaN}', '{"a": 1} more', '{"a": 1}, {"a": 2}', '{"a": ', ""]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in bodies], "t string").select(is_json(F.col("t"))).collect()]
+    assert [bool(x) for x in got] == [True] + [False] * 6
+    assert spark.range(1).select(collapse_spaces(F.lit("a\u3000 b "))).first()[0] == "a b"
 
 
 def test_most_frequent_rules(spark):
