@@ -294,33 +294,36 @@ def term_counts_by(df: DataFrame, key: str, groups: Column, terms: Column, limit
 
 
 def rank_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], keys: Sequence[str] = ()) -> DataFrame:
-    """Exact quantiles with linear interpolation between order statistics, by
-    distributed ranking: ``(keys, measure, q0, q1, ...)`` for each column.
-
-    All measures are stacked into one long ``(keys, measure, value)`` table
-    and ranked within their group with a single range-partitioned shuffle;
-    only the two order statistics around each quantile are then fetched.  No
-    task ever holds a whole column, however many distinct values it has.
-    Groups with no values are absent.
+    """Exact quantiles with linear interpolation between order statistics:
+    ``(keys, measure, q0, q1, ...)`` for each column.
+
+    Rows are counted per ``(keys, measure, value)`` first, so a frequent value
+    is one row.  The counts are spread by ranges of value, and running totals
+    within and before each range tell which value stands at a position.  No
+    task holds a whole column.  Groups with no values are absent.
     """
     from gristmill.operators.joins import join_null_safe
-    from gristmill.operators.order import with_positions
 
-    keys = list(keys)
     group = [*keys, "measure"]
     stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("_v")) for c in cols]))
     long = df.select(*keys, stacked.alias("_m")).select(*keys, "_m.*").filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    placed = with_positions(long, [F.col("_v").asc()], "_pos", group=group)
-    counts = placed.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    wanted = F.explode(F.array(*[F.struct(F.lit(i).alias("_i"), F.lit(float(p)).alias("_p")) for i, p in enumerate(probs)]))
-    targets = counts.select(*group, "_n", wanted.alias("_t")).select(*group, "_n", "_t.*")
-    targets = targets.withColumn("_h", (F.col("_n") - 1) * F.col("_p"))
-    targets = targets.withColumn("_lo", F.floor("_h").cast("long")).withColumn("_hi", F.ceil("_h").cast("long"))
-    need = targets.select(*group, F.explode(F.array("_lo", "_hi")).alias("_pos")).distinct()
-    # Two rows per group and quantile: the fetched order statistics are a small table.
-    values = join_null_safe(placed.select(*group, "_pos", "_v"), need, [*group, "_pos"]).select(*group, "_pos", "_v")
-    lo = values.select(*group, F.col("_pos").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = values.select(*group, F.col("_pos").alias("_hi"), F.col("_v").alias("_vhi"))
-    q = join_null_safe(join_null_safe(targets, lo, [*group, "_lo"]), hi, [*group, "_hi"])
-    q = q.withColumn("_q", F.col("_vlo") + (F.col("_h") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo")))
-    return q.groupBy(*group).agg(*[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(f"q{i}") for i in range(len(probs))])
+    counts = long.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    # Kept in the shared folder, so a retried task finds the ranges as they were.
+    ranged = counts.repartitionByRange(*group, "_v").withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    ranges = ranged.groupBy(*group, "_part").agg(F.sum("_c").alias("_n"))
+    whole = Window.partitionBy(*group)
+    ranges = ranges.select(*group, "_part", (F.sum("_n").over(whole.orderBy("_part")) - F.col("_n")).alias("_before"),
+                           F.sum("_n").over(whole).alias("_total"))
+    within = F.sum("_c").over(Window.partitionBy(*group, "_part").orderBy("_v"))
+    placed = join_null_safe(ranged.withColumn("_end", within), ranges, [*group, "_part"]).withColumn("_end", F.col("_before") + F.col("_end"))
+
+    def value_at(position: Column) -> Column:
+        return F.max(F.when((F.col("_end") - F.col("_c") <= position) & (position < F.col("_end")), F.col("_v")))
+
+    place = [(F.col("_total") - 1) * float(p) for p in probs]
+    found = placed.groupBy(*group).agg(
+        F.max("_total").alias("_total"),
+        *[value_at(F.floor(h)).alias(f"_lo{i}") for i, h in enumerate(place)],
+        *[value_at(F.ceil(h)).alias(f"_hi{i}") for i, h in enumerate(place)])
+    return found.select(*group, *[
+        (F.col(f"_lo{i}") + (h - F.floor(h)) * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(f"q{i}") for i, h in enumerate(place)])

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from gristmill.functions.dates import parse_date
 from gristmill.functions.numbers import parse_number
 from gristmill.functions.text import contains_phrase, title_case
-from gristmill.operators.aggregate import describe, frequency_stats
+from gristmill.operators.aggregate import describe, frequency_stats, rank_quantiles
 from gristmill.operators.changes import drop_copies
 from gristmill.operators.distribution import density_curve, grouped_histogram
 from gristmill.operators.features import fit_row
-from gristmill.operators.order import top_k
+from gristmill.operators.order import edge_rows, top_k
 from gristmill.session import run_folder
 from gristmill.sources.documents import child_table
 from gristmill.sources.tables import read_table
@@ -54,7 +54,7 @@ def age_in_years(consumer: Column) -> Column:
 def gender_or_not_reported(consumer: Column) -> Column:
     """Consumer gender, or "Not Reported" when the struct or gender is NULL or blank."""
     g = consumer.getField("gender")
-    return F.when(g.isNull() | (F.trim(g) == ""), F.lit(NOT_REPORTED)).otherwise(g)
+    return F.when(g.isNull() | g.rlike(r"(?U)^\s*$"), F.lit(NOT_REPORTED)).otherwise(g)
 
 
 def term_counts(df: DataFrame, array_col: str, group: Sequence[Column] = (), name: str = "term") -> DataFrame:
@@ -373,6 +373,102 @@ def report_volume(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
     return summary.unionByName(peaks).unionByName(genders).unionByName(ages)
 
 
+def industry_lookup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports, reactions and outcomes for every industry of the lookup, zero
+    where it has no reports.
+
+    A report counts once for an industry, with its distinct reactions and outcomes.
+    """
+    def terms(col: str) -> Column:
+        return F.array_size(F.array_distinct(F.filter(col, lambda t: t.isNotNull())))
+
+    docs = reports(spark, data_dir, ["products", "reactions", "outcomes"])
+    involved = docs.select(F.explode(F.array_distinct("products.industry_code")).alias("industry_code"),
+                           terms("reactions").alias("_r"), terms("outcomes").alias("_o"))
+    counts = involved.groupBy("industry_code").agg(
+        F.count(F.lit(1)).alias("reports"), F.sum("_r").alias("reaction_total"), F.sum("_o").alias("outcome_total"))
+    lookup = read_table(spark, data_dir, "industry").select("industry_code", "industry_name")
+    return lookup.join(counts, "industry_code", "left").fillna(0, ["reports", "reaction_total", "outcome_total"])
+
+
+def _gender_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(gender, age) of each report whose age is given in years."""
+    docs = reports(spark, data_dir, ["consumer"])
+    ages = docs.select(gender_or_not_reported(F.col("consumer")).alias("gender"), age_in_years(F.col("consumer")).alias("age"))
+    return ages.filter(F.col("age").isNotNull())
+
+
+def age_by_gender_box(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot figures and spread of consumer age in years per gender.
+
+    Whiskers end at the furthest ages within 1.5 times the box; outliers lie beyond.
+    """
+    ages = _gender_ages(spark, data_dir)
+    spread = ages.groupBy("gender").agg(
+        F.count("age").alias("n"), F.avg("age").alias("mean"), F.var_samp("age").alias("variance"), F.stddev_samp("age").alias("std"))
+    box = rank_quantiles(ages, ["age"], [0.25, 0.5, 0.75], ["gender"]).select(
+        "gender", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    low, high = F.col("age") < F.col("q1") - reach, F.col("age") > F.col("q3") + reach
+    # Ages are counted first, so the join meets each age of a gender once.
+    limits = ages.groupBy("gender", "age").agg(F.count(F.lit(1)).alias("_n")).join(box, "gender").groupBy("gender").agg(
+        F.min(F.when(~low, F.col("age"))).alias("lower_whisker"), F.max(F.when(~high, F.col("age"))).alias("upper_whisker"),
+        F.sum(F.when(low | high, F.col("_n")).otherwise(0)).alias("outliers"))
+    return spread.join(box, "gender").join(limits, "gender")
+
+
+def age_histogram_by_gender(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Consumer-age histogram per gender on shared equal-width bins."""
+    return grouped_histogram(_gender_ages(spark, data_dir), "age", ["gender"], bins, shared=True, count_name="reports")
+
+
+def cohort_preview(spark: SparkSession, data_dir: str, phrase: str = "abdominal pain", n: int = 5) -> DataFrame:
+    """The first and last ``n`` reports with a reaction that contains ``phrase``,
+    by creation date and report number, with their outcomes and industries."""
+    order = ["date_created", "report_number"]
+    hits = _raw(spark, data_dir).filter(_matching(phrase)).select(
+        "report_number", "date_created", "outcomes", F.col("products.industry_name").alias("industries"))
+    hits = drop_copies(hits, ["report_number"])
+    place = F.row_number().over(Window.orderBy(*order)).cast("int")  # over the n rows of one edge
+    first, last = (edge_rows(hits, order, n, end).select(F.lit(end).alias("edge"), place.alias("position"), "*") for end in ("first", "last"))
+    return first.unionByName(last)
+
+
+def peak_day_causes(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
+    """For each of the ``k`` busiest days, the brand, industry and reaction found
+    in most of the day's reports (the first by name on ties), ignoring case."""
+    days = peak_report_days(spark, data_dir, k).select("day", F.col("reports").alias("day_reports"))
+    docs = reports(spark, data_dir, ["date_created", "products", "reactions"]).withColumn("day", parse_date(F.col("date_created")))
+    kinds = {"brand": F.col("products.name_brand"), "industry": F.col("products.industry_name"), "reaction": F.col("reactions")}
+    terms = F.array(*[F.struct(F.lit(kind).alias("kind"), F.array_distinct(F.transform(c, F.upper)).alias("terms")) for kind, c in kinds.items()])
+    found = docs.join(days, "day").select("day", "day_reports", F.inline(terms)).select(
+        "day", "day_reports", "kind", F.explode("terms").alias("term")).filter(F.col("term") != "")
+    counts = found.groupBy("day", "day_reports", "kind", "term").agg(F.count(F.lit(1)).alias("n"))
+    top = counts.groupBy("day", "day_reports", "kind").agg(F.min(F.struct((-F.col("n")).alias("n"), "term")).alias("_t"))
+    reported = -F.col("_t.n")
+    return top.select("day", "kind", F.col("_t.term").alias("term"), reported.alias("term_reports"), "day_reports",
+                      (reported / F.col("day_reports")).alias("share"))
+
+
+def reaction_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more often each reaction is reported with an industry's products than without them.
+
+    ``ratio`` compares the reaction's share of the industry's reports with its
+    share of all others; it is NULL where no other report has the reaction.
+    """
+    docs = reports(spark, data_dir, ["products", "reactions"]).select(
+        F.array_distinct("products.industry_code").alias("codes"), F.array_distinct(F.transform("reactions", F.upper)).alias("terms"))
+    industries = docs.select(F.explode("codes").alias("industry_code")).groupBy("industry_code").agg(F.count(F.lit(1)).alias("industry_reports"))
+    reactions = docs.select(F.explode("terms").alias("reaction")).groupBy("reaction").agg(F.count(F.lit(1)).alias("reaction_reports"))
+    pairs = docs.select(F.explode("codes").alias("industry_code"), "terms").select("industry_code", F.explode("terms").alias("reaction"))
+    pairs = pairs.groupBy("industry_code", "reaction").agg(F.count(F.lit(1)).alias("pair_reports"))
+    everything = fit_row(docs, {"n": F.count(F.lit(1))})["n"]
+    inside = F.col("pair_reports") / F.col("industry_reports")
+    outside = F.try_divide(F.col("reaction_reports") - F.col("pair_reports"), everything - F.col("industry_reports"))
+    return pairs.join(industries, "industry_code").join(reactions, "reaction").select(
+        "industry_code", "reaction", "pair_reports", "industry_reports", "reaction_reports", F.try_divide(inside, outside).alias("ratio"))
+
+
 _REPORTS_SQL = "(SELECT DISTINCT ON (report_number) * FROM adverse_report)"
 _PHRASE_SQL = r"""regexp_matches(r, '(^|[^\p{L}\p{Nd}])abdominal\s+pain($|[^\p{L}\p{Nd}])', 'i')"""
 _YEARS_AGE_SQL = "CASE WHEN consumer.age_unit = 'year(s)' THEN TRY_CAST(nullif(trim(consumer.age), '') AS DOUBLE) END"
@@ -564,3 +660,54 @@ c AS (SELECT industry_name, reaction, count(*)::BIGINT AS reports FROM r GROUP B
 SELECT industry_name, (row_number() OVER (PARTITION BY industry_name ORDER BY reports DESC, reaction))::INTEGER AS rank, reaction, reports
 FROM c
 """
+
+INDUSTRY_LOOKUP_COUNTS_SQL = f"""
+WITH u AS (SELECT report_number, len(list_distinct(reactions)) AS r, len(list_distinct(outcomes)) AS o,
+             unnest(list_distinct(list_transform(products, lambda p: p.industry_code))) AS industry_code FROM {_REPORTS_SQL}),
+c AS (SELECT industry_code, count(*) AS n, sum(r) AS r, sum(o) AS o FROM u GROUP BY 1)
+SELECT i.industry_code, i.industry_name, coalesce(n, 0)::BIGINT AS reports, coalesce(r, 0)::BIGINT AS reaction_total,
+  coalesce(o, 0)::BIGINT AS outcome_total FROM industry i LEFT JOIN c USING (industry_code)
+"""
+
+AGE_BY_GENDER_BOX_SQL = f"""
+WITH v AS (SELECT {_GENDER_SQL} AS gender, {_YEARS_AGE_SQL} AS age FROM {_REPORTS_SQL} WHERE {_YEARS_AGE_SQL} IS NOT NULL),
+q AS (SELECT gender, count(*) AS n, avg(age) AS mean, var_samp(age) AS variance, stddev_samp(age) AS std, quantile_cont(age, 0.25) AS q1,
+        quantile_cont(age, 0.5) AS median, quantile_cont(age, 0.75) AS q3 FROM v GROUP BY 1)
+SELECT gender, n, mean, variance, std, q1, median, q3, min(age) FILTER (age >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+  max(age) FILTER (age <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+  count(*) FILTER (age < q1 - 1.5 * (q3 - q1) OR age > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM v JOIN q USING (gender) GROUP BY ALL
+"""
+
+COHORT_PREVIEW_SQL = f"""
+WITH h AS (SELECT report_number, date_created, outcomes, list_transform(products, lambda p: p.industry_name) AS industries,
+             row_number() OVER (ORDER BY date_created NULLS FIRST, report_number NULLS FIRST) AS i, count(*) OVER () AS n
+           FROM {_REPORTS_SQL} WHERE len(list_filter(reactions, lambda r: {_PHRASE_SQL})) > 0)
+SELECT 'first' AS edge, i::INTEGER AS position, report_number, date_created, outcomes, industries FROM h WHERE i <= 5
+UNION ALL
+SELECT 'last', (i - greatest(n - 5, 0))::INTEGER, report_number, date_created, outcomes, industries FROM h WHERE i > n - 5
+"""
+
+PEAK_DAY_CAUSES_SQL = f"""
+WITH d AS (SELECT p.day, p.reports AS day_reports, r.* FROM ({PEAK_REPORT_DAYS_SQL}) p
+           JOIN {_REPORTS_SQL} r ON CAST(try_strptime(r.date_created, '%Y%m%d') AS DATE) = p.day),
+t AS (SELECT day, day_reports, report_number, 'brand' AS kind, upper(unnest(list_transform(products, lambda p: p.name_brand))) AS term FROM d
+      UNION SELECT day, day_reports, report_number, 'industry', upper(unnest(list_transform(products, lambda p: p.industry_name))) FROM d
+      UNION SELECT day, day_reports, report_number, 'reaction', upper(unnest(reactions)) FROM d),
+c AS (SELECT day, kind, term, count(*) AS term_reports, day_reports FROM t WHERE term <> '' GROUP BY ALL)
+SELECT *, term_reports / day_reports AS share FROM c
+QUALIFY row_number() OVER (PARTITION BY day, kind ORDER BY term_reports DESC, term) = 1
+"""
+
+REACTION_SIGNALS_SQL = f"""
+WITH d AS (SELECT * FROM {_REPORTS_SQL}),
+i AS (SELECT DISTINCT report_number, unnest(list_transform(products, lambda p: p.industry_code)) AS industry_code FROM d),
+r AS (SELECT DISTINCT report_number, upper(unnest(reactions)) AS reaction FROM d),
+p AS (SELECT industry_code, reaction, count(*) AS pair_reports FROM i JOIN r USING (report_number)
+      WHERE industry_code IS NOT NULL AND reaction IS NOT NULL GROUP BY ALL),
+ni AS (SELECT industry_code, count(*) AS industry_reports FROM i GROUP BY 1),
+nr AS (SELECT reaction, count(*) AS reaction_reports FROM r GROUP BY 1)
+SELECT industry_code, reaction, pair_reports, industry_reports, reaction_reports, (pair_reports / industry_reports)
+  / nullif((reaction_reports - pair_reports) / nullif((SELECT count(*) FROM d) - industry_reports, 0), 0) AS ratio
+FROM p JOIN ni USING (industry_code) JOIN nr USING (reaction)
+"""

@@ -37,6 +37,17 @@ def cell_pca_variance(spark: SparkSession, data_dir: str, k: int = 2) -> DataFra
     return pca_variance(_cells(spark, data_dir), FEATURES, k)
 
 
+def component_map_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Samples per diagnosis and cell of the plane of the first two components.
+
+    Cells are one unit wide and centred on whole numbers.
+    """
+    diagnosis = F.when(F.col("label") == 1, "Malignant").when(F.col("label") == 0, "Benign")
+    cell = {f"{c}_cell": F.floor(F.col(c) + 0.5) for c in ("pc1", "pc2")}
+    return (cell_pca_scores(spark, data_dir).withColumns({"diagnosis": diagnosis, **cell}).filter("diagnosis IS NOT NULL")
+            .groupBy("diagnosis", *cell).agg(F.count(F.lit(1)).alias("samples")))
+
+
 def sample_vector_angles(spark: SparkSession, data_dir: str, tol: float = 0.01) -> DataFrame:
     """Dot product, angle and orthogonality flag between each sample's measure
     vector and that of the sample with the next larger id.

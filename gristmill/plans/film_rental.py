@@ -246,6 +246,23 @@ def staff_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "staff").select("staff_id", "first_name", "last_name", "email", "address", "city", "country")
 
 
+def overdue_reminders(spark: SparkSession, data_dir: str, as_of: str = "2025-12-31") -> DataFrame:
+    """Renters holding films past their due date on ``as_of``, with contact
+    details, the titles by due date, and what replacing the films costs."""
+    film = read_table(spark, data_dir, "film").select("film_id", "title", "rental_duration", "replacement_cost")
+    open_rentals = current_rentals(spark, data_dir, ["film_id", "customer_id", "rental_date", "return_date"]).filter("return_date IS NULL")
+    due = F.date_add(F.to_date("rental_date"), F.col("rental_duration"))
+    late = open_rentals.join(film, "film_id").withColumn("due", due).filter(F.col("due") < F.lit(as_of).cast("date"))
+    held = late.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("overdue_films"), F.min("due").alias("oldest_due"),
+        F.array_sort(F.collect_list(F.struct("due", "rental_id", "title"))).alias("_films"),
+        F.sum("replacement_cost").cast("decimal(18,2)").alias("replacement_total"))
+    renter = read_table(spark, data_dir, "renter").select("customer_id", "first_name", "last_name", "email")
+    return held.join(renter, "customer_id").select(
+        "customer_id", "first_name", "last_name", "email", "overdue_films", "oldest_due",
+        F.col("_films.title").alias("titles"), "replacement_total")
+
+
 def payment_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load payments with the declared schema, drop re-delivered copies and split
     them into accepted payments (tied to a known rental) and a quarantine with
@@ -430,3 +447,11 @@ SELECT f.category, CAST(date_trunc('month', r.rental_date) AS DATE) AS month, co
 FROM ({CURRENT_RENTAL_SQL}) r JOIN film f ON f.film_id = r.film_id
 GROUP BY 1, 2
 """
+
+OVERDUE_REMINDERS_SQL = f"""
+SELECT customer_id, n.first_name, n.last_name, n.email, count(*) AS overdue_films, min(due) AS oldest_due,
+  list(title ORDER BY due, rental_id) AS titles, sum(replacement_cost)::DECIMAL(18,2) AS replacement_total
+FROM (SELECT r.customer_id, r.rental_id, f.title, f.replacement_cost, CAST(r.rental_date AS DATE) + f.rental_duration AS due
+      FROM ({CURRENT_RENTAL_SQL}) r JOIN film f USING (film_id) WHERE r.return_date IS NULL) l
+JOIN renter n USING (customer_id) WHERE due < DATE '2025-12-31' GROUP BY ALL
+"""

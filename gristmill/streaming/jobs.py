@@ -1,7 +1,7 @@
 """Streaming jobs over the rental feed, the report pulls and the station readings.
 
 Each job reads its table's files as a stream with the declared schema,
-processes everything available (``availableNow``), and writes to a table; the
+processes everything available (``availableNow``), and publishes a table; the
 checkpoint folder lets a stopped job resume without losing or repeating
 rows.  No watermark is set: every row counts however late it arrives, and
 de-duplication state lives in the state store (RocksDB when configured).
@@ -9,51 +9,52 @@ de-duplication state lives in the state store (RocksDB when configured).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gristmill.functions.dates import parse_date, parse_timestamp
 from gristmill.session import run_folder
 from gristmill.sources.schemas import RENTAL
 from gristmill.sources.tables import read_table, stream_table
-from gristmill.streaming.upsert import merge_latest, merge_updates, read_current, read_table_columns
+from gristmill.streaming.upsert import append_changes, open_table, publish
 
 
-def _run(spark: SparkSession, query_builder, checkpoint: str, state_partitions: int | None = None):
-    """Start a query on everything available and wait for it.
+def _merged(changes: DataFrame, out_dir: str, schema: StructType, keys: Sequence[str], version: str | None = None,
+            partition_by: Sequence[str] = (), state_partitions: int | None = None) -> DataFrame:
+    """Take in all changes available and return the table that they make.
 
     A new query's stateful operators get ``state_partitions`` partitions
     (default: the cluster's parallelism, one per core); the number is stored
     in the checkpoint, so a restarted query keeps its original layout.
     """
-    writer = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    parts = state_partitions or spark.sparkContext.defaultParallelism
+    spark, table = changes.sparkSession, f"{out_dir}/table"
+    open_table(spark, table, schema)
+    writer = (changes.writeStream.outputMode("update").trigger(availableNow=True)
+              .option("checkpointLocation", f"{out_dir}/checkpoint")
+              .foreachBatch(lambda batch, batch_id: append_changes(batch, batch_id, table, keys, version)))
     previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions or spark.sparkContext.defaultParallelism))
     try:
-        q = writer.start()
+        query = writer.start()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
-    q.awaitTermination()
-    return q
+    query.awaitTermination()
+    return publish(spark, table, schema, keys, *([version] if version else []), partition_by=partition_by)
 
 
 def rental_current_state(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         files_per_batch: int = 1, buckets: int = 64, state_partitions: int | None = None) -> DataFrame:
+                         files_per_batch: int = 1, state_partitions: int | None = None) -> DataFrame:
     """Fold the rental change feed into a current-rentals table keyed by rental_id.
 
-    Each micro-batch drops re-delivered copies, keeps the latest version per
-    rental and upserts it; a late older version never replaces a newer one.
+    Each micro-batch drops re-delivered copies and keeps the latest version per
+    rental; a late older version never replaces a newer one.
     """
-    out_dir = out_dir or run_folder(spark, "rental_current_state")
-    table = f"{out_dir}/table"
     feed = stream_table(spark, data_dir, "rental", files_per_batch)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch, table, ["rental_id"], "updated_at", buckets)
-
-    _run(spark, feed.writeStream.foreachBatch(upsert), f"{out_dir}/checkpoint", state_partitions)
-    return read_current(spark, table, RENTAL.fieldNames())
+    return _merged(feed, out_dir or run_folder(spark, "rental_current_state"), RENTAL, ["rental_id"], "updated_at",
+                   state_partitions=state_partitions)
 
 
 def rental_daily_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1,
@@ -61,47 +62,39 @@ def rental_daily_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     """Streaming count of distinct new rentals per rental day and film category.
 
     Rentals are de-duplicated by rental_id across batches (copies and later
-    versions add nothing), joined to the static catalogue, and counted.  Each
-    batch's changed counts are merged into the day-partitioned table, so a
-    batch rewrites only the days it touched.
+    versions add nothing), joined to the static catalogue, and counted.  The
+    published table is partitioned by day.
     """
-    out_dir = out_dir or run_folder(spark, "rental_daily_stream")
-    table = f"{out_dir}/table"
     film = read_table(spark, data_dir, "film").select("film_id", "category")
     feed = stream_table(spark, data_dir, "rental", files_per_batch).select("rental_id", "film_id", "rental_date")
     first_seen = feed.dropDuplicates(["rental_id"])
     counts = first_seen.join(film, "film_id").groupBy(F.to_date("rental_date").alias("rental_day"), "category").agg(
         F.count(F.lit(1)).alias("rentals"))
-    merge = merge_updates(table, ["rental_day", "category"], partition_col="rental_day")
-    _run(spark, counts.writeStream.outputMode("update").foreachBatch(merge), f"{out_dir}/checkpoint", state_partitions)
-    return read_table_columns(spark, table, [("rental_day", "date"), ("category", "string"), ("rentals", "bigint")])
+    schema = StructType().add("rental_day", "date").add("category", "string").add("rentals", "long")
+    return _merged(counts, out_dir or run_folder(spark, "rental_daily_stream"), schema, ["rental_day", "category"],
+                   partition_by=["rental_day"], state_partitions=state_partitions)
 
 
 def report_stream_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1,
                         state_partitions: int | None = None) -> DataFrame:
     """Streaming daily count of newly received reports; a report pulled again
     later is not counted twice."""
-    out_dir = out_dir or run_folder(spark, "report_stream_daily")
-    table = f"{out_dir}/table"
     pulls = stream_table(spark, data_dir, "adverse_report", files_per_batch)
     days = pulls.select("report_number", parse_date(F.col("date_created")).alias("day")).filter(F.col("day").isNotNull())
     counts = days.dropDuplicates(["report_number"]).groupBy("day").agg(F.count(F.lit(1)).alias("reports"))
-    _run(spark, counts.writeStream.outputMode("update").foreachBatch(merge_updates(table, ["day"])), f"{out_dir}/checkpoint",
-         state_partitions)
-    return read_table_columns(spark, table, [("day", "date"), ("reports", "bigint")])
+    schema = StructType().add("day", "date").add("reports", "long")
+    return _merged(counts, out_dir or run_folder(spark, "report_stream_daily"), schema, ["day"], state_partitions=state_partitions)
 
 
 def station_daily_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1,
                          state_partitions: int | None = None) -> DataFrame:
     """Streaming daily reading count and mean Kelvin temperature per station."""
-    out_dir = out_dir or run_folder(spark, "station_daily_stream")
-    table = f"{out_dir}/table"
     feed = stream_table(spark, data_dir, "temp_reading", files_per_batch)
     daily = feed.groupBy("station_id", F.to_date(parse_timestamp(F.col("reading_time"))).alias("day")).agg(
         F.count("temp_k").alias("readings"), F.avg("temp_k").alias("mean_k"))
-    merge = merge_updates(table, ["station_id", "day"])
-    _run(spark, daily.writeStream.outputMode("update").foreachBatch(merge), f"{out_dir}/checkpoint", state_partitions)
-    return read_table_columns(spark, table, [("station_id", "bigint"), ("day", "date"), ("readings", "bigint"), ("mean_k", "double")])
+    schema = StructType().add("station_id", "long").add("day", "date").add("readings", "long").add("mean_k", "double")
+    return _merged(daily, out_dir or run_folder(spark, "station_daily_stream"), schema, ["station_id", "day"],
+                   state_partitions=state_partitions)
 
 
 RENTAL_DAILY_STREAM_SQL = """

@@ -1,88 +1,67 @@
-"""Merging micro-batches into a keyed table.
+"""Keyed tables fed by micro-batches.
 
-The table is Parquet partitioned either by one of its own columns (for
-example a day) or by a hash bucket of the key.  Each batch is folded to one
-row per key, and only the partitions it touches are read, merged and
-rewritten (dynamic partition overwrite), so the write cost of a batch follows
-what changed, not the size of the table.  The merge keeps the greatest
-version per key, so replaying a batch after a failure, or feeding batches in
-any order, leaves the same table.
+A table's folder has three parts:
+
+* ``changes/batch=<id>``: one row for each key that a batch changed.  Batches
+  only add files, so a crash can't damage what is stored, and a batch that is
+  run again leaves copies which fold away on reading.
+* ``merged/<name>``: the table itself with one row per key, in a new folder for
+  each publication.
+* ``published``: which merged folder holds which batches.  A row is added once
+  that folder is complete, so readers never meet half a table.
+
+A publication reads the one before and the batches since.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from gristmill.operators.changes import latest_by
 
-BUCKET = "_bucket"
-BATCH = "_batch"
-
-
-def bucket_of(keys: Sequence[str], buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def merge_latest(batch: DataFrame, table_path: str, keys: Sequence[str], version: str, buckets: int = 64,
-                 partition_col: str | None = None) -> None:
-    """Upsert ``batch`` into the table at ``table_path``, keeping per key the
-    row with the greatest ``version``.
-
-    The table is partitioned by ``partition_col`` (a column of the rows) or,
-    when none is given, by a hash bucket of the key.
-    """
-    spark = batch.sparkSession
-    keys = list(keys)
-    part = partition_col or BUCKET
-    folded = latest_by(batch, keys, version)
-    if partition_col is None:
-        folded = folded.withColumn(BUCKET, bucket_of(keys, buckets))
-    folded = folded.checkpoint(eager=True)
-    if folded.isEmpty():
-        return
-    try:
-        stored = spark.read.parquet(table_path)
-    except AnalysisException:
-        stored = None
-    if stored is not None:
-        typed = stored.select(*[F.col(c).cast(t).alias(c) for c, t in folded.dtypes])
-        # Semi-join on the partition column: dynamic partition pruning reads
-        # only the partitions this batch touches.
-        current = typed.join(folded.select(part).distinct(), part, "left_semi")
-        # Materialise the merge so the overwrite no longer reads the files it replaces.
-        merged = latest_by(current.unionByName(folded), keys, version).checkpoint(eager=True)
-    else:
-        # First batch: nothing to replace, so a plain write avoids staging and renaming partitions.
-        folded.repartition(part).write.mode("errorifexists").partitionBy(part).parquet(table_path)
-        return
-    (
-        merged.repartition(part).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(part)
-        .parquet(table_path)
-    )
+BATCH = "batch"
+_PUBLISHED = "through long, folder string"
 
 
-def merge_updates(table_path: str, keys: Sequence[str], partition_col: str | None = None, buckets: int = 64):
-    """A ``foreachBatch`` function that merges update-mode aggregate rows into a
-    keyed table, later batches replacing earlier values of the same key."""
+def open_table(spark: SparkSession, folder: str, schema: StructType) -> None:
+    """Make the parts of the table that readers expect, without any rows."""
+    for part, columns in ((f"changes/{BATCH}=-1", schema), ("published", _PUBLISHED)):
+        spark.createDataFrame([], columns).write.mode("ignore").parquet(f"{folder}/{part}")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch.withColumn(BATCH, F.lit(batch_id).cast("long")), table_path, keys, BATCH, buckets, partition_col)
 
-    return write
+def append_changes(batch: DataFrame, batch_id: int, folder: str, keys: Sequence[str], version: str | None = None) -> None:
+    """Store what a batch says about each key: its row with the greatest ``version``,
+    or its only row where no version is given."""
+    changes = latest_by(batch, keys, version) if version else batch
+    changes.write.mode("append").parquet(f"{folder}/changes/{BATCH}={batch_id}")
 
 
-def read_table_columns(spark: SparkSession, table_path: str, schema: Sequence[tuple[str, str]]) -> DataFrame:
-    """Read a merged table back with the given ``(column, type)`` list, dropping
-    bookkeeping columns."""
-    return spark.read.parquet(table_path).select(*[F.col(c).cast(t).alias(c) for c, t in schema])
+def publish(spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], version: str = BATCH,
+            partition_by: Sequence[str] = ()) -> DataFrame:
+    """Merge all stored changes into one row per key, that with the greatest ``version``, and return the table.
 
-
-def read_current(spark, table_path: str, columns: Sequence[str]) -> DataFrame:
-    """The current-state table without its bucket column."""
-    return spark.read.parquet(table_path).select(*columns)
+    By default a later batch replaces what earlier ones said about a key.
+    ``schema`` has the table's columns.
+    """
+    last = spark.read.schema(_PUBLISHED).parquet(f"{folder}/published").orderBy(F.col("through").desc()).first()
+    stored = StructType([*schema, StructField(BATCH, LongType())])
+    changes = spark.read.schema(stored).parquet(f"{folder}/changes").filter(F.col(BATCH) > (last["through"] if last else -1))
+    through = changes.agg(F.max(BATCH)).first()[0]
+    if through is not None:
+        merged = changes.unionByName(spark.read.schema(stored).parquet(f"{folder}/merged/{last['folder']}")) if last else changes
+        merged = latest_by(merged, keys, version)
+        name = uuid.uuid4().hex
+        if partition_by:
+            merged = merged.repartition(*partition_by)
+        merged.write.partitionBy(*partition_by).parquet(f"{folder}/merged/{name}")
+        spark.createDataFrame([(through, name)], _PUBLISHED).coalesce(1).write.mode("append").parquet(f"{folder}/published")
+    elif last:
+        name = last["folder"]
+    else:
+        return changes.select(schema.names)
+    return spark.read.schema(stored).parquet(f"{folder}/merged/{name}").select(schema.names)

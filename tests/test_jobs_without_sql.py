@@ -155,3 +155,23 @@ def test_split_models_stay_close_to_full_fits(spark):
         full = np.mean((y - np.polynomial.polynomial.polyval(x, c)) ** 2)
         for part in ("train", "test"):
             assert abs(comp[(model, part)] / full - 1) <= 0.05
+
+
+def test_component_map_counts_every_sample(spark, sf_small):
+    from collections import Counter
+    from math import floor
+
+    from gristmill.plans import cells
+
+    names = {0: "Benign", 1: "Malignant"}
+    want = Counter((names[r.label], floor(r.pc1 + 0.5), floor(r.pc2 + 0.5)) for r in cells.cell_pca_scores(spark, sf_small).collect())
+    got = {(r.diagnosis, r.pc1_cell, r.pc2_cell): r.samples for r in cells.component_map_by_diagnosis(spark, sf_small).collect()}
+    assert got == want
+
+
+def test_age_histogram_by_gender_adds_up(spark, odd_dir):
+    from gristmill.plans import adverse_reports
+
+    box = {r.gender: r.n for r in adverse_reports.age_by_gender_box(spark, odd_dir).collect()}
+    bins = adverse_reports.age_histogram_by_gender(spark, odd_dir).groupBy("gender").sum("reports").collect()
+    assert {r[0]: r[1] for r in bins} == box

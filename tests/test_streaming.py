@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from gristmill.operators.changes import latest_by
 from gristmill.plans import adverse_reports
+from gristmill.sources.schemas import RENTAL
 from gristmill.sources.tables import read_table
 from gristmill.streaming import jobs
-from gristmill.streaming.upsert import merge_latest, read_current
+from gristmill.streaming.upsert import append_changes, open_table, publish
 
 
 def _rows(df):
@@ -53,16 +54,46 @@ def test_current_state_over_batches_and_restart(spark, sf_small):
     assert _rows(got_daily) == _rows(want_daily)
 
 
+def _publish(spark, folder):
+    return publish(spark, folder, RENTAL, ["rental_id"], "updated_at")
+
+
 def test_merge_is_order_free_and_idempotent(spark, sf_small):
     rental = read_table(spark, sf_small, "rental")
     parts = [rental.filter(F.pmod(F.col("rental_id"), F.lit(3)) == i) for i in range(3)]
     a, b = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
-    for p in parts:
-        merge_latest(p, os.path.join(a, "t"), ["rental_id"], "updated_at", buckets=4)
-    for p in reversed(parts + parts):  # reversed order, every batch twice
-        merge_latest(p, os.path.join(b, "t"), ["rental_id"], "updated_at", buckets=4)
-    cols = rental.columns
-    assert _rows(read_current(spark, os.path.join(a, "t"), cols)) == _rows(read_current(spark, os.path.join(b, "t"), cols))
+    for folder, batches in ((a, parts), (b, [*reversed(parts), *parts])):
+        open_table(spark, folder, RENTAL)
+        for n, part in enumerate(batches):
+            append_changes(part, n, folder, ["rental_id"], "updated_at")
+    assert _rows(_publish(spark, a)) == _rows(_publish(spark, b)) == _rows(latest_by(rental, ["rental_id"], "updated_at"))
+
+
+def _files(folder):
+    """Data files and when they were written."""
+    return {p: os.stat(p).st_mtime_ns for top, _, names in os.walk(folder) for n in names if n.endswith(".parquet")
+            for p in [os.path.join(top, n)]}
+
+
+def test_crashes_lose_and_repeat_nothing(spark, sf_small):
+    rental = read_table(spark, sf_small, "rental")
+    first, second = (rental.filter(F.pmod(F.col("rental_id"), F.lit(2)) == i) for i in range(2))
+    folder = tempfile.mkdtemp(prefix="run-")
+    open_table(spark, folder, RENTAL)
+    assert _rows(_publish(spark, folder)) == []
+    os.makedirs(os.path.join(folder, "changes", "batch=0", "_temporary", "0"))  # stopped while writing
+    append_changes(first.limit(20), 0, folder, ["rental_id"], "updated_at")  # stopped after a part of the files
+    append_changes(first, 0, folder, ["rental_id"], "updated_at")
+    assert _rows(_publish(spark, folder)) == _rows(latest_by(first, ["rental_id"], "updated_at"))
+
+    before = _files(folder)
+    append_changes(second, 1, folder, ["rental_id"], "updated_at")
+    second.limit(5).write.parquet(os.path.join(folder, "merged", "unfinished"))  # stopped while publishing
+    want = _rows(latest_by(rental, ["rental_id"], "updated_at"))
+    assert _rows(_publish(spark, folder)) == want
+    assert _rows(_publish(spark, folder)) == want
+    after = _files(folder)
+    assert all(after[p] == t for p, t in before.items())
 
 
 def test_report_stream_equals_batch_counts(spark, sf_small):
