@@ -8,8 +8,8 @@ bucket that the hash belongs to; the bucket looks at what all blocks sent and
 answers each in the order it asked.  A hash that is everywhere still comes only
 once from each block.
 
-The packed blocks are a table bucketed by block number, so answers are joined
-to them without moving the texts again.
+The packed blocks and the answers are tables bucketed alike by block number, so
+they are joined without moving either again.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristmill.llm.words import text_blocks
@@ -44,17 +44,25 @@ def _pack(block_bytes: int) -> Callable:
     return run
 
 
+def _buckets(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _by_block(df: DataFrame, name: str, compression: str) -> DataFrame:
+    """Write ``df``, partitioned by ``block``, as a table with a bucket for each partition, and read it back."""
+    spark = df.sparkSession
+    name = f"{name}_{uuid.uuid4().hex}"
+    df.write.bucketBy(_buckets(spark), "block").option("compression", compression).saveAsTable(name)
+    return spark.table(name)
+
+
 def pack(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Write ``docs`` (``doc_id`` long, ``text``) as a table of blocks: ``block, doc_ids, rows``.
 
     A task needs some 100 times ``block_bytes`` of memory for a block.
     """
-    spark = docs.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    name = f"text_blocks_{uuid.uuid4().hex}"
-    (docs.mapInArrow(_pack(block_bytes), "block long, doc_ids array<bigint>, rows binary").repartition(n, "block")
-     .write.bucketBy(n, "block").option("compression", "none").saveAsTable(name))
-    return spark.table(name)
+    packed = docs.mapInArrow(_pack(block_bytes), "block long, doc_ids array<bigint>, rows binary")
+    return _by_block(packed.repartition(_buckets(docs.sparkSession), "block"), "text_blocks", "none")
 
 
 def unpack(rows: pa.Scalar) -> pa.RecordBatch:
@@ -97,7 +105,7 @@ def questions(block: int, keys: np.ndarray, values: list[np.ndarray], bits: int)
 
 
 def ask(blocks: DataFrame, question: Callable, answer: Callable, asked: list[type], answered: list[type]) -> DataFrame:
-    """Let all blocks ask and all buckets answer; returns ``block, answers`` for each block that asked.
+    """Let all blocks ask and all buckets answer; returns a table ``block, answers`` of the blocks that asked.
 
     ``question`` maps the blocks' batches to ``questions`` rows with values of
     the types ``asked``.  ``answer(keys, sender, *values)`` gets all that
@@ -118,7 +126,9 @@ def ask(blocks: DataFrame, question: Callable, answer: Callable, asked: list[typ
 
     sent = blocks.mapInArrow(question, f"bucket int, block long, keys binary{columns}")
     replies = sent.groupBy("bucket").applyInArrow(reply, "block long, bucket int" + "".join(f", a{k} binary" for k in range(len(answered))))
-    return replies.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", *[f"a{k}" for k in range(len(answered))]))).alias("answers"))
+    answers = F.sort_array(F.collect_list(F.struct("bucket", *[f"a{k}" for k in range(len(answered))])))
+    replies = replies.repartition(_buckets(blocks.sparkSession), "block")
+    return _by_block(replies.groupBy("block").agg(answers.alias("answers")), "block_answers", "zstd")
 
 
 def answers_of(answers: pa.Scalar, types: list[type]) -> list[np.ndarray]:

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristmill.llm.blocks import answers_of, ask, bucket_bits, pack, questions, unpack
-from gristmill.llm.storage import stored
 from gristmill.llm.words import mixed, texts_of, words_of
 from gristmill.sources.tables import table_path
 
@@ -118,7 +117,7 @@ def domain_scores(docs: DataFrame, target: DataFrame) -> DataFrame:
               .groupBy("block").agg(F.collect_list("doc_id").alias("target_ids")))  # at most the ids of one block
     marked = blocks.join(inside, "block", "left").select("block", "rows", "target_ids")
     bits = bucket_bits(blocks)
-    answers = stored(ask(marked, _counts(bits), _totals, [np.uint32, np.uint32], _TYPES), "word-counts")
+    answers = ask(marked, _counts(bits), _totals, [np.uint32, np.uint32], _TYPES)
     sizes = answers.select("answers").mapInArrow(_sizes, "target long, everything long, vocabulary long").groupBy().sum().first()
     return (marked.join(answers, "block", "left").select("rows", "target_ids", "answers")
             .mapInArrow(_scores(tuple(x or 0 for x in sizes)), "doc_id long, n_words long, target_loss double, corpus_loss double, score double"))

@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristmill.llm.blocks import answers_of, ask, bucket_bits, pack, questions, unpack
-from gristmill.llm.storage import stored
 from gristmill.llm.words import Texts, mixed, prefix_hashes, rolling_hashes, span_hashes, texts_of
 from gristmill.sources.tables import table_path
 
@@ -235,7 +234,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def answered(known: DataFrame, name: str, question, answer, asked: list[type], types: list[type]) -> DataFrame:
         answers = ask(known, _questions(question, bits), answer, asked, types).withColumnRenamed("answers", name)
-        return known.join(stored(answers, f"repeated-{name}"), "block", "left")
+        return known.join(answers, "block", "left")
 
     known = blocks.select("block", "rows")
     known = answered(known, "repeated", _ask_triggers, _repeated, [np.uint8], _ONE)
