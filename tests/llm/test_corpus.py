@@ -170,8 +170,17 @@ def test_domain_scores_tell_the_domain(spark, none):
 
 def test_quotations(spark):
     # Chat turns made up for the test.
-    assert parse_quotes("Al wrote:\n> > Deep\n>  A  b\nyes") == ("yes", ["yes"], [(2, "deep"), (1, "a b")])
+    assert parse_quotes("Al wrote:\n> Bo wrote:\n> > Deep\n>  A  b\nyes") == ("yes", ["yes"], [(2, "deep"), (1, "a b")])
     talk = [(1, "user", "How so?"), (2, "bot", "> How so?\nLike this."), (3, "user", "> > How so?\n> Like this.\nThanks"),
             (4, "user", "Thanks"), (5, "bot", None), (5, "bot", None), (None, "bot", "lost")]
     got = {(r.message_id, r.conversation_id, r.turn, r.reply_to, r.text) for r in link_quotations(spark.createDataFrame(talk, "message_id long, role string, text string")).collect()}
     assert got == {(1, 1, 0, None, "How so?"), (2, 1, 1, 1, "Like this."), (3, 1, 2, 2, "Thanks"), (4, 4, 0, None, "Thanks"), (5, 5, 0, None, "")}
+
+
+def test_quotations_tell_equal_answers_apart(spark):
+    # Chat turns made up for the test: both talks have the answer "No."
+    talk = [(1, "Tea?"), (2, "> Tea?\nNo."), (3, "Milk?"), (4, "> Milk?\nNo."), (5, "> > Milk?\n> No.\nPity"), (6, "> No.\nWhy?"), (7, "> tea?\n> And?\nYes.")]
+    rows = spark.createDataFrame([(k, None, t) for k, t in talk], "message_id long, role string, text string")
+    assert {r.message_id: (r.reply_to, r.conversation_id, r.turn) for r in link_quotations(rows).collect()} == {
+        1: (None, 1, 0), 2: (1, 1, 1), 3: (None, 3, 0), 4: (3, 3, 1), 5: (4, 3, 2), 6: (2, 1, 2), 7: (1, 1, 1)}
+    assert link_quotations(rows.limit(0)).count() == 0
