@@ -8,7 +8,6 @@ Explicit broadcasts are used only for literal lookup tables of fixed size.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -102,56 +101,6 @@ def complete_keys(dim: DataFrame, totals: DataFrame, key: str, fill: Mapping[str
     return out.fillna(dict(cols))
 
 
-def _cells(lat: Column, lon: Column, size: float):
-    return F.floor(lat / F.lit(size)).cast("long"), F.floor(lon / F.lit(size)).cast("long")
-
-
-def join_nearest(points: DataFrame, places: DataFrame, start_cell: float | None = None) -> DataFrame:
-    """Nearest place to each point by planar distance in degrees, ties by
-    city, then lat, then lon.
-
-    Grid search: places are copied into the 3 x 3 block of cells around their
-    own cell, points are equi-joined to their cell, and a point's best match
-    is final when it lies within one cell width (nothing outside the block can
-    be that close).  Points left over are retried on a grid four times
-    coarser; once a cell spans the whole globe every place is a candidate, so
-    every point is resolved.  ``points`` has ``(id, point_lat, point_lon)``;
-    ``places`` has ``(city, lat, lon)``.  Each pass's matches are
-    checkpointed so later passes do not recompute earlier ones.
-    """
-    spark = points.sparkSession
-    n_places = places.count()
-    if n_places == 0:
-        return spark.createDataFrame([], "id long, city string, lat double, lon double, distance double")
-    size = start_cell or max(0.5, math.sqrt(180.0 * 360.0 / n_places))
-    neighbours = F.explode(F.array(*[F.struct(F.lit(i).alias("di"), F.lit(j).alias("dj")) for i in (-1, 0, 1) for j in (-1, 0, 1)]))
-    remaining = points
-    found = []
-    while True:
-        ci, cj = _cells(F.col("lat"), F.col("lon"), size)
-        spread = places.select("city", "lat", "lon", ci.alias("_ci"), cj.alias("_cj"), neighbours.alias("_d")).select(
-            "city", "lat", "lon", (F.col("_ci") + F.col("_d.di")).alias("_ci"), (F.col("_cj") + F.col("_d.dj")).alias("_cj"))
-        pi, pj = _cells(F.col("point_lat"), F.col("point_lon"), size)
-        probe = remaining.select("id", "point_lat", "point_lon", pi.alias("_ci"), pj.alias("_cj"))
-        dist = F.sqrt(F.pow(F.col("point_lat") - F.col("lat"), 2) + F.pow(F.col("point_lon") - F.col("lon"), 2))
-        cand = probe.join(spread, ["_ci", "_cj"]).select("id", F.struct(dist.alias("distance"), "city", "lat", "lon").alias("_m"))
-        best = cand.groupBy("id").agg(F.min("_m").alias("_m")).select("id", "_m.*")
-        whole_globe = size >= 400.0
-        done = best if whole_globe else best.filter(F.col("distance") <= F.lit(size))
-        done = done.checkpoint(eager=True)
-        found.append(done)
-        if whole_globe:
-            break
-        remaining = remaining.join(done.select("id"), "id", "left_anti").checkpoint(eager=True)
-        if remaining.isEmpty():
-            break
-        size *= 4.0
-    out = found[0]
-    for part in found[1:]:
-        out = out.unionByName(part)
-    return out.select("id", "city", "lat", "lon", "distance")
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL, keeping one copy of each key
     (taken from ``left``; for outer joins the non-NULL side's value)."""

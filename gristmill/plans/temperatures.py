@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gristmill.functions.dates import day_of_year, parse_timestamp
 from gristmill.functions.numbers import celsius_from_fahrenheit, fahrenheit_from_kelvin
+from gristmill.operators.ranges import join_opposed
 from gristmill.operators.window import interpolate
 from gristmill.sources.tables import read_table
 
@@ -63,22 +64,10 @@ def seasonal_means(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def seasonal_crossovers(spark: SparkSession, data_dir: str, max_broadcast: int = 100_000) -> DataFrame:
-    """Station pairs (a, b) where a is warmer than b in summer but colder in winter.
-
-    The pair search runs on the per-station summary (one row per station),
-    as a join on the two inequalities.  The summary is checkpointed, counted
-    and broadcast only when it has at most ``max_broadcast`` stations;
-    beyond that Spark chooses the join strategy itself.
-    """
-    s = seasonal_means(spark, data_dir).filter(F.col("summer_mean").isNotNull() & F.col("winter_mean").isNotNull())
-    s = s.checkpoint(eager=True)
-    a = s.select(F.col("station_id").alias("station_a"), F.col("summer_mean").alias("summer_a"), F.col("winter_mean").alias("winter_a"))
-    b = s.select(F.col("station_id").alias("station_b"), F.col("summer_mean").alias("summer_b"), F.col("winter_mean").alias("winter_b"))
-    if s.count() <= max_broadcast:
-        b = F.broadcast(b)
-    cond = (F.col("summer_a") > F.col("summer_b")) & (F.col("winter_a") < F.col("winter_b"))
-    return a.join(b, cond).select("station_a", "station_b", "summer_a", "summer_b", "winter_a", "winter_b")
+def seasonal_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station pairs (a, b) where a is warmer than b in summer but colder in winter."""
+    pairs = join_opposed(seasonal_means(spark, data_dir), "station_id", more="summer_mean", less="winter_mean")
+    return pairs.select(*[F.col(f"{c}{long}_{s}").alias(f"{c}_{s}") for c, long in (("station", "_id"), ("summer", "_mean"), ("winter", "_mean")) for s in "ab"])
 
 
 def climate_profile(spark: SparkSession, data_dir: str) -> DataFrame:

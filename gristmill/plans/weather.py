@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristmill.operators.changes import latest_by
-from gristmill.operators.joins import join_nearest
+from gristmill.operators.ranges import join_nearest
 from gristmill.session import run_folder
 from gristmill.sources.documents import extract_json_fields
 from gristmill.sources.files import write_csv

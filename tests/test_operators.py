@@ -23,7 +23,7 @@ from gristmill.operators.features import band, hash_split, label_codes, one_hot,
 from gristmill.operators.models import correlation_eigen, polynomial_fit
 from gristmill.operators.order import percentile_bucket, slice_rows, with_positions
 from gristmill.operators.window import interpolate
-from gristmill.operators.joins import join_nearest
+from gristmill.operators.ranges import join_nearest, join_opposed
 
 
 def test_latest_by_keeps_newest_version_despite_copies_and_late_rows(spark):
@@ -310,12 +310,33 @@ def test_nearest_matches_brute_force(spark):
     points = [(i, rnd.uniform(-90, 90), rnd.uniform(-180, 180)) for i in range(300)]
     got = {r.id: (r.city, r.lat, r.lon) for r in join_nearest(
         spark.createDataFrame(points, "id long, point_lat double, point_lon double"),
-        spark.createDataFrame(places, "city string, lat double, lon double"), start_cell=2.0).collect()}
+        spark.createDataFrame(places, "city string, lat double, lon double")).collect()}
     for i, plat, plon in points:
         best = min(places, key=lambda p: (math.hypot(plat - p[1], plon - p[2]), p[0], p[1], p[2]))
         assert got[i] == best
 
 
+def test_nearest_in_a_dense_town(spark):
+    rnd = random.Random(5)
+    places = [(f"c{k % 40}", 10 + rnd.randrange(90) / 1e4, 20 + rnd.randrange(90) / 1e4) for k in range(600)]
+    points = [(k, rnd.uniform(-90, 90), rnd.uniform(-180, 180)) for k in range(30)] + [(99, 10.004, 20.004), (100, None, 3.0), (101, 10.004, 20.004)]
+    points_df = spark.createDataFrame(points, "id long, point_lat double, point_lon double")
+    got = {r.id: r.distance for r in join_nearest(points_df, spark.createDataFrame(places, "city string, lat double, lon double")).collect()}
+    want = {i: min(math.sqrt((a - x) ** 2 + (b - y) ** 2) for _, x, y in places) for i, a, b in points if a is not None}
+    assert got == pytest.approx(want)
+    assert join_nearest(points_df, spark.createDataFrame([], "city string, lat double, lon double")).count() == 0
+
+
+def test_opposed_pairs_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr("gristmill.operators.ranges.GROUP_BITS", 2)  # so that small groups are split too
+    rnd = random.Random(6)
+    rows = [(k, *(rnd.choice([None, *map(float, range(25))]) for _ in "xy")) for k in range(120)]
+    pairs = join_opposed(spark.createDataFrame(rows, "id long, x double, y double"), "id", more="x", less="y")
+    want = sorted((a[0], b[0]) for a in rows for b in rows if None not in a + b and a[1] > b[1] and a[2] < b[2])
+    assert sorted((r.id_a, r.id_b) for r in pairs.collect()) == want
+    assert "NestedLoop" not in (plan := pairs._jdf.queryExecution().toString()) and "Cartesian" not in plan
+
+
 def test_select_and_filter_helpers(spark):
     from gristmill.operators.select import (case_when, even_sum_else_difference, filter_between, filter_compare, filter_in,
                                             filter_like, filter_multiples, rename_columns, search_nested, search_phrase,
