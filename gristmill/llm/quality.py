@@ -2,27 +2,29 @@
 
 One model sees the words and marks of a text, the other only what is known
 about the page: language, source and length.  Both start from the labelled
-documents.  In each round each model labels the unlabelled documents it is
-sure of, for the other to learn from.  In the end each model's scores are
-calibrated on labelled documents held back, and joined in one probability.
+documents.  In each round each model labels all unlabelled documents it is
+sure of, for the other to learn from: tasks count the features of these
+documents by label, so what the driver gets doesn't grow with the corpus.
+What a model learned from labels and from the other is weighed, and the scores
+of both are joined in one probability, on labelled documents held back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gristmill.llm.storage import stored
 from gristmill.llm.words import Texts, byte_class, mixed, prefix_hashes, span_hashes, text_blocks, texts_of, words_of
 from gristmill.sources.tables import table_path
 
-#: Labelled and unlabelled documents that the models learn from; all documents are scored.
-LABELLED, UNLABELLED = 12_000, 4_000
+#: Documents whose labels the models learn from; all others are in the pool that the views label for each other.
+LABELLED = 12_000
 FEATURES = 1 << 18
 #: Bytes of a word's beginning, which words of one stem share.
 STEM = 4
@@ -50,18 +52,13 @@ class Rows(NamedTuple):
 
 
 class Model(NamedTuple):
-    """Weights of both views, the line that calibrates each, and the weights that join them."""
+    """Weights of both views, whose margins are log odds, and the weights that join them."""
 
     text: np.ndarray
     page: np.ndarray
-    lines: np.ndarray
     joint: np.ndarray
 
 
-def _rows(lists: list[np.ndarray]) -> Rows:
-    return Rows(np.concatenate([*lists, np.zeros(0, np.int32)]).astype(np.int32), np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int64))
-
-
 def text_features(texts: Texts) -> Rows:
     """Which words, word beginnings and runs of marks a text has, and in tenths
     its shares of marks, of capitals and of words that repeat the one before.
@@ -105,7 +102,7 @@ def _chance(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def fit(rows: Rows, good: np.ndarray, importance: np.ndarray, steps: int = 120, rate: float = 0.15, decay: float = 1e-6) -> np.ndarray:
+def fit(rows: Rows, good: np.ndarray, steps: int = 120, rate: float = 0.15, decay: float = 1e-6) -> np.ndarray:
     """Logistic regression by Adam over all rows at once."""
     used, index = np.unique(rows.index, return_inverse=True)
     often = np.bincount(index) >= SEEN
@@ -114,7 +111,7 @@ def fit(rows: Rows, good: np.ndarray, importance: np.ndarray, steps: int = 120,
     rows, w = Rows(index, rows.bounds), np.zeros(len(used))
     m, v, n = np.zeros_like(w), np.zeros_like(w), np.diff(rows.bounds)
     for t in range(1, steps + 1):
-        error = (_chance(margins(rows, w)) - good) * importance / importance.sum()
+        error = (_chance(margins(rows, w)) - good) / len(good)
         slope = np.bincount(index, np.repeat(error, n), len(w)) + decay * w
         slope[0] = 0
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope**2
@@ -134,62 +131,122 @@ def _line(columns: np.ndarray, good: np.ndarray) -> np.ndarray:
     return w
 
 
-def co_train(views: tuple[Rows, Rows], good: np.ndarray) -> Model:
-    """Learn from documents in two views; ``good`` is 1 or 0, or NaN where no label is known."""
-    known = np.flatnonzero(~np.isnan(good))
-    held, own, pool = known[::5], np.setdiff1d(known, known[::5]), np.flatnonzero(np.isnan(good))
-    taught = [(np.zeros(0, np.int64), np.zeros(0)), (np.zeros(0, np.int64), np.zeros(0))]
+def _having(rows: Rows, which: np.ndarray) -> np.ndarray:
+    """How many of the chosen rows have each feature."""
+    return np.bincount(rows.take(np.flatnonzero(which)).index, minlength=FEATURES)
+
+
+def evidence(counts: np.ndarray) -> np.ndarray:
+    """Log odds that each feature adds, from the numbers of bad and good documents that have it.
+
+    Feature 0, which all have, tells the totals.  A rare feature is drawn to 0.
+    """
+    if not counts[:, 0].all():
+        return np.zeros(FEATURES)
+    usual = SEEN * counts[:, :1] / counts[:, 0].sum()
+    bad, good = np.log((counts + usual) / usual)
+    return good - bad
+
+
+def co_train(views: tuple[Rows, Rows], good: np.ndarray, teach: Callable[[list[np.ndarray]], np.ndarray]) -> Model:
+    """Learn from labelled documents in two views, ``good`` being 1 or 0, and from what the views teach each other.
+
+    ``teach`` gets the weights of both views and returns what ``taught`` counts in all unlabelled documents.
+    """
+    held = np.arange(len(good)) % 5 == 0
+    own = [fit(view.take(np.flatnonzero(~held)), good[~held]) for view in views]
+    labelled = [np.array([_having(view, ~held & (good == label)) for label in (0, 1)]) for view in views]
+    views, good = [view.take(np.flatnonzero(held)) for view in views], good[held]
+    counts = np.zeros((2, 2, FEATURES))
     for turn in range(ROUNDS + 1):
-        weights, lines = [], []
-        for view, (rows, labels) in zip(views, taught):
-            importance = np.concatenate([np.ones(len(own)), np.full(len(rows), 0.5)])
-            weights.append(fit(view.take(np.concatenate([own, rows])), np.concatenate([good[own], labels]), importance))
-            lines.append(_line(margins(view.take(held), weights[-1]), good[held]))
-        if turn == ROUNDS or not len(pool):
-            break
-        for k, view in enumerate(views):
-            p = _chance(lines[k][0] + lines[k][1] * margins(view.take(pool), weights[k]))
-            sure = np.maximum(p, 1 - p) >= SURE
-            taught[1 - k] = pool[sure], (p[sure] > 0.5).astype(float)
-    views_held = np.column_stack([b[0] + b[1] * margins(v.take(held), w) for v, w, b in zip(views, weights, lines)])
-    return Model(weights[0], weights[1], np.array(lines), _line(views_held, good[held]))
+        weights = []
+        for view, w, known, n in zip(views, own, labelled, counts):
+            # Where the other is sure of one kind only, labelled documents stand for both.
+            other = evidence(n + known if n[:, 0].any() and not n[:, 0].all() else n)
+            w = np.where(w == 0, other, w)  # what labelled documents don't have is learned from the other alone
+            other /= max(1.0, margins(view, other).std())
+            both = np.column_stack([margins(view, w), margins(view, other)])
+            line = _line(both, good)
+            if line[2] < 0:  # what the other taught is never turned round
+                line = np.append(_line(both[:, :1], good), 0)
+            weights.append((line[1] * w + line[2] * other).astype(np.float32))
+            weights[-1][0] += line[0]
+        if turn < ROUNDS:
+            counts = teach(weights)
+    return Model(*weights, _line(np.column_stack([margins(v, w) for v, w in zip(views, weights)]), good))
+
+
+def taught(views: tuple[Rows, Rows], weights: list[np.ndarray]) -> np.ndarray:
+    """For each view, how many documents that the other is sure are bad, and good, have each feature."""
+    counts = np.zeros((2, 2, FEATURES), np.int64)
+    for k in (0, 1):
+        p = _chance(margins(views[1 - k], weights[1 - k]))
+        for label, sure in enumerate((1 - p >= SURE, p >= SURE)):
+            counts[k, label] = _having(views[k], sure)
+    return counts
+
+
+_FEATURES = "good binary, text binary, n_text binary, page binary, n_page binary"
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each block of documents: their labels, features, and numbers of features."""
     for rows, texts in text_blocks(batches):
-        lists = [pa.ListArray.from_arrays(pa.array(x.bounds, pa.int32()), pa.array(x.index, pa.int32()))
-                 for x in (text_features(texts), page_features(rows, np.diff(texts.offsets)))]
-        yield pa.RecordBatch.from_arrays([rows.column("good"), *lists], ["good", "text", "page"])
+        columns = [rows.column("good").to_numpy(zero_copy_only=False)]
+        for view in (text_features(texts), page_features(rows, np.diff(texts.offsets))):
+            columns += [view.index, np.diff(view.bounds).astype(np.int32)]
+        yield pa.RecordBatch.from_arrays([pa.array([c.tobytes()], pa.binary()) for c in columns], ["good", "text", "n_text", "page", "n_page"])
+
+
+def _views(blocks: pa.RecordBatch | pa.Table) -> tuple[Rows, Rows]:
+    joined = lambda name: np.frombuffer(b"".join(blocks.column(name).to_pylist()), np.int32)
+    text, page = (Rows(joined(c), np.concatenate([[0], np.cumsum(joined(f"n_{c}"), dtype=np.int64)])) for c in ("text", "page"))
+    return text, page
+
+
+def _teacher(pool: DataFrame) -> Callable[[list[np.ndarray]], np.ndarray]:
+    """Sums ``taught`` over the features of all unlabelled documents."""
+    def teach(weights: list[np.ndarray]) -> np.ndarray:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts = np.zeros((2, 2, FEATURES), np.int64)
+            for batch in batches:
+                for k in range(batch.num_rows):
+                    counts += taught(_views(batch.slice(k, 1)), weights)
+            place = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(counts.reshape(-1)[place])], ["place", "n"])
+
+        # At most four counts for each feature.
+        sums = pool.mapInArrow(run, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+        counts = np.zeros(4 * FEATURES)
+        counts[sums.column("place").to_numpy()] = sums.column("n").to_numpy()
+        return counts.reshape(2, 2, FEATURES)
+    return teach
 
 
 def train(docs: DataFrame, labels: DataFrame) -> Model | None:
-    """Train on up to ``LABELLED`` labelled and ``UNLABELLED`` other documents.
+    """Train on up to ``LABELLED`` labelled documents and, without labels, on all others.
 
-    A document is good when its quality is 1 and it isn't toxic.  Which ones
-    are taken follows from a hash of the id, so reruns agree.  Returns None if
-    the labels don't have both kinds.
+    A document is good when its quality is 1 and it isn't toxic.  Which labelled
+    ones are taken follows from a hash of the id, so reruns agree.  Returns None
+    if the labels don't have both kinds.
     """
-    order = F.xxhash64("doc_id")
     good = ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("double").alias("good")
     labelled = labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL").select("doc_id", good).dropDuplicates(["doc_id"])
-    sample = labelled.orderBy(order, "doc_id").limit(LABELLED)
-    other = docs.select("doc_id").join(labels, "doc_id", "left_anti").filter("doc_id IS NOT NULL").distinct()
-    sample = sample.union(other.orderBy(order, "doc_id").limit(UNLABELLED).select("doc_id", F.lit(None).cast("double")))
-    # At most LABELLED + UNLABELLED ids, and their features on the driver.
-    rows = (docs.select("doc_id", "text", "lang", "source").join(F.broadcast(sample), "doc_id")
-            .select("good", "text", "lang", "source").mapInArrow(_features, "good double, text array<int>, page array<int>")).toArrow()
-    known = rows.column("good").to_numpy()
-    if len(np.unique(known[~np.isnan(known)])) < 2:
+    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED)
+    docs = docs.select("doc_id", "text", "lang", "source")
+    # At most LABELLED ids, and their features on the driver.
+    rows = docs.join(F.broadcast(sample), "doc_id").drop("doc_id").mapInArrow(_features, _FEATURES).toArrow()
+    known = np.frombuffer(b"".join(rows.column("good").to_pylist()), np.float64)
+    if len(np.unique(known)) < 2:
         return None
-    parts = [rows.column(c).combine_chunks() for c in ("text", "page")]
-    views = [Rows(p.flatten().to_numpy(), np.concatenate([[0], np.cumsum(pc.list_value_length(p).to_numpy())]).astype(np.int64)) for p in parts]
-    return co_train((views[0], views[1]), known)
+    pool = docs.join(F.broadcast(sample), "doc_id", "left_anti").withColumn("good", F.lit(None).cast("double")).drop("doc_id")
+    return co_train(_views(rows), known, _teacher(stored(pool.mapInArrow(_features, _FEATURES), "unlabelled-features")))
 
 
 def _probabilities(model: Model, rows: pa.RecordBatch, texts: Texts) -> np.ndarray:
     """Three rows: by text, by page, and both together."""
     views = text_features(texts), page_features(rows, np.diff(texts.offsets))
-    own = [b[0] + b[1] * margins(v, w) for v, w, b in zip(views, (model.text, model.page), model.lines)]
+    own = [margins(v, w) for v, w in zip(views, (model.text, model.page))]
     return _chance(np.stack([*own, model.joint[0] + model.joint[1] * own[0] + model.joint[2] * own[1]]))
 
 

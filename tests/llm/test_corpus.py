@@ -160,6 +160,16 @@ def test_quality_learns_from_labels(spark, docs, none):
     assert quality_scores(none, labels).count() == 0
 
 
+def test_quality_learns_from_every_unlabelled_document(spark):
+    # Invented: the few documents of source "rare" are all poor, and none of them has a label.
+    poor = lambda k: k % 3 == 0 or k >= 24_000
+    source = lambda k: "rare" if 24_000 <= k < 24_012 else "new" if k >= 24_012 else "ab"[(k % 3 == 0) != (k % 7 == 0)]
+    docs = spark.createDataFrame([(k, "$$ ## $$ 00 11 ## $$" if poor(k) else "plain words of a text", "en", source(k), None) for k in range(24_013)], SCHEMA)
+    labels = spark.createDataFrame([(k, int(not poor(k)), 0) for k in range(600)], "doc_id long, quality int, toxic int")
+    page = {r.source: r.page_score for r in quality_scores(docs, labels).join(docs.select("doc_id", "source"), "doc_id").filter("doc_id >= 24000").collect()}
+    assert page["rare"] < page["new"] - 0.01
+
+
 def test_domain_scores_tell_the_domain(spark, none):
     texts = [(k, " ".join(np.random.default_rng(k).choice([f"{'xy'[k % 2]}{i}" for i in range(30)], 80)), None, None, None) for k in range(200)]
     scores = domain_scores(spark.createDataFrame([*texts, (500, None, None, None, None)], SCHEMA), spark.range(0, 100, 2).withColumnRenamed("id", "doc_id"))
