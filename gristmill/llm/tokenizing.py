@@ -3,7 +3,8 @@
 Byte-level tokenizers split a text into words, marks and space before they look
 at pieces of words, and the places named in ``_cuts`` always lie between two of
 these.  So a text can be cut there and each different stretch encoded once,
-which gives the ids of the whole text at a fraction of the work.
+which gives the ids of the whole text at a fraction of the work.  The names of
+added tokens, such as <|endoftext|>, have ids of their own and are never cut.
 """
 
 from __future__ import annotations
@@ -36,13 +37,14 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, ``end_id`` after each, and the number of ids per text."""
         data, offsets = texts
         begins = _cuts(data)
+        self._join_added(data, begins)
         begins[offsets[:-1]] = True
         starts = np.flatnonzero(begins[:-1])
         bounds = np.append(starts, len(data)).astype(np.int64)
@@ -57,6 +59,15 @@ class Encoder:
         ends = np.frombuffer(ends, np.int64)[text_ends + np.arange(1, len(text_ends) + 1)] // 4
         return np.frombuffer(found, np.uint32)[: ends[-1]], np.diff(ends, prepend=0)
 
+    def _join_added(self, data: np.ndarray, begins: np.ndarray) -> None:
+        """Take back cuts in the names of added tokens and next to them, as some take in the space around."""
+        text = data.tobytes()
+        for name in self.added:
+            at = text.find(name)
+            while at >= 0:
+                begins[max(at - 1, 0) : at + len(name) + 2] = False
+                at = text.find(name, at + 1)
+
     def _ids_of(self, stretches: list[bytes]) -> list[bytes]:
         """The ids of each stretch as 32-bit numbers."""
         if len(self.known) > REMEMBERED:

@@ -101,12 +101,16 @@ def test_repeated_passages(docs, rows, none):
     assert remove_repeats(none).count() == 0
 
 
-def test_token_files(docs, rows, none):
+def test_token_files(spark, rows, none):
     import os
 
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # Invented texts that name an added token.
+    named = ["end <|endoftext|> new", "<|endoftext|>", "a<|endoftext|>b\n<|endoftext|><|endoftext|>\nc", "half <|endoftext", "|> of one"]
+    rows = [*rows, *((len(rows) + k, t, None, None, None) for k, t in enumerate(named))]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
     start, want = 0, []
     for k, t, *_ in rows:
         ids = [*tokenizer.encode(t or "", add_special_tokens=False).ids, 2]
