@@ -87,21 +87,40 @@ class _Searcher:
         texts = texts_of(pa.array(items, pa.string()))
         hashes, bounds = shingles_of(words_of(texts), len(items), words)
         self.sets = [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
-        self.classes = _classes(self.sets)
+        # Items with fewer words than a shingle, by their number of words, are looked up whole.
+        n_words = np.bincount(words_of(texts).text, minlength=len(items))
+        self.short = {}
+        for n in range(1, words):
+            if len(which := np.flatnonzero(n_words == n)):
+                whole = shingles_of(words_of(texts), len(items), n)
+                found = whole[0][whole[1][which]]
+                order = np.argsort(found, kind="stable")
+                self.short[n] = found[order], which[order]
+        self.classes = _classes([s if n >= words else s[:0] for s, n in zip(self.sets, n_words)])
         self.words, self.containment = words, containment
 
     def find(self, rows: pa.RecordBatch, texts) -> list[tuple[int, int, float]]:
         """(row, item, share of the item's shingles in the row's text), in order."""
         hashes, bounds = shingles_of(words_of(texts), rows.num_rows, self.words)
         text = np.repeat(np.arange(rows.num_rows), np.diff(bounds))
-        found, own, at = [], None, -1
+        found, own, at = self._find_short(texts, rows.num_rows), None, -1
         for t, i in sorted(_candidates(hashes, text, self.classes)):
             if t != at:
                 own, at = np.unique(hashes[bounds[t] : bounds[t + 1]]), t
             share = np.isin(self.sets[i], own).mean()
             if share >= self.containment:
                 found.append((t, i, float(share)))
-        return found
+        return sorted(found)
+
+    def _find_short(self, texts, n_texts: int) -> list[tuple[int, int, float]]:
+        pairs = set()
+        for n, (items, which) in self.short.items():
+            hashes, bounds = shingles_of(words_of(texts), n_texts, n)
+            lo, hi = np.searchsorted(items, hashes, "left"), np.searchsorted(items, hashes, "right")
+            for at in np.flatnonzero(lo < hi):
+                t = int(np.searchsorted(bounds, at, "right")) - 1
+                pairs.update((t, int(i)) for i in which[lo[at] : hi[at]])
+        return [(t, i, 1.0) for t, i in pairs]
 
 
 def _passes(benchmark: DataFrame) -> Iterator[tuple[list, list[str]]]:
@@ -119,8 +138,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, words: int = 5, containm
 
     A pair is returned when at least ``containment`` of the item's different
     ``words``-word shingles are in the document.  Letters A-Z count as a-z.
-    Items of fewer words are found only in texts of just these words; NULL and
-    empty texts hold and match nothing.  Repeated rows give repeated pairs.
+    Items of fewer words are found where all their words follow one another; NULL
+    and empty texts hold and match nothing.  Repeated rows give repeated pairs.
     """
     schema = f"doc_id long, item_id {benchmark.schema['item_id'].dataType.simpleString()}, containment double"
     kind = benchmark.sparkSession.createDataFrame([], benchmark.select("item_id").schema).toArrow().schema[0].type

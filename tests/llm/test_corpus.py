@@ -141,6 +141,8 @@ def test_benchmark_items(spark, docs, none):
     items = spark.createDataFrame([("a", passage(230, 30)), ("b", passage(999, 30)), ("c", None), ("d", "")], "item_id string, text string")
     assert {(r.doc_id, r.item_id) for r in contaminated(docs, items).collect()} == {(14, "a"), (16, "a")}
     assert without_items(docs, items).count() == docs.count() - 2
+    short = spark.createDataFrame([("e", "version 2.0"), ("f", "ONE two"), ("g", "two one"), ("h", "MIT")], "item_id string, text string")
+    assert {tuple(r) for r in contaminated(docs, short).collect()} == {(15, "e", 1.0), (7, "f", 1.0), (8, "f", 1.0), (15, "h", 1.0)}
     assert contaminated(none, items).count() == contaminated(docs, items.limit(0)).count() == 0
 
 
