@@ -30,14 +30,18 @@ _KIND[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = 1
 
 
 class Encoder:
-    """Encodes blocks of texts and remembers the ids of stretches seen before."""
+    """Encodes blocks of texts and remembers the ids of stretches seen before.
 
-    def __init__(self, definition: str):
+    Without ``names``, the names of special tokens are read as plain text.
+    """
+
+    def __init__(self, definition: str, names: bool = True):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.tokenizer.encode_special_tokens = not names
+        self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()] if names else []
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,9 +107,9 @@ def _cuts(data: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def encoder(definition: str) -> Encoder:
+def encoder(definition: str, names: bool = True) -> Encoder:
     """The worker's encoder for a tokenizer definition, kept from task to task."""
-    return Encoder(definition)
+    return Encoder(definition, names)
 
 
 def tokenizer_definition(path: str | None = None) -> str:
