@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from gristmill.llm.perfect_hash import PerfectHash
 from gristmill.llm.storage import stored
-from gristmill.llm.tokenizing import encoder, tokenizer_definition
+from gristmill.llm.tokenizing import PORTION, encoder, tokenizer_definition
 from gristmill.llm.words import Texts, text_blocks
 from gristmill.sources.tables import table_path
 
@@ -134,18 +134,19 @@ class _Passes:
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Blocks of texts as ids."""
         block = TaskContext.get().partitionId() << 33
-        for rows, texts in text_blocks(batches):
+        for rows, texts in text_blocks(batches, limit=PORTION):
             a, b, n_a, n_b = tokenizers(*self.files).encode(texts)
             lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (rows.column("doc_id"), pa.array(n_a), pa.array(n_b))]
-            yield pa.RecordBatch.from_arrays([pa.array([block]), *lists, *(pa.array([x.tobytes()], pa.binary()) for x in (a, b))],
+            yield pa.RecordBatch.from_arrays([pa.array([block]), *lists, *(pa.array([pa.compress(x.tobytes(), "zstd", asbytes=True)], pa.binary()) for x in (a, b))],
                                              ["block", "doc_ids", "n_a", "n_b", "a", "b"])
             block += 1
 
     def _blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for k in range(batch.num_rows):
-                a, b = (np.frombuffer(batch.column(c)[k].as_buffer(), np.uint32) for c in "ab")
                 n_a, n_b = (batch.column(c)[k].values.to_numpy() for c in ("n_a", "n_b"))
+                a, b = (np.frombuffer(pa.decompress(batch.column(c)[k].as_buffer(), 4 * int(n.sum()), "zstd"), np.uint32)
+                        for c, n in (("a", n_a), ("b", n_b)))
                 pairs, ends, ends_a, ends_b = tokenizers(*self.files).links(a, b)
                 # Links of a text end where its last token does.
                 last = np.append(0, ends_a)[np.cumsum(n_a)]

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from gristmill.llm import huffman
 from gristmill.llm.storage import stored
-from gristmill.llm.tokenizing import encoder, tokenizer_definition
+from gristmill.llm.tokenizing import PORTION, encoder, tokenizer_definition
 from gristmill.llm.words import text_blocks
 from gristmill.session import run_folder
 from gristmill.sources.tables import table_path
@@ -47,7 +47,7 @@ def _lists(values: pa.Array) -> pa.Array:
 def _token_ids(definition: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
-        for rows, texts in text_blocks(batches):
+        for rows, texts in text_blocks(batches, limit=PORTION):
             ids, counts = encoder(definition).encode(texts, end_id)
             yield _batch(["part", "before", "doc_ids", "n_tokens", "ids"], [part], [before],
                          _lists(rows.column("doc_id")), _lists(pa.array(counts)), pa.array([ids.tobytes()], pa.binary()))

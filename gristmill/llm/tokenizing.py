@@ -18,8 +18,8 @@ import pyarrow as pa
 
 from gristmill.llm.words import Texts
 
-#: Stretches whose ids a worker remembers before it starts over (about 200 bytes each).
-REMEMBERED = 700_000
+#: Bytes of text that a worker encodes at once, and of memory for stretches it remembers before it starts over.
+PORTION, REMEMBERED = 1 << 20, 80 << 20
 
 # Kinds of bytes: 1 for ASCII letters, 2 for ASCII marks, 3 for digits and the
 # apostrophe (which can begin an ending such as 's), 0 for all others.
@@ -43,6 +43,7 @@ class Encoder:
         self.tokenizer.encode_special_tokens = not names
         self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()] if names else []
         self.known: dict[bytes, bytes] = {}
+        self.size = 0
 
     def encode(self, texts: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, ``end_id`` after each, and the number of ids per text."""
@@ -74,11 +75,13 @@ class Encoder:
 
     def _ids_of(self, stretches: list[bytes]) -> list[bytes]:
         """The ids of each stretch as 32-bit numbers."""
-        if len(self.known) > REMEMBERED:
+        if self.size > REMEMBERED:
             self.known.clear()
+            self.size = 0
         new = [s for s in stretches if s not in self.known]
         encoded = self.tokenizer.encode_batch_fast([s.decode() for s in new], add_special_tokens=False)
         self.known.update(zip(new, (array("I", e.ids).tobytes() for e in encoded)))
+        self.size += sum(map(len, new)) * 3 + len(new) * 180  # about a third as many ids as bytes, and what Python adds
         return [self.known[s] for s in stretches]
 
 
