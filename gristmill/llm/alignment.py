@@ -42,25 +42,26 @@ _FIGURES = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_
 
 
 class Tokenizers:
-    """Two tokenizers and the bytes of their tokens."""
+    """Two tokenizers that encode the same texts."""
 
     def __init__(self, definition: str, model: bytes):
         from sentencepiece import SentencePieceProcessor
 
         self.first = encoder(definition, names=False)
         self.second = SentencePieceProcessor(model_proto=model)
+        ids = range(self.second.vocab_size())
+        self.bytes_b = pa.array([bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("\u2581", " ").encode()
+                                 for i, p in zip(ids, map(self.second.id_to_piece, ids))], pa.large_binary())
+
+    def sizes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Bytes of each token of both; names of special tokens never occur and have none."""
         letters = _byte_letters()
         vocabulary = self.first.tokenizer.get_vocab()
         special = {t.content for t in self.first.tokenizer.get_added_tokens_decoder().values()}
-        self.size_a = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        size_a = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, i in vocabulary.items():
-            self.size_a[i] = 0 if token in special else len(bytes(letters[c] for c in token))
-        ids = range(self.second.vocab_size())
-        self.bytes_b = pa.array([bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("\u2581", " ").encode()
-                                 for i, p in zip(ids, map(self.second.id_to_piece, ids))], pa.large_binary())
-        self.size_b = np.diff(np.frombuffer(self.bytes_b.buffers()[1], np.int64))
-        # Every id as text with each mark that can follow it in a list of groups.
-        self.listed = pa.array([f"{i}{mark}" for i in range(max(len(self.size_a), len(self.size_b))) for mark in ",|;"], pa.large_string())
+            size_a[i] = 0 if token in special else len(bytes(letters[c] for c in token))
+        return size_a, np.diff(np.frombuffer(self.bytes_b.buffers()[1], np.int64))
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, ...]:
         """Ids by the first and second tokenizer, and their numbers for each text.
@@ -80,6 +81,13 @@ class Tokenizers:
         same = np.array([j - i > 1 and spelled[k:m] == text[i:j] for i, j, k, m in zip([0, *ends], ends, [0, *to], to)])
         return a[np.repeat(same, n_a)], b[np.repeat(same, n_b)], n_a * same, n_b * same
 
+
+class Aligner:
+    """Lays the tokens of two tokenizers over each other, knowing only how many bytes each has."""
+
+    def __init__(self, size_a: np.ndarray, size_b: np.ndarray):
+        self.size_a, self.size_b = size_a, size_b
+
     def links(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, ...]:
         """Where tokens of ``a`` and ``b`` overlap: the id pair and end byte of each such place."""
         ends_a, ends_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
@@ -97,7 +105,13 @@ class Tokenizers:
         order = np.empty(len(a) + len(b), np.int64)
         order[np.arange(len(a)) + np.append(0, np.flatnonzero(last_b) + 1)[group_a]] = 3 * a.astype(np.int64) + last_a
         order[np.arange(len(b)) + (np.flatnonzero(last_a) + 1)[group_b]] = 3 * b.astype(np.int64) + 2 * last_b
-        return _taken(self.listed, order, to)
+        return _taken(_listed(max(len(self.size_a), len(self.size_b))), order, to)
+
+
+@lru_cache(maxsize=1)
+def _listed(n: int) -> pa.Array:
+    """Every id as text with each mark that can follow it in a list of groups."""
+    return pa.array([f"{i}{mark}" for i in range(n) for mark in ",|;"], pa.large_string())
 
 
 def _byte_letters() -> dict[str, int]:
@@ -125,21 +139,24 @@ def tokenizers(definition: str, model: bytes) -> Tokenizers:
     return Tokenizers(definition, model)
 
 
-class _Passes:
-    """What tasks do with blocks of texts."""
-
-    def __init__(self, definition: str, model: bytes):
-        self.files = definition, model
-
-    def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Blocks of texts as ids."""
+def _encode(definition: str, model: bytes):
+    """Blocks of texts as ids."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 33
         for rows, texts in text_blocks(batches, limit=PORTION):
-            a, b, n_a, n_b = tokenizers(*self.files).encode(texts)
+            a, b, n_a, n_b = tokenizers(definition, model).encode(texts)
             lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (rows.column("doc_id"), pa.array(n_a), pa.array(n_b))]
             yield pa.RecordBatch.from_arrays([pa.array([block]), *lists, *(pa.array([pa.compress(x.tobytes(), "zstd", asbytes=True)], pa.binary()) for x in (a, b))],
                                              ["block", "doc_ids", "n_a", "n_b", "a", "b"])
             block += 1
+    return run
+
+
+class _Passes:
+    """What tasks do with blocks of ids."""
+
+    def __init__(self, aligner: Aligner):
+        self.aligner = aligner
 
     def _blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
@@ -147,7 +164,7 @@ class _Passes:
                 n_a, n_b = (batch.column(c)[k].values.to_numpy() for c in ("n_a", "n_b"))
                 a, b = (np.frombuffer(pa.decompress(batch.column(c)[k].as_buffer(), 4 * int(n.sum()), "zstd"), np.uint32)
                         for c, n in (("a", n_a), ("b", n_b)))
-                pairs, ends, ends_a, ends_b = tokenizers(*self.files).links(a, b)
+                pairs, ends, ends_a, ends_b = self.aligner.links(a, b)
                 # Links of a text end where its last token does.
                 last = np.append(0, ends_a)[np.cumsum(n_a)]
                 yield batch.slice(k, 1), a, b, n_a, n_b, pairs, ends_a, ends_b, np.searchsorted(ends, last, "right")
@@ -182,7 +199,7 @@ class _Passes:
             for row, a, b, n_a, n_b, pairs, ends_a, ends_b, to in self._blocks(batches):
                 at = table.value.find(pairs)
                 shared = np.isin(ends_a, ends_b, assume_unique=True)
-                groups, ends = tokenizers(*self.files).groups(a, b, ends_a, ends_b, np.cumsum(n_a + n_b))
+                groups, ends = self.aligner.groups(a, b, ends_a, ends_b, np.cumsum(n_a + n_b))
                 digests = [hashlib.sha256(groups[i : j - 1]).hexdigest() if j > i else "" for i, j in zip([0, *ends], ends)]
                 figures = [n_a, n_b, _per_text(shared, np.cumsum(n_a)), np.diff(to, prepend=0), _per_text(best[at], to), _per_text(count[at], to)]
                 yield pa.RecordBatch.from_arrays(
@@ -234,8 +251,9 @@ def token_links(docs: DataFrame, tokenizer_file: str | None = None, model_file:
     """
     sc = docs.sparkSession.sparkContext
     with open(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
-        passes = _Passes(tokenizer_definition(tokenizer_file), f.read())
-    tokens = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(passes.encode, _TOKENS), "token-ids")
+        files = tokenizer_definition(tokenizer_file), f.read()
+    passes = _Passes(Aligner(*Tokenizers(*files).sizes()))
+    tokens = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_encode(*files), _TOKENS), "token-ids")
     pairs = stored(tokens.mapInArrow(passes.pairs, "pair long").distinct(), "token-pairs")
     found = []
     for low, high in _ranges(pairs):
