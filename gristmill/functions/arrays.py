@@ -43,14 +43,17 @@ def matrix_column(col: Column, column: int) -> Column:
 
 
 def array_shape(col: Column, depth: int) -> Column:
-    """Sizes along the first ``depth`` levels (outer level first), taken from
-    each level's first element."""
-    sizes = []
-    level = col
-    for _ in range(depth):
-        sizes.append(F.size(level))
-        level = F.get(level, 0)
-    return F.array(*sizes)
+    """Sizes along the first ``depth`` levels of a nested array, outer level first.
+
+    A level has a size if all its arrays agree in it; it is NULL where they
+    differ (a ragged array) or where there are none (the level above has size 0).
+    """
+    sizes, level = [F.size(col)], col
+    for _ in range(depth - 1):
+        found = F.array_distinct(F.transform(level, F.size))
+        sizes.append(F.when(F.size(found) == 1, F.get(found, 0)))
+        level = F.flatten(level)
+    return F.when(col.isNotNull(), F.array(*sizes))
 
 
 def dot(a: Column, b: Column) -> Column:
@@ -83,7 +86,7 @@ def vectors_orthogonal(angle: Column, tol: float = 0.01) -> Column:
     return F.when(angle.isNotNull(), F.abs(F.lit(math.pi / 2) - angle) < F.lit(tol))
 
 
-def matrix_row_dot(col: Column, i: int, j: int) -> Column:
+def matrix_row_dot(col: Column, i: int | Column, j: int | Column) -> Column:
     """Dot product of rows ``i`` and ``j`` of a matrix, zero-based."""
     return dot(F.get(col, i), F.get(col, j))
 

@@ -40,12 +40,13 @@ def convert_temperature(col: Column, src: str, dst: str) -> Column:
 
 
 def parse_number(col: Column) -> Column:
-    """Text to double; blank or non-numeric text gives NULL.
+    """Text to double; blank or non-numeric text gives NULL, and so does a number too large for a double.
 
     The cast alone would also take type suffixes ("34f") and names ("NaN", "Infinity").
     """
     text = F.trim(col)
-    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text).try_cast("double")
+    number = F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text).try_cast("double")
+    return F.when(F.abs(number) < F.lit(math.inf), number)
 
 
 def to_decimal(col: Column, precision: int = 18, scale: int = 2) -> Column:

@@ -10,10 +10,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gristmill.plans import adverse_reports, bottles, cells, film_rental, game_purchases, listings, loans, temperatures, weather
+from gristmill.plans import adverse_reports, bottles, cells, events, film_rental, game_purchases, listings, loans, temperatures, vectors, weather
 from gristmill.streaming import jobs as streams
 
-_MODULES = [film_rental, game_purchases, listings, loans, adverse_reports, weather, temperatures, bottles, cells]
+_MODULES = [film_rental, game_purchases, listings, loans, adverse_reports, weather, temperatures, bottles, cells, events, vectors]
 _STREAMS = ["rental_current_state", "rental_daily_stream", "report_stream_daily", "station_daily_stream"]
 
 

@@ -111,14 +111,36 @@ def label_encode(df: DataFrame, cols: Sequence[str], suffix: str = "_code") -> D
     return out
 
 
-def one_hot(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
-    """The indicators that are 1, in long form: ``key, column_name, level``.
+def level_columns(df: DataFrame, cols: Sequence[str]) -> dict[tuple[str, str], str]:
+    """A column name for each level of ``cols``: ``(column, level) -> <column>_<level>``.
 
-    Indicators not listed are 0, so a column can have any number of levels and
-    none has to be known beforehand.  A NULL has no level.
+    Levels come in code-point order.  Spark doesn't tell capitals in column
+    names apart, so a name that is taken gets a number.  Only the distinct
+    levels reach the driver, which needs them as names.
     """
-    held = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("level")) for c in cols])
-    return df.select(key, F.inline(held)).filter(F.col("level").isNotNull())
+    held = F.array(*[F.struct(F.lit(k).alias("at"), F.col(c).cast("string").alias("level")) for k, c in enumerate(cols)])
+    rows = df.select(F.inline(held)).filter(F.col("level").isNotNull()).distinct().collect()
+    names, taken = {}, {c.lower() for c in df.columns}
+    for at, level in sorted(map(tuple, rows)):
+        name = base = f"{cols[at]}_{level}"
+        n = 1
+        while name.lower() in taken:
+            n += 1
+            name = f"{base}_{n}"
+        taken.add(name.lower())
+        names[cols[at], level] = name
+    return names
+
+
+def one_hot(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Replace ``cols`` by one 0/1 column for each of their levels, however many.
+
+    A row with NULL has 0 in all columns of that column's levels.
+    """
+    names = level_columns(df, cols)
+    text = {c: F.col(c).cast("string") for c in cols}
+    held = [F.coalesce(text[c] == F.lit(level), F.lit(False)).cast("int").alias(name) for (c, level), name in names.items()]
+    return df.select(*[F.col(f"`{c}`") for c in df.columns if c not in cols], *held)
 
 
 def standard_scale(df: DataFrame, cols: Sequence[str], suffix: str = "") -> DataFrame:

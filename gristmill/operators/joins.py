@@ -27,18 +27,19 @@ def join_bridge(left: DataFrame, bridge: DataFrame, right: DataFrame, left_key:
     return left.join(bridge, left_key).join(right, right_key)
 
 
-def join_fanout(left: DataFrame, right: DataFrame, key: str, measure: str | None = None) -> DataFrame:
+def join_fanout(left: DataFrame, right: DataFrame, key: str, measures: Sequence[str] = (), by: str | None = None) -> DataFrame:
     """Join where the key repeats on both sides, so rows multiply.
 
-    With ``measure`` the result is the summed ``measure`` of ``left`` times the
-    number of matching ``right`` rows per key -- the multiplied total -- with
-    both sides aggregated before the join, so no pair of rows is formed.
+    With ``measures`` the result is their sums over the joined rows for each
+    value of ``by``, a column of ``right`` (or of the key itself).  Both sides
+    are reduced to a row per key first, so no pair of their rows is ever made.
     """
-    if measure is None:
+    if not measures:
         return left.join(right, key)
-    l_tot = left.groupBy(key).agg(F.sum(measure).alias("_sum"))
-    r_cnt = right.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return l_tot.join(r_cnt, key).select(key, (F.col("_sum") * F.col("_n")).alias(measure))
+    by = by or key
+    totals = left.groupBy(key).agg(*[F.sum(m).alias(m) for m in measures])
+    times = right.groupBy(*dict.fromkeys([key, by])).agg(F.count(F.lit(1)).alias("_n"))
+    return times.join(totals, key).groupBy(by).agg(*[F.sum(F.col(m) * F.col("_n")).alias(m) for m in measures])
 
 
 def join_left(parent: DataFrame, child: DataFrame, key: str | Sequence[str]) -> DataFrame:

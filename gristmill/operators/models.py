@@ -79,6 +79,33 @@ def zscore_columns(df: DataFrame, cols: Sequence[str], stats_from: DataFrame | N
     }
 
 
+def logistic_fit(df: DataFrame, cols: Sequence[str], label: str, penalty: float = 0.0) -> tuple[float, np.ndarray]:
+    """Intercept and coefficients that minimise the mean log loss plus ``penalty`` times the sum of squared coefficients.
+
+    ``label`` is 0 or 1.  Tasks sum the gradient over their rows, and only such
+    sums reach the driver, pass after pass.  Without rows all are 0.  With one
+    label only the intercept is infinite, so all rows are given that label.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+
+    rows = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(df).select("_features", F.col(label).cast("double").alias("_label"))
+    if rows.isEmpty():
+        return 0.0, np.zeros(len(cols))
+    # This model's penalty is half its parameter times the squares.
+    model = LogisticRegression(featuresCol="_features", labelCol="_label", regParam=2 * penalty, standardization=False, family="binomial",
+                               tol=1e-10, maxIter=500).fit(rows)
+    return float(model.intercept), model.coefficients.toArray()
+
+
+def logistic_value(values: Sequence[Column], intercept: float, weights: Sequence[float]) -> Column:
+    """Probability of label 1 from a logistic model."""
+    total = F.lit(float(intercept))
+    for x, w in zip(values, weights):
+        total = total + x * F.lit(float(w))
+    return 1.0 / (1.0 + F.exp(-total))
+
+
 def correlation_eigen(df: DataFrame, cols: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """Eigenvalues (descending) and unit eigenvectors (as columns) of the
     Pearson correlation matrix of ``cols``.

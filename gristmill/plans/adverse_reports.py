@@ -24,7 +24,8 @@ from gristmill.operators.distribution import density_curve, grouped_histogram
 from gristmill.operators.features import fit_row
 from gristmill.operators.order import edge_rows, top_k
 from gristmill.session import run_folder
-from gristmill.sources.documents import child_table
+from gristmill.sources.documents import broken_replies, child_table, read_json_counts, read_json_records
+from gristmill.sources.schemas import TABLES
 from gristmill.sources.tables import read_table
 
 YEARS_UNIT = "year(s)"
@@ -74,8 +75,14 @@ def report_normalize(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Returns the report table.
     """
     out_dir = out_dir or run_folder(spark, "report_normalize")
-    reports(spark, data_dir).write.mode("errorifexists").parquet(f"{out_dir}/documents")
-    docs = spark.read.parquet(f"{out_dir}/documents")
+    _write_report_tables(reports(spark, data_dir), out_dir)
+    return spark.read.parquet(f"{out_dir}/report")
+
+
+def _write_report_tables(documents: DataFrame, out_dir: str) -> None:
+    """Write distinct reports as a report table and one table for each of their arrays."""
+    documents.write.mode("errorifexists").parquet(f"{out_dir}/documents")
+    docs = documents.sparkSession.read.schema(documents.schema).parquet(f"{out_dir}/documents")
     c = F.col("consumer")
     report = docs.select(
         "report_number",
@@ -93,7 +100,49 @@ def report_normalize(spark: SparkSession, data_dir: str, out_dir: str | None = N
     child_table(docs, "report_number", "reactions", "reaction").write.mode("errorifexists").parquet(f"{out_dir}/reaction")
     child_table(docs, "report_number", "outcomes", "outcome").write.mode("errorifexists").parquet(f"{out_dir}/outcome")
     child_table(docs, "report_number", "products").write.mode("errorifexists").parquet(f"{out_dir}/product")
-    return spark.read.parquet(f"{out_dir}/report")
+
+
+def ingest_report_replies(replies: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Turn stored search replies into report tables; returns the product table.
+
+    ``replies`` has ``date_created`` and ``body``, a JSON text whose array
+    ``results`` holds that day's reports.  Writes the tables that
+    :func:`report_normalize` describes and, as ``broken``, the replies that
+    aren't valid JSON, of which nothing else is kept.  Reports that came more
+    than once count once.  Products have their role and brand written for
+    display; a missing product gives no row but keeps its place.
+    """
+    spark = replies.sparkSession
+    out_dir = out_dir or run_folder(spark, "report_replies")
+    broken_replies(replies, "body").write.parquet(f"{out_dir}/broken")
+    found = read_json_records(replies, "body", TABLES["adverse_report"]).filter(F.col("report_number").isNotNull())
+    _write_report_tables(drop_copies(found, ["report_number"]), out_dir)
+    docs = spark.read.parquet(f"{out_dir}/documents")
+    products = docs.select("report_number", F.posexplode("products").alias("position", "_p")).filter(F.col("_p").isNotNull())
+    return products.select("report_number", "position", *[title_case(F.col(f"_p.{c}")).alias(c) for c in ("role", "name_brand")],
+                           "_p.industry_code", "_p.industry_name")
+
+
+def reaction_trends(replies: DataFrame) -> DataFrame:
+    """Each reaction's share of a year's reports, for every year since it was first reported.
+
+    ``replies`` has ``year`` and ``body``, a JSON text with the year's ``total``
+    and ``results``, the number of reports of each term.  Terms count together
+    where they differ in case alone.  A year without a reply has no reports, and
+    neither a share nor a change to or from it.
+    """
+    totals = replies.select("year", F.coalesce(F.get_json_object("body", "$.total").cast("long"), F.lit(0)).alias("year_reports"))
+    counts = read_json_counts(replies, "body", title=True, keep=["year"])
+    last = totals.filter(F.col("year_reports") > 0).select(F.max("year")).scalar()
+    # A reaction has one count a year, so its years fit one row.
+    known = counts.groupBy(F.col("term").alias("reaction")).agg(
+        F.map_from_entries(F.collect_list(F.struct("year", "count"))).alias("_counts"), F.min("year").alias("_first"))
+    years = known.select("reaction", "_counts", F.explode(F.sequence("_first", F.greatest(last, "_first"))).alias("year"))
+    rows = years.select("reaction", "year", F.coalesce(F.element_at("_counts", F.col("year")), F.lit(0).cast("long")).alias("reports"))
+    rows = rows.join(totals, "year", "left").withColumn("year_reports", F.coalesce("year_reports", F.lit(0).cast("long")))
+    rows = rows.withColumn("share", F.when(F.col("year_reports") > 0, F.col("reports") / F.col("year_reports")))
+    before = F.lag("share").over(Window.partitionBy("reaction").orderBy("year"))
+    return rows.select("reaction", "year", "reports", "year_reports", "share", (F.col("share") - before).alias("share_change"))
 
 
 def _daily(spark: SparkSession, data_dir: str) -> DataFrame:

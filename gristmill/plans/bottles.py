@@ -119,8 +119,9 @@ def regression_comparison(spark: SparkSession, data_dir: str, seed: int = 0, fra
             F.count(F.lit(1)).alias("n"), F.avg(err * err).alias("mse"), F.var_pop("y").alias("_v"),
         ).select(F.lit(name).alias("model"), "split", "n", "mse",
                  F.when(F.col("_v") > 0, F.lit(1.0) - F.col("mse") / F.col("_v")).alias("r2")))
-    out = parts[0]
-    for p in parts[1:]:
+    # Without enough different bottles to fit a model there are no rows.
+    out = spark.createDataFrame([], "model string, split string, n long, mse double, r2 double")
+    for p in parts:
         out = out.unionByName(p)
     return out
 

@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristmill.functions.arrays import dot, vector_angle, vectors_orthogonal
-from gristmill.operators.models import pca_project, pca_variance, zscore_columns
+from gristmill.operators.features import hash_split
+from gristmill.operators.models import logistic_fit, logistic_value, pca_project, pca_variance, zscore_columns
 from gristmill.operators.order import with_positions
 from gristmill.sources.schemas import CELL_FEATURES
 from gristmill.sources.tables import read_table
 
 FEATURES = list(CELL_FEATURES)
+# Weight of the squared coefficients in the fit of diagnoses, beside the mean loss.
+PENALTY = 0.005
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +81,21 @@ def feature_stats_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.select("label", F.explode(F.array(*entries)).alias("_e")).select("label", "_e.*")
 
 
+def diagnosis_predictions(spark: SparkSession, data_dir: str, seed: int = 0, fraction: float = 0.8) -> DataFrame:
+    """Each sample's diagnosis beside the one that a logistic model predicts.
+
+    The measures are scaled, and the model fitted, on the training samples only.
+    """
+    cells = _cells(spark, data_dir).withColumn("split", hash_split(F.col("sample_id"), seed, fraction))
+    train = cells.filter(F.col("split") == "train")
+    z = zscore_columns(cells, FEATURES, stats_from=train)
+    intercept, weights = logistic_fit(train.select("label", *[z[f].alias(f) for f in FEATURES]), FEATURES, "label", penalty=PENALTY)
+    p = logistic_value([z[f] for f in FEATURES], intercept, weights)
+    named = lambda malignant: F.when(malignant, "Malignant").otherwise("Benign")
+    return (cells.select("sample_id", "split", named(F.col("label") == 1).alias("diagnosis"), p.alias("probability"))
+            .withColumn("predicted", named(F.col("probability") >= 0.5)))
+
+
 CELL_STANDARDIZE_SQL = "\nUNION ALL\n".join(
     f"SELECT sample_id, '{f}' AS feature, CASE WHEN stddev_pop({f}) OVER () > 0 THEN ({f} - avg({f}) OVER ()) / stddev_pop({f}) OVER () ELSE 0.0 END AS z FROM cell_sample"
     for f in FEATURES

@@ -20,6 +20,7 @@ from gristmill.functions.numbers import to_decimal
 from gristmill.functions.text import concat_text
 from gristmill.operators.aggregate import most_frequent, with_share
 from gristmill.operators.changes import current_rows_where, drop_copies, latest_by
+from gristmill.operators.joins import join_fanout
 from gristmill.operators.order import percentile_bucket
 from gristmill.session import run_folder
 from gristmill.sources.files import publish_result, write_csv
@@ -298,6 +299,26 @@ def payment_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/disposition=quarantined")
 
 
+def actor_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films, rentals and payments per actor; each counts in full for every actor of a film.
+
+    Namesakes with different ids stay apart; of several spellings of one
+    actor's name the first in code-point order is shown.  Actors whose films
+    were never rented or paid for have 0.
+    """
+    film = read_table(spark, data_dir, "film").select("film_id", F.explode("actors").alias("_a"))
+    cast = film.filter(F.col("_a.actor_id").isNotNull()).select("film_id", "_a.actor_id", concat_text(F.col("_a.first_name"), F.col("_a.last_name")).alias("actor"))
+    actors = cast.groupBy("actor_id").agg(F.min("actor").alias("actor"), F.count_distinct("film_id").alias("films"))
+    payments = drop_copies(read_table(spark, data_dir, "payment").select("payment_id", "rental_id", "amount"), ["payment_id"])
+    paid = payments.filter(F.col("rental_id").isNotNull()).groupBy("rental_id").agg(F.sum("amount").alias("revenue"))
+    rentals = current_rentals(spark, data_dir, ["film_id"]).join(paid, "rental_id", "left")
+    rentals = rentals.select("film_id", F.lit(1).alias("rentals"), F.coalesce("revenue", F.lit(0)).alias("revenue"))
+    totals = join_fanout(rentals, cast.select("film_id", "actor_id").distinct(), "film_id", ["rentals", "revenue"], by="actor_id")
+    return actors.join(totals, "actor_id", "left").select(
+        "actor_id", "actor", "films", F.coalesce("rentals", F.lit(0)).cast("long").alias("rentals"),
+        to_decimal(F.coalesce("revenue", F.lit(0))).alias("revenue"))
+
+
 STAFF_ROSTER_SQL = "SELECT staff_id, first_name, last_name, email, address, city, country FROM staff"
 
 # Reference SQL (DuckDB dialect) over views named after the tables; each
@@ -455,3 +476,15 @@ FROM (SELECT r.customer_id, r.rental_id, f.title, f.replacement_cost, CAST(r.ren
       FROM ({CURRENT_RENTAL_SQL}) r JOIN film f USING (film_id) WHERE r.return_date IS NULL) l
 JOIN renter n USING (customer_id) WHERE due < DATE '2025-12-31' GROUP BY ALL
 """
+
+ACTOR_EARNINGS_SQL = """
+WITH a AS (SELECT DISTINCT film_id, unnest(actors) AS a FROM film),
+c AS (SELECT film_id, a.actor_id AS actor_id, coalesce(a.first_name, '') || ' ' || coalesce(a.last_name, '') AS actor FROM a WHERE a.actor_id IS NOT NULL),
+r AS (SELECT rental_id, arg_max(film_id, updated_at) AS film_id FROM rental GROUP BY rental_id),
+p AS (SELECT rental_id, sum(amount) AS amount FROM (SELECT DISTINCT ON (payment_id) * FROM payment) GROUP BY rental_id),
+t AS (SELECT actor_id, count(*) AS rentals, sum(amount) AS revenue
+      FROM (SELECT DISTINCT film_id, actor_id FROM c) JOIN r USING (film_id) LEFT JOIN p USING (rental_id) GROUP BY actor_id)
+SELECT actor_id, min(actor) AS actor, count(DISTINCT film_id)::BIGINT AS films, coalesce(any_value(rentals), 0)::BIGINT AS rentals,
+  coalesce(any_value(revenue), 0)::DECIMAL(18, 2) AS revenue
+FROM c LEFT JOIN t USING (actor_id) GROUP BY actor_id
+"""

@@ -10,8 +10,9 @@ from gristmill.functions.text import normalize_title
 from gristmill.operators.aggregate import group_column_counts, null_profile, quantile_iqr
 from gristmill.operators.changes import drop_copies
 from gristmill.operators.distribution import correlation_matrix, grouped_histogram
-from gristmill.operators.features import drop_columns, drop_missing, fill_missing, label_codes, one_hot
+from gristmill.operators.features import drop_columns, drop_missing, fill_missing, label_codes, label_encode, one_hot
 from gristmill.operators.reshape import map_groups
+from gristmill.session import run_folder
 from gristmill.sources.tables import read_table
 
 # US regions by two-letter state code.
@@ -75,8 +76,8 @@ def loan_label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loan_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned loans with one 0/1 column per level of the six categorical columns."""
-    return one_hot(loan_clean(spark, data_dir), "loan_id", ONE_HOT)
+    """Cleaned loans with one 0/1 column per level of the six categorical columns, which it replaces."""
+    return one_hot(loan_clean(spark, data_dir), ONE_HOT)
 
 
 def loan_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,17 +116,23 @@ def loan_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quantile_iqr(loans(spark, data_dir), MEASURES)
 
 
-def loan_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole preparation as one model-ready table: cleaned loans with region,
-    integer codes for state, purpose and grade, and the levels whose indicators are 1."""
+def loan_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole preparation, written as three tables; returns the first.
+
+    ``loans`` has the cleaned loans, ready for a model: their region, integer
+    codes for state, purpose and grade, and a 0/1 column for each level of the
+    other categories.  ``correlations`` has Pearson's r for all pairs of
+    measures, ``amounts_by_region`` a histogram of loan amounts for each region.
+    """
+    out_dir = out_dir or run_folder(spark, "loan_features")
     clean = loan_clean(spark, data_dir).withColumn("region", region_of(F.col("state")))
-    codes = label_codes(clean.select(*LABEL_ENCODED), LABEL_ENCODED)
-    out = clean
-    for c in LABEL_ENCODED:
-        table = codes.filter(F.col("column_name") == c).select(F.col("value").alias(c), F.col("code").alias(f"{c}_code"))
-        out = out.join(table, c, "left")
-    levels = F.array(*[F.concat_ws("=", F.lit(c), F.col(c).cast("string")) for c in ONE_HOT])
-    return out.withColumn("indicators", levels).drop(*ONE_HOT)
+    clean.write.parquet(f"{out_dir}/clean")
+    clean = spark.read.schema(clean.schema).parquet(f"{out_dir}/clean")
+    one_hot(label_encode(clean, LABEL_ENCODED), ONE_HOT).write.parquet(f"{out_dir}/loans")
+    correlation_matrix(clean, MEASURES).write.parquet(f"{out_dir}/correlations")
+    regional = clean.select("region", "loan_amount").filter(F.col("region").isNotNull())
+    grouped_histogram(regional, "loan_amount", ["region"], 10, count_name="loans").write.parquet(f"{out_dir}/amounts_by_region")
+    return spark.read.parquet(f"{out_dir}/loans")
 
 
 _LOANS_SQL = "(SELECT DISTINCT * FROM loan)"

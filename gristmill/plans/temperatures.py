@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gristmill.functions.arrays import matrix_elementwise, matrix_row_dot, matrix_select
 from gristmill.functions.dates import day_of_year, parse_timestamp
 from gristmill.functions.numbers import celsius_from_fahrenheit, fahrenheit_from_kelvin
 from gristmill.operators.ranges import join_opposed
@@ -101,6 +102,38 @@ def climate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.select("station_id", F.explode(F.array(*entries)).alias("_e")).select("station_id", "_e.*")
 
 
+def year_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month of a station's year was from usual there, and which other year deviated most alike.
+
+    A station's readings form a matrix with a row per year and a column per
+    month.  Usual is the mean of a column, each year weighing the same.  Years
+    are alike by the dot product of their rows, in which unknown months are 0.
+    """
+    months = range(1, 13)
+    r = readings(spark, data_dir).filter(F.col("temp_f").isNotNull())
+    month = F.month("reading_time")
+    sums = [F.sum(F.when(month == m, F.col("temp_f")).otherwise(0.0)) for m in months]
+    counts = [F.count_if(month == m).cast("double") for m in months]
+    years = r.groupBy("station_id", F.year("reading_time").alias("year")).agg(F.array(*sums).alias("sums"), F.array(*counts).alias("counts"))
+    # A row per year of one station: some dozens, whatever the number of readings.
+    matrix = years.groupBy("station_id").agg(F.sort_array(F.collect_list(F.struct("year", "sums", "counts"))).alias("_y"))
+    # A month without readings divides by zero and is NULL.
+    matrix = matrix.select("station_id", F.col("_y.year").alias("years"), matrix_elementwise(F.col("_y.sums"), F.col("_y.counts")).alias("means"))
+    known = lambda m: F.filter(matrix_select("means", column=m), lambda x: x.isNotNull())
+    mean = lambda xs: F.try_divide(F.aggregate(xs, F.lit(0.0), lambda total, x: total + x), F.size(xs))
+    matrix = matrix.withColumn("usual", F.array(*[mean(known(m)) for m in range(12)]))
+    matrix = matrix.withColumn("anomalies", F.transform("means", lambda row: F.zip_with(row, F.col("usual"), lambda x, u: x - u)))
+    matrix = matrix.withColumn("deviations", F.transform("anomalies", lambda row: F.transform(row, lambda x: F.coalesce(x, F.lit(0.0)))))
+    rows = matrix.select("station_id", "years", "anomalies", "deviations", F.posexplode("years").alias("at", "year"))
+    others = F.sequence(F.lit(0), F.size("years") - 1)
+    likeness = F.transform(others, lambda other: F.when(other != F.col("at"), matrix_row_dot(F.col("deviations"), F.col("at"), other)))
+    rows = rows.withColumn("likeness", likeness).withColumn("most", F.array_max("likeness"))
+    like = F.array_position(F.transform("likeness", lambda x: F.coalesce(x >= F.col("most") - 1e-9, F.lit(False))), True).cast("int") - 1
+    rows = rows.withColumn("like", F.when(F.col("most").isNotNull(), like))
+    return rows.select("station_id", "year", *[F.get(F.get("anomalies", F.col("at")), m - 1).alias(f"m{m:02}") for m in months],
+                       F.get("years", F.col("like")).alias("like_year"), F.get("likeness", F.col("like")).alias("likeness"))
+
+
 _READINGS_SQL = """
 SELECT station_id, city, strptime(reading_time, '%Y-%m-%d %H:%M:%S') AS ts, temp_k, 1.8 * temp_k - 459.67 AS f FROM temp_reading
 """
@@ -134,3 +167,18 @@ WITH s AS (SELECT station_id, avg(CASE WHEN month(ts) IN (6, 7, 8) THEN temp_k E
 SELECT a.station_id AS station_a, b.station_id AS station_b, a.su AS summer_a, b.su AS summer_b, a.wi AS winter_a, b.wi AS winter_b
 FROM s a JOIN s b ON a.su > b.su AND a.wi < b.wi
 """
+
+YEAR_ANOMALIES_SQL = f"""
+WITH c AS (SELECT station_id, year(ts) AS y, month(ts) AS m, avg(f) AS v FROM ({_READINGS_SQL}) WHERE f IS NOT NULL GROUP BY ALL),
+a AS (SELECT station_id, y, m, v - avg(v) OVER (PARTITION BY station_id, m) AS d FROM c),
+years AS (SELECT DISTINCT station_id, y FROM a),
+l AS (SELECT p.station_id, p.y, q.y AS o, coalesce(sum(pa.d * qa.d), 0) AS likeness
+      FROM years p JOIN years q ON p.station_id = q.station_id AND p.y <> q.y
+      JOIN a pa ON pa.station_id = p.station_id AND pa.y = p.y
+      LEFT JOIN a qa ON qa.station_id = q.station_id AND qa.y = q.y AND qa.m = pa.m GROUP BY ALL),
+best AS (SELECT station_id, y, min(o) AS like_year, arg_min(likeness, o) AS likeness
+         FROM (SELECT *, max(likeness) OVER (PARTITION BY station_id, y) AS most FROM l) WHERE likeness >= most - 1e-9 GROUP BY ALL)
+SELECT a.station_id, a.y::INTEGER AS year, {", ".join(f"max(d) FILTER (m = {m}) AS m{m:02}" for m in range(1, 13))},
+  any_value(like_year)::INTEGER AS like_year, any_value(likeness) AS likeness
+FROM a LEFT JOIN best b ON a.station_id = b.station_id AND a.y = b.y GROUP BY a.station_id, a.y
+"""

@@ -70,19 +70,34 @@ def extract_json_fields(body: Column, schema: StructType | str, paths: Mapping[s
     return F.coalesce(present, F.lit(False)), fields
 
 
-def read_json_records(df: DataFrame, col: str, record_schema: StructType | str, field: str = "results") -> DataFrame:
-    """One row per element of a stored response's ``results`` array (none when
-    it is absent, empty or the text is not valid JSON)."""
+def read_json_records(df: DataFrame, col: str, record_schema: StructType | str, field: str = "results",
+                      keep: Sequence[str] = ()) -> DataFrame:
+    """One row per element of the array ``field`` in stored JSON replies, beside the columns ``keep``.
+
+    Replies that aren't valid JSON give no rows, not even for elements that
+    could be read before the break; :func:`broken_replies` has these.  Neither
+    do NULL elements.
+    """
     record = StructType.fromDDL(record_schema) if isinstance(record_schema, str) else record_schema
     schema = StructType([StructField(field, ArrayType(record))])
-    parsed = F.from_json(F.col(col), schema)
-    return df.select(F.inline(parsed.getField(field)))
+    elements = F.from_json(F.when(is_json(F.col(col)), F.col(col)), schema).getField(field)
+    return df.select(*keep, F.explode(elements).alias("_e")).filter(F.col("_e").isNotNull()).select(*keep, "_e.*")
+
 
+def broken_replies(df: DataFrame, col: str) -> DataFrame:
+    """The rows whose reply isn't valid JSON, a missing one included."""
+    return df.filter(~F.coalesce(is_json(F.col(col)), F.lit(False)))
 
-def read_json_counts(df: DataFrame, col: str, key: str = "term", title: bool = False) -> DataFrame:
-    """A stored count response as ``(key, count)`` rows; ``key`` is ``term`` or
-    ``time``, and terms can be title-cased for display."""
+
+def read_json_counts(df: DataFrame, col: str, key: str = "term", title: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """Stored count replies as ``(key, count)`` rows, beside the columns ``keep``.
+
+    ``key`` is ``term`` or ``time``.  With ``title``, terms are written for
+    display, and those that then are equal in one reply are added up.
+    """
     from gristmill.functions.text import title_case
 
-    rows = read_json_records(df.select(col), col, f"{key} string, count bigint")
-    return rows.withColumn(key, title_case(F.col(key))) if title else rows
+    rows = read_json_records(df, col, f"{key} string, count bigint", keep=keep).filter(F.col(key).isNotNull())
+    if title:
+        rows = rows.groupBy(*keep, title_case(F.col(key)).alias(key)).agg(F.sum("count").alias("count"))
+    return rows

@@ -57,7 +57,8 @@ def publish(spark: SparkSession, folder: str, schema: StructType, keys: Sequence
         merged = latest_by(merged, keys, version)
         name = uuid.uuid4().hex
         if partition_by:
-            merged = merged.repartition(*partition_by)
+            # With a number given, small partitions aren't merged again: one task would write all folders.
+            merged = merged.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *partition_by)
         merged.write.partitionBy(*partition_by).parquet(f"{folder}/merged/{name}")
         spark.createDataFrame([(through, name)], _PUBLISHED).coalesce(1).write.mode("append").parquet(f"{folder}/published")
     elif last:

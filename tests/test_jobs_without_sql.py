@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from gristmill.plans import adverse_reports, bottles, cells, film_rental, listings, loans, temperatures
+from gristmill.plans import adverse_reports, bottles, cells, events, film_rental, listings, loans, temperatures, vectors
 from gristmill.sources.schemas import CELL_FEATURES
 from gristmill.sources.tables import read_table
 
@@ -101,19 +101,72 @@ def test_reaction_labels_match_python(spark, folder):
     assert got == {k: len(v) for k, v in want.items()}
 
 
-def test_one_hot_rows_have_one_level_per_column(spark, sf_mid):
-    got = {(r.loan_id, r.column_name, r.level) for r in loans.loan_one_hot(spark, sf_mid).collect()}
-    clean = loans.loan_clean(spark, sf_mid).toPandas()
-    want = {(k, c, str(v)) for c in loans.ONE_HOT for k, v in zip(clean["loan_id"], clean[c]) if v is not None}
-    assert got == want
+def _indicators(table: pd.DataFrame, clean: pd.DataFrame) -> None:
+    """Each categorical column of ``clean`` has a 0/1 column in ``table`` for each of its levels."""
+    clean = clean.set_index("loan_id").loc[table["loan_id"]].reset_index()
+    for c in loans.ONE_HOT:
+        assert c not in table
+        for level in clean[c].unique():
+            assert (table[f"{c}_{level}"].to_numpy() == (clean[c] == level).to_numpy()).all()
+
 
+def test_loan_one_hot(spark, sf_mid):
+    table, clean = loans.loan_one_hot(spark, sf_mid).toPandas(), loans.loan_clean(spark, sf_mid).toPandas()
+    assert len(table) == len(clean) and len(table.columns) == len(clean.columns) - len(loans.ONE_HOT) + clean[loans.ONE_HOT].nunique().sum()
+    _indicators(table, clean)
 
-def test_loan_features_codes_agree_with_code_table(spark, sf_mid):
-    feats = loans.loan_features(spark, sf_mid).toPandas()
-    codes = loans.loan_label_codes(spark, sf_mid).toPandas()
+
+def test_loan_features_are_written_with_their_statistics(spark, sf_mid, tmp_path):
+    feats = loans.loan_features(spark, sf_mid, str(tmp_path / "out")).toPandas()
+    clean = loans.loan_clean(spark, sf_mid).toPandas()
+    _indicators(feats, clean)
     for c in loans.LABEL_ENCODED:
-        table = dict(zip(codes[codes.column_name == c]["value"], codes[codes.column_name == c]["code"]))
-        assert (feats[f"{c}_code"] == feats[c].map(table)).all()
+        codes = {v: k for k, v in enumerate(sorted(clean[c].unique()))}
+        assert (feats[f"{c}_code"] == feats[c].map(codes)).all()
+    r = spark.read.parquet(str(tmp_path / "out" / "correlations")).toPandas().pivot(index="a", columns="b", values="r")
+    assert np.allclose(r.loc[loans.MEASURES, loans.MEASURES], clean[loans.MEASURES].corr(), atol=1e-9)
+    amounts = spark.read.parquet(str(tmp_path / "out" / "amounts_by_region")).toPandas()
+    assert (amounts.groupby("region")["loans"].sum() == feats.groupby("region").size()).all()
+
+
+def test_diagnosis_predictions(spark, sf_mid):
+    got = cells.diagnosis_predictions(spark, sf_mid).toPandas().set_index("sample_id")
+    data = read_table(spark, sf_mid, "cell_sample").toPandas().set_index("sample_id").loc[got.index]
+    x, y = data[list(CELL_FEATURES)].to_numpy(), data["label"].to_numpy()
+    train = (got["split"] == "train").to_numpy()
+    z = np.column_stack([np.ones(len(x)), (x - x[train].mean(0)) / x[train].std(0)])
+    b, penalty = np.zeros(z.shape[1]), np.r_[0, np.full(x.shape[1], 2 * cells.PENALTY)]
+    for _ in range(50):  # Newton's method on the training rows
+        p = 1 / (1 + np.exp(-z[train] @ b))
+        curve = (z[train].T * (p * (1 - p))) @ z[train] / train.sum() + np.diag(penalty)
+        b -= np.linalg.solve(curve, z[train].T @ (p - y[train]) / train.sum() + penalty * b)
+    assert np.allclose(got["probability"], 1 / (1 + np.exp(-z @ b)), atol=1e-4)
+    assert ((got["diagnosis"] == "Malignant") == (y == 1)).all() and ((got["predicted"] == "Malignant") == (got["probability"] >= 0.5)).all()
+    assert cells.diagnosis_predictions(spark, sf_mid, fraction=0.0).filter("probability <> 0.5").count() == 0
+
+
+def test_regression_comparison_without_bottles(spark, sf_small, tmp_path):
+    read_table(spark, sf_small, "bottle").limit(0).write.parquet(str(tmp_path / "bottle.parquet"))
+    assert bottles.regression_comparison(spark, str(tmp_path)).count() == 0
+
+
+def test_embedding_columns(spark, sf_small, tmp_path):
+    rows = [(1, [1.0, 2.0, 3.0], 0), (2, [4.0], 1), (3, [], 1), (4, None, None)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").write.parquet(str(tmp_path / "embeddings.parquet"))
+    got = {tuple(r) for r in vectors.embedding_columns(spark, str(tmp_path)).collect()}
+    assert got == {(1, 0, 1.0, 2.0, 3.0), (2, 1, 4.0, None, None), (3, 1, None, None, None), (4, None, None, None, None)}
+    wide, long = vectors.embedding_columns(spark, sf_small).toPandas(), read_table(spark, sf_small, "embeddings").toPandas()
+    assert np.array_equal(wide.sort_values("vec_id").iloc[:, 2:].to_numpy(), np.stack(long.sort_values("vec_id")["embedding"]))
+
+
+def test_event_properties_are_cleaned(spark, tmp_path):
+    # Invented properties, some of them no JSON objects.
+    props = ['{"k": " (1.50) ", "l": [1], "m": null, "n": "()", "o": "x", "p": {"q": 1}}', '{"k": -2, "o": true, "a b": "1e3"}', '{"k": 7', "[1]", None, '{"K": 1} x']
+    rows = [("a", p) for p in props] + [(None, '{"k": "05"}')]
+    spark.createDataFrame(rows, "event_type string, props string").write.parquet(str(tmp_path / "events.parquet"))
+    got = {tuple(r) for r in events.event_property_profile(spark, str(tmp_path)).collect()}
+    assert got == {("a", "k", 2, 2 / 6, 2, -2.0, -0.25, 1.5), ("a", "o", 2, 2 / 6, 0, None, None, None), ("a", "a b", 1, 1 / 6, 0, None, None, None),
+                   (None, "k", 1, 1.0, 1, 5.0, 5.0, 5.0)}
 
 
 def test_climate_profile_counts_agree(spark, sf_mid):

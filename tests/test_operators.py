@@ -220,10 +220,21 @@ def test_label_codes_binary_order(spark):
     assert got == {("B", 0), ("a", 1), ("b", 2)}
 
 
-def test_one_hot_keeps_every_level(spark):
-    df = spark.range(1000).selectExpr("id", "IF(id = 7, NULL, concat('v', id)) AS c")
-    out = one_hot(df, "id", ["c"]).collect()
-    assert {(r["id"], r["column_name"], r["level"]) for r in out} == {(i, "c", f"v{i}") for i in range(1000) if i != 7}
+def test_one_hot_has_a_column_for_every_level(spark):
+    df = spark.range(1001).selectExpr("id", "IF(id = 7, NULL, concat('v', id % 1000)) AS c")
+    out = one_hot(df, ["c"])
+    assert len(out.columns) == 1000  # all levels but v7, and the id
+    for r in out.collect():
+        values = r.asDict()
+        k = values.pop("id")
+        assert {name for name, x in values.items() if x} == (set() if k == 7 else {f"c_v{k % 1000}"})
+
+
+def test_one_hot_names_stay_apart(spark):
+    df = spark.createDataFrame([("a.b", 1, "x"), ("A.B", 2, "y"), ("`", None, "z")], "`t t` string, n int, `N_1` string")
+    rows = [tuple(r) for r in one_hot(df, ["t t", "n"]).collect()]
+    assert one_hot(df, ["t t", "n"]).columns == ["N_1", "t t_A.B", "t t_`", "t t_a.b_2", "n_1_2", "n_2"]
+    assert rows == [("x", 0, 0, 1, 1, 0), ("y", 1, 0, 0, 0, 1), ("z", 0, 1, 0, 0, 0)]
 
 
 def test_numbers_json_and_spaces_are_read_strictly(spark):
@@ -231,9 +242,9 @@ def test_numbers_json_and_spaces_are_read_strictly(spark):
     from gristmill.functions.text import collapse_spaces
     from gristmill.sources.documents import is_json
 
-    texts = ["34f", "12d", "NaN", "Infinity", " 3.5 ", "-1e2", "", None]
+    texts = ["1e400", "34f", "12d", "NaN", "Infinity", " 3.5 ", "-1e2", "", None]
     got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(parse_number(F.col("t"))).collect()]
-    assert got == [None, None, None, None, 3.5, -100.0, None, None]
+    assert got == [None, None, None, None, None, 3.5, -100.0, None, None]
     # Replies damaged on purpose.
     bodies = ['{"a": 1}', "{'a': 1}", '{"a": NaN}', '{"a": 1} more', '{"a": 1}, {"a": 2}', '{"a": ', ""]
     got = [r[0] for r in spark.createDataFrame([(t,) for t in bodies], "t string").select(is_json(F.col("t"))).collect()]
@@ -303,6 +314,32 @@ def test_vector_and_matrix_functions(spark):
     assert out[0].rd == 11.0 and out[0].c == 3.0 and out[0].q == [[1.0, 1.0], [1.0, 1.0]]
 
 
+def test_matrices_of_unequal_shape_and_zeros(spark):
+    from gristmill.functions.arrays import array_shape
+
+    m = spark.createDataFrame([([[1.0, 4.0]], [[0.0, 2.0]], [[1.0]])], "a array<array<double>>, b array<array<double>>, c array<array<double>>")
+    assert m.select(matrix_elementwise(F.col("a"), F.col("b"))).first()[0] == [[None, 2.0]]
+    with pytest.raises(Exception, match="matrix shapes differ"):
+        m.select(matrix_elementwise(F.col("a"), F.col("c"))).collect()
+    nested = [[[1, 2], [3, 4], [5, 6]], [[1], [2, 3]], [], [[], []], None]
+    rows = spark.createDataFrame([(x,) for x in nested], "v array<array<int>>")
+    assert [r[0] for r in rows.select(array_shape(F.col("v"), 2)).collect()] == [[3, 2], [2, None], [0, None], [2, 0], None]
+
+
+def test_logistic_fit_reaches_the_optimum(spark):
+    from gristmill.operators.models import logistic_fit
+
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(400, 3))
+    y = (x @ [2.0, -1.0, 0.0] + rng.normal(size=400) > 0.3).astype(int)
+    df = spark.createDataFrame([(*map(float, r), int(k)) for r, k in zip(x, y)], "a double, b double, c double, y int")
+    intercept, weights = logistic_fit(df, ["a", "b", "c"], "y", penalty=0.005)
+    # At the optimum the gradient of the mean loss plus the penalty is zero.
+    error = 1 / (1 + np.exp(-(intercept + x @ weights))) - y
+    assert abs(error.mean()) < 1e-6 and np.allclose(x.T @ error / 400 + 0.01 * weights, 0, atol=1e-6)
+    assert logistic_fit(df.limit(0), ["a", "b", "c"], "y")[0] == 0
+
+
 def test_nearest_matches_brute_force(spark):
     rnd = random.Random(9)
     places = [(f"c{i}", round(rnd.uniform(-60, 60), 2), round(rnd.uniform(-170, 170), 2)) for i in range(40)]
@@ -369,7 +406,9 @@ def test_join_helpers(spark):
     rent = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "c int, r string")
     # Brute force: the multiplied total equals the sum over the joined rows.
     want = {r.c: r.s for r in pay.join(rent, "c").groupBy("c").agg(F.sum("amount").alias("s")).collect()}
-    assert {r.c: r.amount for r in join_fanout(pay, rent, "c", "amount").collect()} == want
+    assert {r.c: r.amount for r in join_fanout(pay, rent, "c", ["amount"]).collect()} == want
+    want = {r.r: r.s for r in pay.join(rent, "c").groupBy("r").agg(F.sum("amount").alias("s")).collect()}
+    assert {r.r: r.amount for r in join_fanout(pay, rent, "c", ["amount"], by="r").collect()} == want
     codes = spark.createDataFrame([("54",), ("99",), (None,)], "code string")
     labelled = [r.label for r in join_lookup(codes, "code", {"54": "Vitamins"}, "label").orderBy("code").collect()]
     assert labelled == [None, "Vitamins", "99"]

@@ -10,14 +10,14 @@ import os
 
 import pytest
 
-from gristmill.plans import adverse_reports, bottles, cells, film_rental, game_purchases, listings, loans, temperatures, weather
+from gristmill.plans import adverse_reports, bottles, cells, events, film_rental, game_purchases, listings, loans, temperatures, vectors, weather
 from gristmill.streaming import jobs as streams
 from tests.conftest import data_root
 from tests.oracle import compare, duck
 
 
 def _cases():
-    mods = [film_rental, game_purchases, listings, loans, adverse_reports, weather, temperatures, bottles, cells]
+    mods = [film_rental, game_purchases, listings, loans, adverse_reports, weather, temperatures, bottles, cells, events, vectors]
     cases = []
     for mod in mods:
         for attr in dir(mod):
