@@ -281,15 +281,17 @@ def term_counts_by(df: DataFrame, key: str, groups: Column, terms: Column, limit
 
     Each document counts once per distinct group and term; NULL groups and
     terms are ignored.  ``limit`` keeps the top ranks of each group (none by
-    default).  The ranking window is partitioned by group over per-term
-    counts, never over raw rows.
+    default).  Places are counted across tasks, so a group with very many
+    terms isn't ranked in one.
     """
+    from gristmill.operators.order import with_positions
+
     rows = df.select(key, F.explode(groups).alias(group_name), terms.alias("_terms"))
     rows = rows.select(key, group_name, F.explode("_terms").alias(term_name))
     rows = rows.filter(F.col(group_name).isNotNull() & F.col(term_name).isNotNull()).distinct()
     counts = rows.groupBy(group_name, term_name).agg(F.count(F.lit(1)).alias("reports"))
-    w = Window.partitionBy(group_name).orderBy(F.col("reports").desc(), F.col(term_name).asc())
-    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
+    ranked = with_positions(counts, [F.col("reports").desc(), F.col(term_name).asc()], "rank", group=[group_name])
+    ranked = ranked.withColumn("rank", (F.col("rank") + 1).cast("int"))
     return ranked.filter(F.col("rank") <= limit) if limit else ranked
 
 

@@ -3,15 +3,17 @@ temperature-on-salinity regressions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gristmill.functions.numbers import is_multiple
+from gristmill.functions.numbers import column_math, is_multiple, round_columns
 from gristmill.operators.aggregate import null_profile
 from gristmill.operators.distribution import correlation_matrix, scatter_grid, strength_band
 from gristmill.operators.features import hash_split
+from gristmill.operators.joins import join_lookup
 from gristmill.operators.models import linear_fit, polynomial_fit, polynomial_value, zscore_columns
 from gristmill.operators.order import slice_rows
+from gristmill.operators.reshape import map_columns
 from gristmill.sources.tables import read_table
 
 # Measures kept by cleaning (sparse and derived measures are left out).
@@ -21,6 +23,9 @@ KEPT_MEASURES = [
 ]
 SHALLOW_LIMIT_M = 139.0
 QUARTIC = 4
+NUTRIENTS = ["r_sio3", "r_po4", "r_no3", "r_no2"]
+# Seasons by quarter of the year.
+SEASONS = {1: "Winter", 2: "Spring", 3: "Summer", 4: "Autumn"}
 
 
 def bottle_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +150,34 @@ def standard_depth_bottles(spark: SparkSession, data_dir: str, step: float = 10.
     return b.filter(F.col("depth_m").isNotNull() & is_multiple(F.col("depth_m"), step))
 
 
+def thermocline_depth(spark: SparkSession, data_dir: str, tie: float = 1e-9) -> DataFrame:
+    """For each cast, the neighbouring depths between which temperature falls fastest, in degrees per metre.
+
+    Bottles from one depth count as one, with their mean temperature.  Of
+    gradients within ``tie`` of the greatest the shallowest wins; where none is
+    above ``tie``, temperature never falls and there is no such range.
+    """
+    levels = (read_table(spark, data_dir, "bottle").filter(F.col("r_temp").isNotNull())
+              .groupBy("cst_id", "depth_m").agg(F.avg("r_temp").alias("_t")))
+    cast = Window.partitionBy("cst_id")
+    above = lambda c: F.lag(c).over(cast.orderBy("depth_m"))
+    steps = levels.select("cst_id", "depth_m", above("depth_m").alias("top_m"), ((above("_t") - F.col("_t")) / (F.col("depth_m") - above("depth_m"))).alias("gradient"))
+    steps = steps.withColumn("_most", F.max("gradient").over(cast))
+    steepest = F.when((F.col("_most") > tie) & (F.col("gradient") >= F.col("_most") - tie), F.struct("top_m", F.col("depth_m").alias("bottom_m"), "gradient"))
+    found = steps.groupBy("cst_id").agg(F.count(F.lit(1)).alias("depths"), F.min(steepest).alias("_s"))
+    return found.filter(F.col("depths") > 1).select("cst_id", "depths", "_s.*")
+
+
+def bottle_nutrient_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Natural logarithms of the nutrients in each cleaned bottle, with its season, for plots that span their magnitudes.
+
+    Values have three decimals; a nutrient that is 0 or less has no logarithm.
+    """
+    clean = bottle_clean(spark, data_dir).select("btl_id", "quarter", *NUTRIENTS)
+    logs = round_columns(map_columns(clean, lambda c: column_math(c, "ln"), exclude=["btl_id", "quarter"]), 3)
+    return join_lookup(logs, "quarter", SEASONS, "season").drop("quarter")
+
+
 _CLEAN_SQL = "(SELECT btl_id, cst_id, quarter, " + ", ".join(KEPT_MEASURES) + " FROM bottle WHERE " + " AND ".join(
     f"{m} IS NOT NULL" for m in KEPT_MEASURES) + f" AND depth_m < {SHALLOW_LIMIT_M})"
 
@@ -189,3 +222,16 @@ WHERE position % 10 = 0
 """
 
 STANDARD_DEPTH_BOTTLES_SQL = "SELECT btl_id, cst_id, depth_m FROM bottle WHERE depth_m IS NOT NULL AND depth_m % 10 = 0"
+
+THERMOCLINE_DEPTH_SQL = """
+WITH l AS (SELECT cst_id, depth_m, avg(r_temp) AS t FROM bottle WHERE r_temp IS NOT NULL GROUP BY ALL),
+s AS (SELECT cst_id, depth_m, lag(depth_m) OVER c AS top_m, (lag(t) OVER c - t) / (depth_m - lag(depth_m) OVER c) AS g FROM l WINDOW c AS (PARTITION BY cst_id ORDER BY depth_m)),
+m AS (SELECT *, max(g) OVER (PARTITION BY cst_id) AS most FROM s)
+SELECT cst_id, count(*)::BIGINT AS depths, min(top_m) FILTER (most > 1e-9 AND g >= most - 1e-9) AS top_m,
+  min(depth_m) FILTER (most > 1e-9 AND g >= most - 1e-9) AS bottom_m, arg_min(g, depth_m) FILTER (most > 1e-9 AND g >= most - 1e-9) AS gradient
+FROM m GROUP BY cst_id HAVING count(*) > 1
+"""
+
+BOTTLE_NUTRIENT_LOGS_SQL = "SELECT btl_id, " + ", ".join(
+    f"CASE WHEN {c} > 0 THEN round(ln({c}), 3) END AS {c}" for c in NUTRIENTS
+) + f", ['Winter', 'Spring', 'Summer', 'Autumn'][quarter] AS season FROM {_CLEAN_SQL}"

@@ -21,7 +21,7 @@ from gristmill.functions.text import concat_text
 from gristmill.operators.aggregate import most_frequent, with_share
 from gristmill.operators.changes import current_rows_where, drop_copies, latest_by
 from gristmill.operators.joins import join_fanout
-from gristmill.operators.order import percentile_bucket
+from gristmill.operators.order import percentile_bucket, top_k_per_group
 from gristmill.session import run_folder
 from gristmill.sources.files import publish_result, write_csv
 from gristmill.sources.tables import read_table
@@ -319,6 +319,42 @@ def actor_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
         to_decimal(F.coalesce("revenue", F.lit(0))).alias("revenue"))
 
 
+def rental_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rentals never paid, or paid below the film's list rate, with the missing amount.
+
+    A payment counts for the rental it names, whoever paid.
+    """
+    payments = drop_copies(read_table(spark, data_dir, "payment").select("payment_id", "rental_id", "amount"), ["payment_id"])
+    paid = payments.filter(F.col("rental_id").isNotNull()).groupBy("rental_id").agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("paid"))
+    rates = read_table(spark, data_dir, "film").select("film_id", "rental_rate")
+    rentals = current_rentals(spark, data_dir, ["film_id", "customer_id", "rental_date"]).join(rates, "film_id").join(paid, "rental_id", "left")
+    amount = F.coalesce("paid", F.lit(0))
+    return rentals.select(
+        "rental_id", "customer_id", "rental_date", F.coalesce("payments", F.lit(0).cast("long")).alias("payments"), to_decimal(amount).alias("paid"),
+        to_decimal(F.col("rental_rate") - amount).alias("shortfall")).filter(F.col("shortfall") > 0)
+
+
+def films_rented_together(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For each film the ``k`` films that its renters most often rented, too.
+
+    Two films are as similar as the share of renters of either who rented both.
+    Each customer's films are paired once, smaller id first, so customers don't
+    meet and a film that all rent adds one pair for each of their other films.
+    """
+    film = read_table(spark, data_dir, "film").select("film_id", "title")
+    rented = current_rentals(spark, data_dir, ["film_id", "customer_id"]).join(film, "film_id", "left_semi")
+    shelves = rented.groupBy("customer_id").agg(F.collect_set("film_id").alias("films"))
+    renters = shelves.select(F.explode("films").alias("film_id")).groupBy("film_id").agg(F.count(F.lit(1)).alias("renters"))
+    pairs = shelves.select("films", F.explode("films").alias("a")).select("a", F.explode(F.filter("films", lambda f: f > F.col("a"))).alias("b"))
+    pairs = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("common"))
+    of = lambda side: renters.select(F.col("film_id").alias(side), F.col("renters").alias(f"{side}_renters"))
+    alike = pairs.join(of("a"), "a").join(of("b"), "b").withColumn("similarity", F.col("common") / (F.col("a_renters") + F.col("b_renters") - F.col("common")))
+    sides = F.inline(F.array(*[F.struct(F.col(x).alias("film_id"), F.col(y).alias("other_id")) for x, y in ("ab", "ba")]))
+    best = top_k_per_group(alike.select(sides, "common", "similarity"), ["film_id"], [F.col("similarity").desc(), F.col("other_id").asc()], k)
+    titles = film.select(F.col("film_id").alias("other_id"), F.col("title").alias("other_title"))
+    return best.join(titles, "other_id").select("film_id", "rank", "other_id", "other_title", "common", "similarity")
+
+
 STAFF_ROSTER_SQL = "SELECT staff_id, first_name, last_name, email, address, city, country FROM staff"
 
 # Reference SQL (DuckDB dialect) over views named after the tables; each
@@ -488,3 +524,21 @@ SELECT actor_id, min(actor) AS actor, count(DISTINCT film_id)::BIGINT AS films,
   coalesce(any_value(revenue), 0)::DECIMAL(18, 2) AS revenue
 FROM c LEFT JOIN t USING (actor_id) GROUP BY actor_id
 """
+
+RENTAL_SHORTFALLS_SQL = """
+WITH r AS (SELECT rental_id, unnest(arg_max({'film_id': film_id, 'customer_id': customer_id, 'rental_date': rental_date}, updated_at)) FROM rental GROUP BY rental_id),
+p AS (SELECT rental_id, count(*) AS payments, sum(amount) AS paid FROM (SELECT DISTINCT ON (payment_id) * FROM payment) GROUP BY rental_id)
+SELECT rental_id, customer_id, rental_date, coalesce(payments, 0)::BIGINT AS payments, coalesce(paid, 0)::DECIMAL(18, 2) AS paid,
+  (rental_rate - coalesce(paid, 0))::DECIMAL(18, 2) AS shortfall
+FROM r JOIN film USING (film_id) LEFT JOIN p USING (rental_id) WHERE rental_rate > coalesce(paid, 0)
+"""
+
+FILMS_RENTED_TOGETHER_SQL = """
+WITH r AS (SELECT rental_id, unnest(arg_max({'film_id': film_id, 'customer_id': customer_id}, updated_at)) FROM rental GROUP BY rental_id),
+c AS (SELECT DISTINCT customer_id, film_id FROM r WHERE film_id IN (SELECT film_id FROM film)),
+n AS (SELECT film_id, count(*) AS n FROM c GROUP BY film_id),
+p AS (SELECT x.film_id, y.film_id AS other_id, count(*) AS common FROM c x JOIN c y ON x.customer_id = y.customer_id AND x.film_id <> y.film_id GROUP BY ALL),
+s AS (SELECT p.*, common / (x.n + y.n - common) AS similarity FROM p JOIN n x ON x.film_id = p.film_id JOIN n y ON y.film_id = p.other_id),
+k AS (SELECT *, (row_number() OVER (PARTITION BY film_id ORDER BY similarity DESC, other_id))::INTEGER AS rank FROM s)
+SELECT k.film_id, rank, other_id, title AS other_title, common::BIGINT AS common, similarity FROM k JOIN film f ON f.film_id = other_id WHERE rank <= 5
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gristmill.operators.aggregate import category_distribution, describe, dispersion, proportion
 from gristmill.operators.distribution import box_stats, histogram
+from gristmill.operators.joins import join_null_safe
 from gristmill.session import run_folder
 from gristmill.sources.files import read_key, split_by_key
 from gristmill.sources.schemas import LISTING
@@ -191,3 +192,21 @@ SELECT room_type, count(price)::BIGINT AS n, avg(price) AS mean, stddev_samp(pri
   quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.5) AS median, quantile_cont(price, 0.75) AS q3, max(price) AS max
 FROM listing GROUP BY room_type
 """
+
+
+def listing_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's price beside the median price of its room type in its neighbourhood.
+
+    ``ratio`` is below 1 for listings cheaper than usual.  A listing without a
+    price has no ratio, but still gets the usual price of its kind.
+    """
+    kind = ["neighbourhood", "room_type"]
+    rows = _listing(spark, data_dir).select("id", "price", *kind)
+    usual = describe(rows, ["price"], keys=kind).select(*kind, F.col("n").alias("comparables"), F.col("median").alias("usual_price"))
+    return join_null_safe(rows, usual, kind).select("id", "price", "comparables", "usual_price", F.try_divide("price", "usual_price").alias("ratio"))
+
+
+LISTING_PRICE_COMPARISON_SQL = """
+SELECT id, price, count(price) OVER k AS comparables, median(price) OVER k AS usual_price, price / nullif(median(price) OVER k, 0) AS ratio
+FROM listing WINDOW k AS (PARTITION BY neighbourhood, room_type)
+"""

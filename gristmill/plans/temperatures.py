@@ -3,7 +3,7 @@ ranges, day-of-year extremes and seasonal cross-overs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gristmill.functions.arrays import matrix_elementwise, matrix_row_dot, matrix_select
@@ -134,6 +134,20 @@ def year_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.get("years", F.col("like")).alias("like_year"), F.get("likeness", F.col("like")).alias("likeness"))
 
 
+def temperature_rolling_mean(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Each station's mean temperature per day, and over the ``days`` calendar days that end with it.
+
+    Every reading weighs the same.  Gaps inside a series are filled first; days
+    without rows add nothing.
+    """
+    daily = temperature_gap_fill(spark, data_dir).groupBy("station_id", F.to_date("reading_time").alias("day")).agg(
+        F.sum("temp_f").alias("_sum"), F.count("temp_f").alias("_n"))
+    span = Window.partitionBy("station_id").orderBy(F.unix_date("day")).rangeBetween(1 - days, Window.currentRow)
+    rolling = daily.withColumns({"_all": F.sum("_sum").over(span), "readings": F.sum("_n").over(span)})
+    return rolling.select("station_id", "day", F.try_divide("_sum", "_n").alias("day_mean_f"),
+                          F.try_divide("_all", "readings").alias("rolling_mean_f"), "readings")
+
+
 _READINGS_SQL = """
 SELECT station_id, city, strptime(reading_time, '%Y-%m-%d %H:%M:%S') AS ts, temp_k, 1.8 * temp_k - 459.67 AS f FROM temp_reading
 """
@@ -182,3 +196,10 @@ SELECT a.station_id, a.y::INTEGER AS year, {", ".join(f"max(d) FILTER (m = {m})
   any_value(like_year)::INTEGER AS like_year, any_value(likeness) AS likeness
 FROM a LEFT JOIN best b ON a.station_id = b.station_id AND a.y = b.y GROUP BY a.station_id, a.y
 """
+
+TEMPERATURE_ROLLING_MEAN_SQL = f"""
+WITH d AS (SELECT station_id, reading_time::DATE AS day, sum(temp_f) AS s, count(temp_f) AS n FROM ({TEMPERATURE_GAP_FILL_SQL}) GROUP BY ALL),
+r AS (SELECT *, sum(s) OVER w AS a, sum(n) OVER w AS readings FROM d
+      WINDOW w AS (PARTITION BY station_id ORDER BY day RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW))
+SELECT station_id, day, s / nullif(n, 0) AS day_mean_f, a / nullif(readings, 0) AS rolling_mean_f, readings::BIGINT AS readings FROM r
+"""

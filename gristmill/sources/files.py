@@ -33,13 +33,16 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, sep: str = ",",
-             multi_line: bool = True) -> DataFrame:
+             multi_line: bool | None = None) -> DataFrame:
     """Read a headed CSV folder or file, with a declared schema when given
     (types are inferred only when no schema is passed).
 
-    ``multi_line`` allows quoted values with line breaks; each file is then
-    read by one task, so parallelism comes from the number of part files.
+    A file can be split among tasks unless a quoted value has a line break.  By
+    default the lines are looked through for such values first; ``multi_line``
+    says beforehand whether there are any.
     """
+    if multi_line is None:
+        multi_line = not spark.read.text(path).filter(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
     reader = (
         spark.read.option("header", True).option("sep", sep).option("escape", '"').option("nullValue", "")
         .option("emptyValue", _EMPTY_MARK).option("multiLine", multi_line)
@@ -51,8 +54,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, s
         reader = reader.option("inferSchema", True)
     df = reader.csv(path)
     # A quoted empty field is empty text; an unquoted empty field is NULL.
-    from pyspark.sql import functions as F
-
     fixed = {
         f.name: F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name))
         for f in df.schema.fields
