@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gristmill.llm.mixing import n_words
 from gristmill.llm.words import shingles_of, text_blocks, texts_of, words_of
 from gristmill.sources.tables import table_path
 
@@ -162,8 +163,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, words: int = 5, containm
     return out
 
 
-def without_items(docs: DataFrame, benchmark: DataFrame, words: int = 5, containment: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` that hold no test item, by the rule of ``contaminated``."""
+def without_items(docs: DataFrame, benchmark: DataFrame, words: int = 5, containment: float = 0.8, least_words: int = 5) -> DataFrame:
+    """The rows of ``docs`` that hold no test item, by the rule of ``contaminated``.
+
+    Items of fewer than ``least_words`` words are passed over: an answer such as
+    "yes" is in too many documents to tell anything about them.
+    """
+    benchmark = benchmark.filter(n_words(F.col("text")) >= least_words)
+
     def clean(items: list[str]) -> Callable:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             searcher = _Searcher(items, words, containment)

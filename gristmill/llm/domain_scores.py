@@ -1,8 +1,9 @@
 """How much more a document resembles a target domain than the corpus at large.
 
 Two word-bigram models with the same vocabulary and the same smoothing are
-counted, one from the target documents and one from all.  A document's score is
-the difference of its losses per word under the two.
+counted, one from the target documents and one from all.  The counts of the
+second are scaled to the size of the target, so that smoothing weighs the same
+in both.  A document's score is the difference of its losses per word.
 """
 
 from __future__ import annotations
@@ -20,18 +21,20 @@ from gristmill.sources.tables import table_path
 
 #: Weight of the single-word model within the model of pairs, in occurrences.
 PRIOR = 5.0
+#: The bits of a hash, without the lowest, and the mark of pairs.
+_HASH, _PAIR = np.uint64(0xFFFFFFFFFFFFFE00), np.uint64(0x100)
 
 
 def _events(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number, hash of the word, and hash of the word with the one before (0 for a text's first word).
 
-    Hashes of words are even and those of pairs are odd.
+    Hashes have 55 bits and a mark that is set in those of pairs.
     """
     words = words_of(texts_of(rows.column("text")))
     pair = np.zeros(len(words.hashes), np.uint64)
-    pair[1:] = mixed(words.hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + words.hashes[1:]) | np.uint64(1)
+    pair[1:] = mixed(words.hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + words.hashes[1:]) & _HASH | _PAIR
     pair[1:][words.text[1:] != words.text[:-1]] = 0
-    return words.text, words.hashes & ~np.uint64(1), pair
+    return words.text, words.hashes & _HASH, pair
 
 
 def _in_target(rows: pa.RecordBatch, target_ids: pa.Scalar) -> np.ndarray:
@@ -56,7 +59,7 @@ def _totals(keys: np.ndarray, _: np.ndarray, target: np.ndarray, everything: np.
     """Counts over all blocks, and at one place of each word a mark, to count the vocabulary by."""
     _, first, which = np.unique(keys, return_index=True, return_inverse=True)
     mark = np.zeros(len(keys), np.uint8)
-    mark[first] = keys[first] % np.uint64(2) == 0
+    mark[first] = keys[first] & _PAIR == 0
     return [np.bincount(which, target)[which], np.bincount(which, everything)[which], mark]
 
 
@@ -73,14 +76,16 @@ def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array([int(x)]) for x in total], ["target", "everything", "vocabulary"])
 
 
-def _loss(word: np.ndarray, before: np.ndarray, pair: np.ndarray, own: np.ndarray, has_pair: np.ndarray, words: int, vocabulary: int) -> np.ndarray:
-    """Loss of each word given counts of it, of the word before and of the pair.
+def _own(text: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """How often each event's text has the same event."""
+    _, which, counts = np.unique(text * (int(at.max(initial=0)) + 1) + at, return_inverse=True, return_counts=True)
+    return counts[which]
 
-    ``own`` is 1 where the document was counted: its own occurrence is taken off.
-    """
-    single = (np.maximum(word - own, 0) + 1) / (words + vocabulary)
-    paired = (np.maximum(pair - own, 0) + PRIOR * single) / (np.maximum(before - own, 0) + PRIOR)
-    return -np.log(np.where(has_pair, paired, single))
+
+def _loss(word: np.ndarray, before: np.ndarray, pair: np.ndarray, has_pair: np.ndarray, words: np.ndarray, vocabulary: int) -> np.ndarray:
+    """Loss of each word given counts of it, of the word before, of the pair and of all words."""
+    single = (word + 1) / (words + vocabulary)
+    return -np.log(np.where(has_pair, (pair + PRIOR * single) / (before + PRIOR), single))
 
 
 def _scores(sizes: tuple[int, int, int]):
@@ -92,11 +97,17 @@ def _scores(sizes: tuple[int, int, int]):
                 n, has_pair = np.bincount(text, minlength=rows.num_rows), pair > 0
                 keys = np.unique(np.concatenate([word, pair[has_pair]]))
                 at, at_pair = np.searchsorted(keys, word), np.searchsorted(keys, pair)
+                own, own_pair = _own(text, at), _own(text, np.where(has_pair, at_pair, len(keys)))
                 counts, losses = answers_of(answers, _TYPES), []
-                for count, size, own in zip(counts, sizes, (_in_target(rows, ids)[text], np.ones(len(text)))):
+                inside = _in_target(rows, ids)[text]
+                # Without this document, the corpus counts as if it had as many words as the target.
+                size = sizes[0] - n[text] * inside
+                matched = size / np.maximum(sizes[1] - n[text], 1)
+                for count, counted, scale in zip(counts, (inside, True), (1.0, matched)):
                     count = np.append(count, 0).astype(np.float64)
-                    seen = count[at]
-                    loss = _loss(seen, np.append(0, seen[:-1]), count[at_pair], own, has_pair, size, sizes[2])
+                    others = lambda found, mine: (found - mine * counted) * scale
+                    seen = others(count[at], own)
+                    loss = _loss(seen, np.append(0, seen[:-1]), others(count[at_pair], own_pair), has_pair, size, sizes[2])
                     losses.append(np.bincount(text, loss, rows.num_rows) / np.maximum(n, 1))
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(n), *map(pa.array, losses), pa.array(losses[1] - losses[0])],
                                                  ["doc_id", "n_words", "target_loss", "corpus_loss", "score"])
@@ -108,9 +119,10 @@ def domain_scores(docs: DataFrame, target: DataFrame) -> DataFrame:
 
     Returns ``doc_id, n_words, target_loss, corpus_loss, score``: losses in
     nats per word, and their difference, which is higher the more a text is
-    like the target.  A document never counts as evidence for itself.  Texts
+    like the target.  A document never counts as evidence for itself: its words
+    are taken off all counts before it is scored.  Texts
     without words, NULL among them, have losses and score 0.  An empty target
-    leaves the bare vocabulary as its model.
+    leaves the bare vocabulary for both models, so all scores are 0.
     """
     blocks = pack(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
     inside = (blocks.select("block", F.explode("doc_ids").alias("doc_id")).join(target.select("doc_id").distinct(), "doc_id")

@@ -85,9 +85,9 @@ def sampling_plan(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share:
 
 def mix(docs: DataFrame, **how) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as the plan takes it, with its own columns."""
-    plan = sampling_plan(docs, **how).filter("copies > 0").select("source", "doc_id", F.col("copies").alias("_copies"))
-    rows = join_null_safe(docs, plan, ["source", "doc_id"])
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    plan = sampling_plan(docs, **how).filter("copies > 0").select("source", "doc_id", F.col("copies").cast("int").alias("copies"))
+    rows = docs.select("source", "doc_id", F.struct(*docs.columns).alias("row"))
+    return join_null_safe(rows, plan, ["source", "doc_id"]).select(F.explode(F.array_repeat("row", F.col("copies"))).alias("row")).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

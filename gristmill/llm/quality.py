@@ -223,18 +223,18 @@ def _teacher(pool: DataFrame) -> Callable[[list[np.ndarray]], np.ndarray]:
     return teach
 
 
-def train(docs: DataFrame, labels: DataFrame) -> Model | None:
-    """Train on up to ``LABELLED`` labelled documents and, without labels, on all others.
+def train(docs: DataFrame, labels: DataFrame, labelled_limit: int = LABELLED) -> Model | None:
+    """Train on up to ``labelled_limit`` labelled documents and, without labels, on all others.
 
-    A document is good when its quality is 1 and it isn't toxic.  Which labelled
+    A document is good when its quality is 1 and it isn't toxic, by all its labels.  Which labelled
     ones are taken follows from a hash of the id, so reruns agree.  Returns None
     if the labels don't have both kinds.
     """
-    good = ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("double").alias("good")
-    labelled = labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL").select("doc_id", good).dropDuplicates(["doc_id"])
-    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED)
+    good = ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("double")
+    labelled = labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min(good).alias("good"))
+    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_limit)
     docs = docs.select("doc_id", "text", "lang", "source")
-    # At most LABELLED ids, and their features on the driver.
+    # At most ``labelled_limit`` ids, and their features on the driver.
     rows = docs.join(F.broadcast(sample), "doc_id").drop("doc_id").mapInArrow(_features, _FEATURES).toArrow()
     known = np.frombuffer(b"".join(rows.column("good").to_pylist()), np.float64)
     if len(np.unique(known)) < 2:

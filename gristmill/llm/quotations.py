@@ -82,14 +82,15 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     level, in answer to all it quotes at the second.  If there is none, it
     replies to the earliest that wrote a passage it quotes.  Of several, the lowest level of quotation counts, then the passage that the
     fewest messages wrote, then the longest.  One that quotes nothing known
-    starts a conversation.  Repeated ids count once; rows without an id are left out.
+    starts a conversation.  Of rows that repeat an id the first text counts, in code-point order; rows without an id are left out.
     """
-    parsed = stored(messages.filter("message_id IS NOT NULL").dropDuplicates(["message_id"])
-                    .select(F.col("message_id").cast("long").alias("message_id"), "role", "text")
+    parsed = stored(messages.filter("message_id IS NOT NULL").groupBy(F.col("message_id").cast("long").alias("message_id"))
+                    .agg(F.min(F.struct("text", "role")).alias("first")).select("message_id", "first.role", "first.text")
                     .mapInArrow(_parsed, _PARSED), "parsed-messages")
 
     # One row for each digest, however many wrote it, so a common phrase can't multiply rows.
-    messages = parsed.groupBy(F.col("written").alias("answered")).agg(F.min("message_id").alias("reply_to"))
+    # A stored table is a plain input of the join, so Spark can split a message that very many quote.
+    messages = stored(parsed.groupBy(F.col("written").alias("answered")).agg(F.min("message_id").alias("reply_to")), "whole-messages")
     whole = stored(parsed.select("message_id", "answered").join(messages, "answered").filter("reply_to < message_id")
                    .select("message_id", "reply_to"), "whole-replies")
     passages = stored(parsed.select("message_id", F.explode(F.array_distinct("own")).alias("passage"))

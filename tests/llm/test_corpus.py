@@ -141,6 +141,16 @@ def test_benchmark_items(spark, docs, none):
     items = spark.createDataFrame([("a", passage(230, 30)), ("b", passage(999, 30)), ("c", None), ("d", "")], "item_id string, text string")
     assert {(r.doc_id, r.item_id) for r in contaminated(docs, items).collect()} == {(14, "a"), (16, "a")}
     assert without_items(docs, items).count() == docs.count() - 2
+    known = passage(230, 20).split()
+    odd = spark.createDataFrame([("x", " ".join(known)), ("y", "yes"), ("z", " ".join(known[:8] + ["other"] + known[8:]))], "item_id string, text string")
+    words = lambda t: re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower())
+    runs = lambda w: {tuple(w[i : i + 5]) for i in range(len(w) - 4)}
+    texts = {r.doc_id: words(r.text) for r in docs.collect()}
+    want = {(k, r.item_id) for r in odd.collect() for k, w in texts.items()
+            if (own := runs(words(r.text))) and len(own & runs(w)) >= 0.8 * len(own)}
+    assert {(r.doc_id, r.item_id) for r in contaminated(docs, odd).collect()} == want == {(14, "x"), (16, "x")}
+    yes = spark.createDataFrame([(1, "Yes indeed", None, None, None)], SCHEMA)
+    assert contaminated(yes, odd).count() == 1 and without_items(yes, odd).count() == 1
     short = spark.createDataFrame([("e", "version 2.0"), ("f", "ONE two"), ("g", "two one"), ("h", "MIT")], "item_id string, text string")
     assert {tuple(r) for r in contaminated(docs, short).collect()} == {(15, "e", 1.0), (7, "f", 1.0), (8, "f", 1.0), (15, "h", 1.0)}
     assert contaminated(none, items).count() == contaminated(docs, items.limit(0)).count() == 0
@@ -153,7 +163,11 @@ def test_mix_meets_its_targets(spark, none):
     taken = (plan["size"] * plan["copies"]).groupby(plan["source"].fillna("")).sum()
     target = plan.groupby(plan["source"].fillna(""))["target"].first()
     assert (abs(taken - target) <= 91).all() and abs(target.sum() - 1.5 * plan["size"].sum()) < 1
-    assert mix(many).count() == plan["copies"].sum()
+    # ``copies`` and ``row`` are names that the sampling uses inside.
+    named = many.withColumns({"copies": many.doc_id, "row": many.text, "_copy": many.doc_id})
+    rows = mix(named).toPandas()
+    assert list(rows.columns) == named.columns and (rows["copies"] == rows["doc_id"]).all() and (rows["row"] == rows["text"]).all()
+    assert (rows.groupby("doc_id").size() == plan[plan["copies"] > 0].set_index("doc_id")["copies"].sort_index()).all()
     assert sampling_plan(none).count() == 0
 
 
@@ -184,6 +198,33 @@ def test_domain_scores_tell_the_domain(spark, none):
     assert domain_scores(none, spark.range(0).withColumnRenamed("id", "doc_id")).count() == 0
 
 
+def test_domain_scores_leave_a_document_out_of_its_own_models(spark):
+    rng = np.random.default_rng(8)
+    texts = {k: list(rng.choice([f"w{i}" for i in range(12)], int(rng.integers(1, 30)))) for k in range(40)} | {50: ["bar"] * 100, 52: ["baz"] * 100}
+    target = {k for k in texts if k % 3 == 0 or k == 50}
+    vocabulary = len({w for t in texts.values() for w in t})
+    size = lambda among, k: sum(len(texts[j]) for j in among if j != k)
+
+    def loss(k, among):
+        scale = size(target, k) / size(among, k)
+        others = [t for j, t in texts.items() if j in among and j != k]
+        single, pairs = Counter(w for t in others for w in t), Counter(p for t in others for p in zip(t, t[1:]))
+        total, before = 0.0, None
+        for w in texts[k]:
+            p = (single[w] * scale + 1) / (sum(single.values()) * scale + vocabulary)
+            if before is not None:
+                p = (pairs[before, w] * scale + 5 * p) / (single[before] * scale + 5)
+            total, before = total - np.log(p), w
+        return total / len(texts[k])
+
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r for r in domain_scores(docs, spark.createDataFrame([(k,) for k in target], "doc_id long")).collect()}
+    for k in texts:
+        assert got[k].target_loss == pytest.approx(loss(k, target)) and got[k].corpus_loss == pytest.approx(loss(k, set(texts)))
+    # Words found nowhere else surprise both models alike, inside the target and outside.
+    assert abs(got[50].score) < 0.001 and abs(got[52].score) < 0.001
+
+
 def test_quotations(spark):
     # Chat turns made up for the test.
     assert parse_quotes("Al wrote:\n> Bo wrote:\n> > Deep\n>  A  b\nyes") == ("yes", ["yes"], [(2, "deep"), (1, "a b")])
