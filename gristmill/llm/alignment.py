@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from gristmill.llm.perfect_hash import PerfectHash
 from gristmill.llm.storage import stored
-from gristmill.llm.tokenizing import PORTION, encoder, tokenizer_definition
+from gristmill.llm.tokenizing import encoder, tokenizer_definition
 from gristmill.llm.words import Texts, text_blocks
 from gristmill.sources.tables import table_path
 
@@ -36,6 +36,8 @@ from gristmill.sources.tables import table_path
 PAIRS = 1 << 22
 #: Counts in a row of a task's vector, and rows that are added up in one task.
 CHUNK, FAN = 1 << 16, 64
+#: Bytes of text that a worker encodes with both tokenizers at once.
+PORTION = 1 << 20
 
 _TOKENS = "block long, doc_ids array<bigint>, n_a array<bigint>, n_b array<bigint>, a binary, b binary"
 _FIGURES = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"

@@ -18,8 +18,8 @@ import pyarrow as pa
 
 from gristmill.llm.words import Texts
 
-#: Bytes of text that a worker encodes at once, and of memory for stretches it remembers before it starts over.
-PORTION, REMEMBERED = 1 << 20, 96 << 20
+#: Bytes of memory for the stretches that a worker remembers before it starts over.
+REMEMBERED = 128 << 20
 
 # Kinds of bytes: 1 for ASCII letters, 2 for ASCII marks, 3 for digits and the
 # apostrophe (which can begin an ending such as 's), 0 for all others.
