@@ -13,7 +13,11 @@ triggers wherever they stand, so copied text falls into the same phrases.
    trigger are equal, their strings are equal as well, and the document where
    the phrase comes first keeps them.
 3. Only where different phrases share a trigger, at the ends of copied
-   passages, are the strings inside them compared one by one.
+   passages, do the strings inside them matter.  The suffix array of the
+   dictionary puts equal strings side by side, and the parse in the order of
+   its phrases tells which document has each phrase first; together they give
+   the strings in corpus order.  Neighbouring phrases overlap, so that each
+   string stands whole in one phrase and the parse needs no deeper order.
 """
 
 from __future__ import annotations
@@ -150,16 +154,33 @@ def _ask_strings(phrases: Phrases) -> tuple[np.ndarray, list[np.ndarray], np.nda
     return keys, [text.view(_PHRASE).reshape(-1), n.astype(np.uint8), ids], group
 
 
+def _dictionary_suffixes(data: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The suffix array of ``places`` in the dictionary ``data``, and where strings of ``LENGTH`` bytes change in it."""
+    strings = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[places].view(f"S{LENGTH}").reshape(-1)
+    order = np.argsort(strings)
+    strings = strings[order]
+    new = np.ones(len(order), bool)
+    new[1:] = strings[1:] != strings[:-1]
+    return order, np.flatnonzero(new)
+
+
 def _first_of_string(keys: np.ndarray, _: np.ndarray, text: np.ndarray, n: np.ndarray, ids: np.ndarray) -> list[np.ndarray]:
-    content = []
-    for lo in range(0, len(text), 2_048):
-        data = text[lo : lo + 2_048].view(np.uint8)
-        hashes = np.append(rolling_hashes(prefix_hashes(data), LENGTH), np.zeros(LENGTH - 1, np.uint64))
-        content.append(hashes.reshape(-1, SPAN)[:, :STRINGS][np.arange(STRINGS) < n[lo : lo + 2_048, None]])
-    order, starts, group = _grouped(np.concatenate(content))
-    first = np.full((len(text), STRINGS), _NOBODY)
-    first[np.arange(STRINGS) < n[:, None]] = _least(np.repeat(ids, n), order, starts)[group]
-    return [first.view(_FIRSTS).reshape(-1)]
+    # The parse in the order of its phrases: which occurrences are the same phrase, and the first document of each.
+    phrase = np.lexsort((n, text))
+    new = np.ones(len(phrase), bool)
+    new[1:] = (text[phrase[1:]] != text[phrase[:-1]]) | (n[phrase[1:]] != n[phrase[:-1]])
+    starts = np.flatnonzero(new)
+    of = np.empty(len(phrase), np.int64)
+    of[phrase] = np.cumsum(new) - 1
+    ids, n = _least(ids, phrase, starts), n[phrase[starts]]
+    # The dictionary's suffixes in order: equal strings stand together, whatever phrases they are in.
+    held = np.arange(STRINGS) < n[:, None]
+    row, column = np.nonzero(held)
+    order, runs = _dictionary_suffixes(text[phrase[starts]].view(np.uint8), row * SPAN + column)
+    least = _least(ids[row], order, runs)
+    first = np.full(held.shape, _NOBODY)
+    first[row[order], column[order]] = np.repeat(least, np.diff(np.append(runs, len(order))))
+    return [first[of].view(_FIRSTS).reshape(-1)]
 
 
 def _string_starts(phrases: Phrases) -> np.ndarray:
