@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -40,6 +41,8 @@ LENGTH, TRIGGER = 50, 16
 #: A phrase has at most so many strings, and so many bytes.
 STRINGS = LENGTH - TRIGGER + 1
 SPAN = STRINGS + LENGTH - 1
+#: About so many phrases are put in order at a time.
+PART = 8_192
 
 
 class Phrases(NamedTuple):
@@ -164,7 +167,8 @@ def _dictionary_suffixes(data: np.ndarray, places: np.ndarray) -> tuple[np.ndarr
     return order, np.flatnonzero(new)
 
 
-def _first_of_string(keys: np.ndarray, _: np.ndarray, text: np.ndarray, n: np.ndarray, ids: np.ndarray) -> list[np.ndarray]:
+def _firsts(text: np.ndarray, n: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Of the ``n`` strings in each phrase, the least id of the documents that have them."""
     # The parse in the order of its phrases: which occurrences are the same phrase, and the first document of each.
     phrase = np.lexsort((n, text))
     new = np.ones(len(phrase), bool)
@@ -180,7 +184,19 @@ def _first_of_string(keys: np.ndarray, _: np.ndarray, text: np.ndarray, n: np.nd
     least = _least(ids[row], order, runs)
     first = np.full(held.shape, _NOBODY)
     first[row[order], column[order]] = np.repeat(least, np.diff(np.append(runs, len(order))))
-    return [first[of].view(_FIRSTS).reshape(-1)]
+    return first[of].view(_FIRSTS).reshape(-1)
+
+
+def _first_of_string(keys: np.ndarray, _: np.ndarray, text: np.ndarray, n: np.ndarray, ids: np.ndarray) -> list[np.ndarray]:
+    # Phrases with different triggers share no string, so some triggers at a time will do.
+    order = np.argsort(keys)
+    by_trigger = keys[order]
+    cuts = np.unique(np.append(np.searchsorted(by_trigger, by_trigger[::PART]), len(keys)))
+    first = np.empty(len(keys), _FIRSTS)
+    for a, b in pairwise(cuts):
+        at = order[a:b]
+        first[at] = _firsts(text[at], n[at], ids[at])
+    return [first]
 
 
 def _string_starts(phrases: Phrases) -> np.ndarray:
