@@ -10,6 +10,7 @@ from gristmill.functions.text import normalize_title
 from gristmill.operators.aggregate import group_column_counts, null_profile, quantile_iqr
 from gristmill.operators.changes import drop_copies
 from gristmill.operators.distribution import correlation_matrix, grouped_histogram
+from gristmill.operators.effects import expected_values
 from gristmill.operators.features import drop_columns, drop_missing, fill_missing, label_codes, label_encode, one_hot
 from gristmill.operators.reshape import map_groups
 from gristmill.session import run_folder
@@ -40,6 +41,10 @@ LABEL_ENCODED = ["state", "loan_purpose", "grade"]
 # Columns expanded into 0/1 indicator columns.
 ONE_HOT = ["verified_income", "homeownership", "application_type", "loan_status", "initial_listing_status",
            "disbursement_method"]
+# What is known of a loan before its rate is set: figures, and categories with an effect for each value.
+RATE_FIGURES = ["emp_length", "annual_income", "debt_to_income", "delinq_2y", *ZERO_FILLED,
+                "total_credit_limit", "total_credit_utilized", "loan_amount", "term"]
+RATE_CATEGORIES = ["grade", "state", "homeownership", "verified_income", "loan_purpose", "application_type"]
 
 
 def region_of(state):
@@ -135,6 +140,19 @@ def loan_features(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return spark.read.parquet(f"{out_dir}/loans")
 
 
+def loan_expected_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned loan's interest rate beside the one to expect from its grade, borrower and size.
+
+    Large differences are loans priced out of line.  The expected rate is fitted
+    by least squares over all cleaned loans.
+    """
+    clean = loan_clean(spark, data_dir).select("loan_id", "interest_rate", *RATE_FIGURES, *RATE_CATEGORIES)
+    folder = run_folder(spark, "loan_rates")
+    clean.write.parquet(folder)
+    clean = spark.read.schema(clean.schema).parquet(folder)
+    return expected_values(clean, "interest_rate", RATE_FIGURES, RATE_CATEGORIES, "expected_rate").select("loan_id", "interest_rate", "expected_rate")
+
+
 _LOANS_SQL = "(SELECT DISTINCT * FROM loan)"
 
 _REGION_CASE_SQL = "CASE " + " ".join(
