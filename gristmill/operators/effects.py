@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from itertools import combinations, combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,9 +89,9 @@ def expected_values(df: DataFrame, y: str, numeric: Sequence[str], categories: S
     kept = df.columns
     out = df.withColumn(name, F.when(F.col(y).isNotNull(), total))
     for k, c in enumerate(categories):
-        values = [(value, float(effects[at])) for (which, value), at in index.items() if which == k]
-        value_type = df.schema[c].dataType.simpleString()
-        table = df.sparkSession.createDataFrame(values, f"_value {value_type}, _effect double")
+        values = {value: float(effects[at]) for (which, value), at in index.items() if which == k}
+        # Spark knows the size of an Arrow table, so it broadcasts the effects only if they are few.
+        table = df.sparkSession.createDataFrame(pa.table({"_value": list(values), "_effect": list(values.values())}))
         out = out.join(table, F.col(c) == F.col("_value"), "left").withColumn(name, F.col(name) + F.col("_effect")).select(*kept, name)
     return out
 
