@@ -9,7 +9,9 @@ not on the rows, and solves for the effects.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations, combinations_with_replacement
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -55,8 +57,9 @@ def expected_values(df: DataFrame, y: str, numeric: Sequence[str], categories: S
     scaled = zscore_columns(df, numeric)
     x: list[Column] = [F.lit(1.0), *[scaled[c] for c in numeric]]
     xs, cs = [f"x{k}" for k in range(len(x))], [f"c{k}" for k in range(len(categories))]
-    data = df.select(F.col(y).cast("double").alias("y"), *[e.alias(n) for e, n in zip(x, xs)],
-                     *[F.col(c).alias(n) for c, n in zip(categories, cs)]).dropna()
+    needed = [y, *numeric, *categories]
+    data = df.dropna(subset=needed).select(F.col(y).cast("double").alias("y"), *[e.alias(n) for e, n in zip(x, xs)],
+                     *[F.col(c).alias(n) for c, n in zip(categories, cs)])
 
     squares = list(combinations_with_replacement(range(len(xs)), 2))
     overall = data.agg(*[F.sum(F.col(xs[a]) * F.col(xs[b])) for a, b in squares], *[F.sum(F.col(c) * F.col("y")) for c in xs]).first()
@@ -87,7 +90,7 @@ def expected_values(df: DataFrame, y: str, numeric: Sequence[str], categories: S
 
     total = sum((F.lit(float(e)) * c for e, c in zip(effects, x)), F.lit(0.0))
     kept = df.columns
-    out = df.withColumn(name, F.when(F.col(y).isNotNull(), total))
+    out = df.withColumn(name, F.when(reduce(and_, [F.col(c).isNotNull() for c in needed]), total))
     for k, c in enumerate(categories):
         values = {value: float(effects[at]) for (which, value), at in index.items() if which == k}
         # Spark knows the size of an Arrow table, so it broadcasts the effects only if they are few.

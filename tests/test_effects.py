@@ -33,10 +33,12 @@ def test_expected_values(spark, n, levels):
 
 
 def test_expected_values_without_complete_rows(spark):
-    rows = [(1, 2.0, 1.0, 1.0, "x", 1), (2, 4.0, 2.0, 1.0, "x", 1), (3, None, 1.0, 1.0, "x", 1), (4, 1.0, 1.0, 1.0, None, 1), (5, 1.0, 1.0, 1.0, "x", None)]
+    rows = [(1, 2.0, 1.0, 1.0, "x", 1), (2, 4.0, 2.0, 1.0, "x", 1), (3, None, 1.0, 1.0, "x", 1), (4, 1.0, 1.0, 1.0, None, 1), (5, 1.0, 1.0, 1.0, "x", None),
+            (6, 9.0, 1.0, None, "x", 1)]
     got = expected_values(spark.createDataFrame(rows, SCHEMA), "y", ["a", "b"], ["c", "d"], "fit").collect()
     fits = {r["id"]: r["fit"] for r in got}
     assert fits[1] == pytest.approx(2.0) and fits[2] == pytest.approx(4.0)
-    assert fits[3] is None and fits[4] is None and fits[5] is None
+    assert fits[3] is None and fits[4] is None and fits[5] is None and fits[6] is None
     assert expected_values(spark.createDataFrame([], SCHEMA), "y", ["a"], ["c"], "fit").collect() == []
-    assert [r["fit"] for r in expected_values(spark.createDataFrame(rows[2:], SCHEMA), "y", ["a"], ["c", "d"], "fit").collect()] == [None] * 3
+    incomplete = spark.createDataFrame(rows[2:5], SCHEMA)
+    assert [r["fit"] for r in expected_values(incomplete, "y", ["a"], ["c", "d"], "fit").collect()] == [None] * 3
