@@ -9,7 +9,8 @@ coordinate stays empty however small the set.  Large sets need one round.
 
 Documents that agree in a whole band of coordinates are candidates.  Candidates
 that hang together form a family, and within a family all sets are compared in
-full, in blocks of limited size.
+full, in blocks of limited size.  In a large family, blocks of neighbouring set
+sizes meet first; after that only those whose documents don't hang together yet.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristmill.llm.components import connected_components
@@ -153,14 +154,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                   .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.min_by("bands", "doc_id").alias("bands")),
                   "shingle-sets")
 
-    bucket = Window.partitionBy("band")
-    candidates = (sets.select("id", F.explode("bands").alias("band"))
-                  .select(F.col("id").alias("a"), F.min("id").over(bucket).alias("b")))
-    families = connected_components(candidates).withColumnRenamed("component_id", "family")
-    tiles = _tiles(families.join(sets.groupBy("id").agg(F.max("n").alias("n")), "id"), percent)
-    pairs = (docs.join(tiles.withColumnRenamed("id", "doc_id"), "doc_id")
-             .repartition("tile").sortWithinPartitions("tile")
-             .select("tile", "doc_id", "text").mapInArrow(_compare(size, percent), "a long, b long"))
+    bands = sets.select("id", F.explode("bands").alias("band"))
+    shared = stored(bands.groupBy("band").agg(F.min("id").alias("b"), F.count(F.lit(1)).alias("n"))
+                    .filter("n > 1").select("band", "b"), "shared-bands")
+    families = connected_components(bands.join(shared, "band").select(F.col("id").alias("a"), "b"))
+    members = families.withColumnRenamed("component_id", "family").join(sets.groupBy("id").agg(F.max("n").alias("n")), "id")
+    pairs = _family_links(docs, members, size, percent)
 
     groups = connected_components(pairs)
     of_set = sets.select("set_digest", "id").join(groups, "id", "left").select(
@@ -172,20 +171,45 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
-def _tiles(members: DataFrame, percent: int) -> DataFrame:
+def _family_links(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that join all ``members`` (``id, family, n``) of a family which hang together by similarity."""
+    def compared(tiles: DataFrame) -> DataFrame:
+        return stored(docs.join(tiles.withColumnRenamed("id", "doc_id"), "doc_id")
+                      .repartition("tile").sortWithinPartitions("tile")
+                      .select("tile", "doc_id", "text").mapInArrow(_compare(size, percent), "a long, b long"), "family-links")
+
+    placed = _in_blocks(members.withColumn("part", F.lit(0)), ["n", "id"])
+    links = compared(_tiles(placed, "other <= block + 1", percent))
+    large = placed.filter("block > 1").select("family").distinct()
+    if large.isEmpty():
+        return links
+    # What hangs together already comes together, and doesn't meet again.
+    known = stored(connected_components(links), "known-groups")
+    rest = placed.drop("part", "block").join(large, "family").join(known, "id", "left")
+    rest = rest.select("id", "family", "n", F.coalesce("component_id", "id").alias("part"))
+    apart = "NOT (first_part = last_part AND first_part = other_first_part AND first_part = other_last_part)"
+    return links.union(compared(_tiles(_in_blocks(rest, ["part", "n", "id"]), apart, percent)))
+
+
+def _in_blocks(members: DataFrame, order: list[str]) -> DataFrame:
+    """Number the blocks of each family's members in the given order."""
+    placed = with_positions(members, [F.col(c).asc() for c in order], "at", group=["family"])
+    return stored(placed.select("id", "family", "n", "part", F.floor(F.col("at") / BLOCK).alias("block")), "family-blocks")
+
+
+def _tiles(placed: DataFrame, meet: str, percent: int) -> DataFrame:
     """Which members meet in which task: ``id``, ``tile``.
 
-    A family in order of set size is cut into blocks, and each two blocks that
-    hold sizes within the threshold make a tile.  Most families are one block.
+    Each two blocks of a family (or a block and itself) that hold sizes within
+    the threshold and fulfil ``meet`` make a tile.  Most families are one block.
     """
-    placed = with_positions(members, [F.col("n").asc(), F.col("id").asc()], "at", group=["family"])
-    placed = placed.select("id", "family", "n", F.floor(F.col("at") / BLOCK).alias("block"))
-    placed = stored(placed, "family-blocks")
-    blocks = placed.groupBy("family", "block").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    later = blocks.select("family", F.col("block").alias("other"), F.col("least").alias("other_least"))
-    tile = F.xxhash64("family", "block", "other")
-    met = (blocks.join(later, "family").filter(f"block <= other AND 100 * most >= {percent} * other_least")
-           .select("family", "block", "other", tile.alias("tile")))
+    blocks = placed.groupBy("family", "block").agg(
+        F.min("n").alias("least"), F.max("n").alias("most"), F.min("part").alias("first_part"), F.max("part").alias("last_part"))
+    others = blocks.select("family", F.col("block").alias("other"), *[
+        F.col(c).alias(f"other_{c}") for c in ("least", "most", "first_part", "last_part")])
+    met = (blocks.join(others, "family").filter("block <= other").filter(meet)
+           .filter(f"100 * most >= {percent} * other_least AND 100 * other_most >= {percent} * least")
+           .select("family", "block", "other", F.xxhash64("family", "block", "other").alias("tile")))
     sides = met.select("family", "block", "tile").union(met.filter("block < other").select("family", "other", "tile"))
     return placed.join(sides, ["family", "block"]).select("id", "tile")
 

@@ -75,6 +75,34 @@ def test_near_duplicates(docs, rows, none):
     assert near_duplicates(none).count() == 0
 
 
+def test_large_families_of_near_duplicates(spark):
+    """Made-up versions of one page: most differ a little, some by so much that they stand apart or in small groups."""
+    rng = np.random.default_rng(7)
+    page, texts = passage(900, 120).split(), []
+    for k in range(2000):
+        words = list(page)
+        changed = rng.choice(120, 1 if k % 10 else 5, replace=False)
+        for at in changed:
+            words[at] = f"w{rng.integers(1 << 40)}"
+        texts.append(" ".join(words + [f"x{j}" for j in range(k % 7 * 4)]))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    columns = {s: i for i, s in enumerate(set().union(*sets))}
+    has = np.zeros((len(sets), len(columns)), np.float32)
+    for k, s in enumerate(sets):
+        has[k, [columns[x] for x in s]] = 1
+    common, n = has @ has.T, has.sum(axis=1)
+    near = 100 * common >= 80 * (n[:, None] + n[None, :] - common)
+    component = np.arange(len(sets))
+    while True:
+        least = np.where(near, component[None, :], len(sets)).min(axis=1)
+        if (least == component).all():
+            break
+        component = least
+    assert 1 < len(set(component)) < len(sets)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == dict(enumerate(component.tolist()))
+
+
 def test_digest_index_keeps_what_it_knows(spark, docs, rows, tmp_path):
     digests = docs.select("doc_id", text_digest(docs.text).alias("digest"))
     table = open_index(spark, "digests_under_test", 4, str(tmp_path / "index"))
