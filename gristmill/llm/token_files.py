@@ -25,11 +25,14 @@ from pyspark.sql import functions as F
 
 from gristmill.llm import huffman
 from gristmill.llm.storage import stored
-from gristmill.llm.tokenizing import encoder, tokenizer_definition
+from gristmill.llm.tokenizing import encoder, forget, tokenizer_definition
 from gristmill.llm.words import text_blocks
 from gristmill.session import run_folder
 from gristmill.sources.tables import table_path
 
+#: Bytes of text whose ids make a block.
+BLOCK_BYTES = 1 << 19
+
 _IDS = "part long, before long, doc_ids array<bigint>, n_tokens array<bigint>, ids binary"
 _BLOCK = "part long, start long, doc_ids array<bigint>, n_tokens array<bigint>, stream binary, groups binary"
 _DOCUMENT = "doc_id long, start long, n_tokens long, ids_crc32 long"
@@ -47,7 +50,7 @@ def _lists(values: pa.Array) -> pa.Array:
 def _token_ids(definition: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
-        for rows, texts in text_blocks(batches):
+        for rows, texts in text_blocks(batches, limit=BLOCK_BYTES):
             ids, counts = encoder(definition).encode(texts, end_id)
             yield _batch(["part", "before", "doc_ids", "n_tokens", "ids"], [part], [before],
                          _lists(rows.column("doc_id")), _lists(pa.array(counts)), pa.array([ids.tobytes()], pa.binary()))
@@ -56,6 +59,7 @@ def _token_ids(definition: str, end_id: int):
 
 
 def _id_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    forget()
     total = np.zeros(0, np.int64)
     for batch in batches:
         for ids in batch.column("ids"):
@@ -68,6 +72,7 @@ def _id_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _blocks(lengths: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         book = huffman.codebook(lengths)
         for batch in batches:
             for k, ids in enumerate(batch.column("ids")):

@@ -20,6 +20,8 @@ from gristmill.llm.words import Texts
 
 #: Bytes of memory for the stretches that a worker remembers before it starts over.
 REMEMBERED = 128 << 20
+#: Stretches encoded at once; the library takes far more memory for each than its ids do.
+AT_ONCE = 4096
 
 # Kinds of bytes: 1 for ASCII letters, 2 for ASCII marks, 3 for digits and the
 # apostrophe (which can begin an ending such as 's), 0 for all others.
@@ -79,8 +81,10 @@ class Encoder:
             self.known.clear()
             self.size = 0
         new = [s for s in stretches if s not in self.known]
-        encoded = self.tokenizer.encode_batch_fast([s.decode() for s in new], add_special_tokens=False)
-        self.known.update(zip(new, (array("I", e.ids).tobytes() for e in encoded)))
+        for k in range(0, len(new), AT_ONCE):
+            some = new[k : k + AT_ONCE]
+            encoded = self.tokenizer.encode_batch_fast([s.decode() for s in some], add_special_tokens=False)
+            self.known.update(zip(some, (array("I", e.ids).tobytes() for e in encoded)))
         self.size += sum(map(len, new)) * 3 + len(new) * 180  # about a third as many ids as bytes, and what Python adds
         return [self.known[s] for s in stretches]
 
@@ -115,6 +119,12 @@ def encoder(definition: str, names: bool = True) -> Encoder:
     return Encoder(definition, names)
 
 
+def forget() -> None:
+    """Free the worker's encoder, for tasks that come after all encoding."""
+    encoder.cache_clear()
+    pa.default_memory_pool().release_unused()
+
+
 def tokenizer_definition(path: str | None = None) -> str:
     """The tokenizer file's text, which travels with the tasks.
 
