@@ -9,7 +9,8 @@ answers each in the order it asked.  A hash that is everywhere still comes only
 once from each block.
 
 The packed blocks and the answers are tables bucketed alike by block number, so
-they are joined without moving either again.
+they are joined without moving either again.  A task holds all blocks of a part
+at once, so larger corpora have more parts, not larger ones.
 """
 
 from __future__ import annotations
@@ -20,12 +21,14 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gristmill.llm.words import text_blocks
 
 BLOCK_BYTES = 2 << 20
+#: Text in each part of the tables, about.
+PART_BYTES = 16 << 20
 
 
 def _pack(block_bytes: int) -> Callable:
@@ -44,25 +47,29 @@ def _pack(block_bytes: int) -> Callable:
     return run
 
 
-def _buckets(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _parts(docs: DataFrame) -> int:
+    """Parts for all the text, and at least the session's number of shuffle partitions."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // PART_BYTES))
 
 
-def _by_block(df: DataFrame, name: str, compression: str) -> DataFrame:
+def _by_block(df: DataFrame, name: str, compression: str, parts: int) -> DataFrame:
     """Write ``df``, partitioned by ``block``, as a table with a bucket for each partition, and read it back."""
     spark = df.sparkSession
     name = f"{name}_{uuid.uuid4().hex}"
-    df.write.bucketBy(_buckets(spark), "block").option("compression", compression).saveAsTable(name)
+    df.write.bucketBy(parts, "block").option("compression", compression).saveAsTable(name)
     return spark.table(name)
 
 
-def pack(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def pack(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
     """Write ``docs`` (``doc_id`` long, ``text``) as a table of blocks: ``block, doc_ids, rows``.
 
+    Returns the table and its number of parts, which ``ask`` takes.
     A task needs some 100 times ``block_bytes`` of memory for a block.
     """
     packed = docs.mapInArrow(_pack(block_bytes), "block long, doc_ids array<bigint>, rows binary")
-    return _by_block(packed.repartition(_buckets(docs.sparkSession), "block"), "text_blocks", "none")
+    parts = _parts(docs)
+    return _by_block(packed.repartition(parts, "block"), "text_blocks", "none", parts), parts
 
 
 def unpack(rows: pa.Scalar) -> pa.RecordBatch:
@@ -104,7 +111,7 @@ def questions(block: int, keys: np.ndarray, values: list[np.ndarray], bits: int)
                                       ["bucket", "block", "keys", *[f"v{k}" for k in range(len(values))]])
 
 
-def ask(blocks: DataFrame, question: Callable, answer: Callable, asked: list[type], answered: list[type]) -> DataFrame:
+def ask(blocks: DataFrame, question: Callable, answer: Callable, asked: list[type], answered: list[type], parts: int) -> DataFrame:
     """Let all blocks ask and all buckets answer; returns a table ``block, answers`` of the blocks that asked.
 
     ``question`` maps the blocks' batches to ``questions`` rows with values of
@@ -127,8 +134,8 @@ def ask(blocks: DataFrame, question: Callable, answer: Callable, asked: list[typ
     sent = blocks.mapInArrow(question, f"bucket int, block long, keys binary{columns}")
     replies = sent.groupBy("bucket").applyInArrow(reply, "block long, bucket int" + "".join(f", a{k} binary" for k in range(len(answered))))
     answers = F.sort_array(F.collect_list(F.struct("bucket", *[f"a{k}" for k in range(len(answered))])))
-    replies = replies.repartition(_buckets(blocks.sparkSession), "block")
-    return _by_block(replies.groupBy("block").agg(answers.alias("answers")), "block_answers", "zstd")
+    replies = replies.repartition(parts, "block")
+    return _by_block(replies.groupBy("block").agg(answers.alias("answers")), "block_answers", "zstd", parts)
 
 
 def answers_of(answers: pa.Scalar, types: list[type]) -> list[np.ndarray]:

@@ -124,12 +124,12 @@ def domain_scores(docs: DataFrame, target: DataFrame) -> DataFrame:
     without words, NULL among them, have losses and score 0.  An empty target
     leaves the bare vocabulary for both models, so all scores are 0.
     """
-    blocks = pack(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    blocks, parts = pack(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
     inside = (blocks.select("block", F.explode("doc_ids").alias("doc_id")).join(target.select("doc_id").distinct(), "doc_id")
               .groupBy("block").agg(F.collect_list("doc_id").alias("target_ids")))  # at most the ids of one block
     marked = blocks.join(inside, "block", "left").select("block", "rows", "target_ids")
     bits = bucket_bits(blocks)
-    answers = ask(marked, _counts(bits), _totals, [np.uint32, np.uint32], _TYPES)
+    answers = ask(marked, _counts(bits), _totals, [np.uint32, np.uint32], _TYPES, parts)
     sizes = answers.select("answers").mapInArrow(_sizes, "target long, everything long, vocabulary long").groupBy().sum().first()
     return (marked.join(answers, "block", "left").select("rows", "target_ids", "answers")
             .mapInArrow(_scores(tuple(x or 0 for x in sizes)), "doc_id long, n_words long, target_loss double, corpus_loss double, score double"))

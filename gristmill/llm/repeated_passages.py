@@ -132,16 +132,22 @@ def _ask_phrases(phrases: Phrases) -> tuple[np.ndarray, list[np.ndarray], np.nda
     return phrases.trigger[at], [content[at], _least(phrases.id, order, starts)], group
 
 
+# Blocks know their own documents, so it is enough to tell them whether any other has an earlier one.
+_EARLIER, _DIFFER = 1, 2
+
+
 def _first_of_phrase(keys: np.ndarray, _: np.ndarray, content: np.ndarray, ids: np.ndarray) -> list[np.ndarray]:
     order, starts, group = _grouped(keys, content)
     _, which, n = np.unique(keys[order[starts]], return_inverse=True, return_counts=True)
-    return [_least(ids, order, starts)[group], (n[which] > 1)[group]]
+    return [_EARLIER * (_least(ids, order, starts)[group] < ids) + _DIFFER * (n[which] > 1)[group]]
 
 
 # Strings, where phrases differ: which document has each of a phrase's strings first?
 
-_PHRASE, _FIRSTS = np.dtype(f"V{SPAN}"), np.dtype(f"V{8 * STRINGS}")
+_PHRASE = np.dtype(f"V{SPAN}")
 _NOBODY = np.iinfo(np.int64).max
+#: The answer for a phrase has a bit for each of its strings.
+_BITS = np.arange(STRINGS, dtype=np.uint64)
 
 
 def _ask_strings(phrases: Phrases) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
@@ -167,8 +173,8 @@ def _dictionary_suffixes(data: np.ndarray, places: np.ndarray) -> tuple[np.ndarr
     return order, np.flatnonzero(new)
 
 
-def _firsts(text: np.ndarray, n: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Of the ``n`` strings in each phrase, the least id of the documents that have them."""
+def _earlier(text: np.ndarray, n: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Of the ``n`` strings in each phrase, bits of those that a document with a smaller id has too."""
     # The parse in the order of its phrases: which occurrences are the same phrase, and the first document of each.
     phrase = np.lexsort((n, text))
     new = np.ones(len(phrase), bool)
@@ -176,7 +182,7 @@ def _firsts(text: np.ndarray, n: np.ndarray, ids: np.ndarray) -> np.ndarray:
     starts = np.flatnonzero(new)
     of = np.empty(len(phrase), np.int64)
     of[phrase] = np.cumsum(new) - 1
-    ids, n = _least(ids, phrase, starts), n[phrase[starts]]
+    own, ids, n = ids, _least(ids, phrase, starts), n[phrase[starts]]
     # The dictionary's suffixes in order: equal strings stand together, whatever phrases they are in.
     held = np.arange(STRINGS) < n[:, None]
     row, column = np.nonzero(held)
@@ -184,7 +190,7 @@ def _firsts(text: np.ndarray, n: np.ndarray, ids: np.ndarray) -> np.ndarray:
     least = _least(ids[row], order, runs)
     first = np.full(held.shape, _NOBODY)
     first[row[order], column[order]] = np.repeat(least, np.diff(np.append(runs, len(order))))
-    return first[of].view(_FIRSTS).reshape(-1)
+    return ((first[of] < own[:, None]).astype(np.uint64) << _BITS).sum(axis=1, dtype=np.uint64)
 
 
 def _first_of_string(keys: np.ndarray, _: np.ndarray, text: np.ndarray, n: np.ndarray, ids: np.ndarray) -> list[np.ndarray]:
@@ -192,11 +198,11 @@ def _first_of_string(keys: np.ndarray, _: np.ndarray, text: np.ndarray, n: np.nd
     order = np.argsort(keys)
     by_trigger = keys[order]
     cuts = np.unique(np.append(np.searchsorted(by_trigger, by_trigger[::PART]), len(keys)))
-    first = np.empty(len(keys), _FIRSTS)
+    earlier = np.empty(len(keys), np.uint64)
     for a, b in pairwise(cuts):
         at = order[a:b]
-        first[at] = _firsts(text[at], n[at], ids[at])
-    return [first]
+        earlier[at] = _earlier(text[at], n[at], ids[at])
+    return [earlier]
 
 
 def _string_starts(phrases: Phrases) -> np.ndarray:
@@ -208,24 +214,24 @@ def _some(phrases: Phrases, which: np.ndarray) -> Phrases:
     return phrases._replace(**{c: getattr(phrases, c)[which] for c in ("trigger", "first", "last", "id")})
 
 
-_ONE, _TWO, _THREE = [np.uint8], [np.int64, np.uint8], [_FIRSTS]
+_FLAGS, _STRINGS = [np.uint8], [np.uint64]
 
 
 def _narrowed(batch: pa.RecordBatch, row: int) -> tuple[Phrases, Phrases | None, np.ndarray | None]:
     """A block's phrases as far as the answers in the batch go: those still open, and
-    those settled with the id of the document that has them first."""
-    phrases, settled, first = _phrases(unpack(batch.column("rows")[row])), None, None
+    those settled with whether an earlier document has them."""
+    phrases, settled, again = _phrases(unpack(batch.column("rows")[row])), None, None
     names = batch.schema.names
     if "repeated" in names:
-        repeated, = answers_of(batch.column("repeated")[row], _ONE)
+        repeated, = answers_of(batch.column("repeated")[row], _FLAGS)
         phrases = _some(phrases, repeated[_ask_triggers(phrases)[2]] > 0)
     if "phrases" in names:
-        ids, differ = answers_of(batch.column("phrases")[row], _TWO)
-        group = _ask_phrases(phrases)[2]
-        open_ = differ[group] > 0
-        settled, first = _some(phrases, ~open_), ids[group[~open_]]
-        phrases = _some(phrases, open_)
-    return phrases, settled, first
+        flags, = answers_of(batch.column("phrases")[row], _FLAGS)
+        _, (_, least), group = _ask_phrases(phrases)
+        open_ = flags[group] & _DIFFER > 0
+        again = ((flags[group] & _EARLIER > 0) | (least[group] < phrases.id))[~open_]
+        settled, phrases = _some(phrases, ~open_), _some(phrases, open_)
+    return phrases, settled, again
 
 
 def _questions(question, bits: int):
@@ -240,10 +246,13 @@ def _questions(question, bits: int):
 def _results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
-            phrases, settled, first = _narrowed(batch, row)
-            ids, = answers_of(batch.column("strings")[row], _THREE)
-            again = ids.view(np.int64).reshape(-1, STRINGS)[_ask_phrases(phrases)[2]] < phrases.id[:, None]
-            starts = np.concatenate([(phrases.first[:, None] + np.arange(STRINGS))[again], _string_starts(_some(settled, first < settled.id))])
+            phrases, settled, settled_again = _narrowed(batch, row)
+            earlier, = answers_of(batch.column("strings")[row], _STRINGS)
+            _, (_, least), group = _ask_phrases(phrases)
+            place = phrases.first[:, None] + np.arange(STRINGS)
+            again = (earlier[group][:, None] >> _BITS & np.uint64(1) > 0) | (least[group] < phrases.id)[:, None]
+            again &= place <= phrases.last[:, None]
+            starts = np.concatenate([place[again], _string_starts(_some(settled, settled_again))])
             data, offsets = phrases.texts
             depth = np.bincount(starts, minlength=len(data) + 1) - np.bincount(starts + LENGTH, minlength=len(data) + 1)
             gone = np.cumsum(depth)[:-1] > 0
@@ -266,17 +275,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     the texts as they came, in UTF-8.  NULL texts count as empty.  Rows with
     one id never take from each other, and rows without an id come last.
     """
-    blocks = pack(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), 1 << 20)
+    blocks, parts = pack(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), 1 << 20)
     bits = bucket_bits(blocks)
 
     def answered(known: DataFrame, name: str, question, answer, asked: list[type], types: list[type]) -> DataFrame:
-        answers = ask(known, _questions(question, bits), answer, asked, types).withColumnRenamed("answers", name)
+        answers = ask(known, _questions(question, bits), answer, asked, types, parts).withColumnRenamed("answers", name)
         return known.join(answers, "block", "left")
 
     known = blocks.select("block", "rows")
-    known = answered(known, "repeated", _ask_triggers, _repeated, [np.uint8], _ONE)
-    known = answered(known, "phrases", _ask_phrases, _first_of_phrase, [np.uint64, np.int64], _TWO)
-    known = answered(known, "strings", _ask_strings, _first_of_string, [_PHRASE, np.uint8, np.int64], _THREE)
+    known = answered(known, "repeated", _ask_triggers, _repeated, [np.uint8], _FLAGS)
+    known = answered(known, "phrases", _ask_phrases, _first_of_phrase, [np.uint64, np.int64], _FLAGS)
+    known = answered(known, "strings", _ask_strings, _first_of_string, [_PHRASE, np.uint8, np.int64], _STRINGS)
     return known.mapInArrow(_results, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 

@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from gristmill.llm import huffman
+from gristmill.llm import blocks, huffman
 from gristmill.llm.components import connected_components
 from gristmill.llm.contamination import contaminated, without_items
 from gristmill.llm.digest_index import append_new, decisions, open_index, text_digest
@@ -129,6 +129,14 @@ def test_repeated_passages(docs, rows, none):
     assert remove_repeats(none).count() == 0
 
 
+def test_parts_grow_in_number_not_in_size(docs, rows, monkeypatch):
+    want = sorted(remove_repeats(docs).collect())
+    monkeypatch.setattr(blocks, "PART_BYTES", 2_000)
+    _, parts = blocks.pack(docs.select("doc_id", "text"))
+    assert parts == -(-sum(len((t or "").encode()) for _, t, *_ in rows) // 2_000) > 8
+    assert sorted(remove_repeats(docs).collect()) == want
+
+
 def test_token_files(spark, rows, none):
     import os
 
