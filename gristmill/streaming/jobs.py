@@ -3,8 +3,8 @@
 Each job reads its table's files as a stream with the declared schema,
 processes everything available (``availableNow``), and publishes a table; the
 checkpoint folder lets a stopped job resume without losing or repeating
-rows.  No watermark is set: every row counts however late it arrives, and
-de-duplication state lives in the state store (RocksDB when configured).
+rows.  No watermark is set: every row counts however late it arrives.  What
+must be known of each row for that rests in stored changes, not in memory.
 """
 
 from __future__ import annotations
@@ -13,13 +13,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from gristmill.functions.dates import parse_date, parse_timestamp
+from gristmill.operators.changes import latest_by
 from gristmill.session import run_folder
 from gristmill.sources.schemas import RENTAL
 from gristmill.sources.tables import read_table, stream_table
-from gristmill.streaming.upsert import append_changes, open_table, publish
+from gristmill.streaming.upsert import BATCH, append_changes, open_table, publish
 
 
 def _merged(changes: DataFrame, out_dir: str, schema: StructType, keys: Sequence[str], version: str | None = None,
@@ -45,8 +46,33 @@ def _merged(changes: DataFrame, out_dir: str, schema: StructType, keys: Sequence
     return publish(spark, table, schema, keys, *([version] if version else []), partition_by=partition_by)
 
 
+def _first_seen(feed: DataFrame, out_dir: str, key: str) -> tuple[DataFrame, int]:
+    """Take in all rows available; returns the first row that ever came with each ``key``, and the last batch's number.
+
+    Batches are stored as they come and copies fold away on reading, so no
+    state grows with the keys.
+    """
+    spark, folder, schema = feed.sparkSession, f"{out_dir}/seen", feed.schema
+    open_table(spark, folder, schema)
+    query = (feed.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{folder}/checkpoint")
+             .foreachBatch(lambda batch, batch_id: append_changes(batch, batch_id, folder, [key])).start())
+    query.awaitTermination()
+    seen = spark.read.schema(StructType([*schema, StructField(BATCH, LongType())])).parquet(f"{folder}/changes")
+    last = seen.agg(F.max(BATCH)).first()[0]
+    first = latest_by(seen.withColumn(BATCH, -F.col(BATCH)), [key], BATCH)
+    return first.drop(BATCH), -1 if last is None else last
+
+
+def _counted(counts: DataFrame, through: int, out_dir: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
+    """Publish counts of all rows up to batch ``through`` and return the table."""
+    spark, table, schema = counts.sparkSession, f"{out_dir}/counts", counts.schema
+    open_table(spark, table, schema)
+    append_changes(counts, through, table, keys)
+    return publish(spark, table, schema, keys, partition_by=partition_by)
+
+
 def rental_current_state(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         files_per_batch: int = 1, state_partitions: int | None = None) -> DataFrame:
+                         files_per_batch: int | None = None, state_partitions: int | None = None) -> DataFrame:
     """Fold the rental change feed into a current-rentals table keyed by rental_id.
 
     Each micro-batch drops re-delivered copies and keeps the latest version per
@@ -57,8 +83,7 @@ def rental_current_state(spark: SparkSession, data_dir: str, out_dir: str | None
                    state_partitions=state_partitions)
 
 
-def rental_daily_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1,
-                        state_partitions: int | None = None) -> DataFrame:
+def rental_daily_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Streaming count of distinct new rentals per rental day and film category.
 
     Rentals are de-duplicated by rental_id across batches (copies and later
@@ -67,26 +92,24 @@ def rental_daily_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     film = read_table(spark, data_dir, "film").select("film_id", "category")
     feed = stream_table(spark, data_dir, "rental", files_per_batch).select("rental_id", "film_id", "rental_date")
-    first_seen = feed.dropDuplicates(["rental_id"])
+    out_dir = out_dir or run_folder(spark, "rental_daily_stream")
+    first_seen, through = _first_seen(feed, out_dir, "rental_id")
     counts = first_seen.join(film, "film_id").groupBy(F.to_date("rental_date").alias("rental_day"), "category").agg(
         F.count(F.lit(1)).alias("rentals"))
-    schema = StructType().add("rental_day", "date").add("category", "string").add("rentals", "long")
-    return _merged(counts, out_dir or run_folder(spark, "rental_daily_stream"), schema, ["rental_day", "category"],
-                   partition_by=["rental_day"], state_partitions=state_partitions)
+    return _counted(counts, through, out_dir, ["rental_day", "category"], partition_by=["rental_day"])
 
 
-def report_stream_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1,
-                        state_partitions: int | None = None) -> DataFrame:
+def report_stream_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Streaming daily count of newly received reports; a report pulled again
     later is not counted twice."""
     pulls = stream_table(spark, data_dir, "adverse_report", files_per_batch)
     days = pulls.select("report_number", parse_date(F.col("date_created")).alias("day")).filter(F.col("day").isNotNull())
-    counts = days.dropDuplicates(["report_number"]).groupBy("day").agg(F.count(F.lit(1)).alias("reports"))
-    schema = StructType().add("day", "date").add("reports", "long")
-    return _merged(counts, out_dir or run_folder(spark, "report_stream_daily"), schema, ["day"], state_partitions=state_partitions)
+    out_dir = out_dir or run_folder(spark, "report_stream_daily")
+    first_seen, through = _first_seen(days, out_dir, "report_number")
+    return _counted(first_seen.groupBy("day").agg(F.count(F.lit(1)).alias("reports")), through, out_dir, ["day"])
 
 
-def station_daily_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 1,
+def station_daily_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None,
                          state_partitions: int | None = None) -> DataFrame:
     """Streaming daily reading count and mean Kelvin temperature per station."""
     feed = stream_table(spark, data_dir, "temp_reading", files_per_batch)

@@ -37,15 +37,15 @@ def test_current_state_over_batches_and_restart(spark, sf_small):
     out = os.path.join(dest, "state")
     for c in chunks[:2]:
         c.coalesce(1).write.mode("append").parquet(folder)
-    jobs.rental_current_state(spark, dest, out_dir=out)
+    jobs.rental_current_state(spark, dest, out_dir=out, files_per_batch=1)
     for c in chunks[2:]:
         c.coalesce(1).write.mode("append").parquet(folder)
-    got = jobs.rental_current_state(spark, dest, out_dir=out)  # resumes from the checkpoint
+    got = jobs.rental_current_state(spark, dest, out_dir=out, files_per_batch=1)  # resumes from the checkpoint
     want = latest_by(read_table(spark, sf_small, "rental"), ["rental_id"], "updated_at")
     assert _rows(got) == _rows(want)
 
     daily_out = os.path.join(dest, "daily")
-    got_daily = jobs.rental_daily_stream(spark, dest, out_dir=daily_out)
+    got_daily = jobs.rental_daily_stream(spark, dest, out_dir=daily_out, files_per_batch=1)
     film = read_table(spark, sf_small, "film")
     rental = read_table(spark, sf_small, "rental")
     first = rental.groupBy("rental_id").agg(F.min_by(F.struct("film_id", "rental_date"), "updated_at").alias("r")).select("rental_id", "r.*")
@@ -101,7 +101,7 @@ def test_report_stream_equals_batch_counts(spark, sf_small):
     folder, chunks = _split_feed(spark, sf_small, "adverse_report", 3, dest)
     for c in chunks:
         c.coalesce(1).write.mode("append").parquet(folder)
-    got = jobs.report_stream_daily(spark, dest, out_dir=os.path.join(dest, "out"))
+    got = jobs.report_stream_daily(spark, dest, out_dir=os.path.join(dest, "out"), files_per_batch=1)
     assert _rows(got) == _rows(adverse_reports.daily_report_counts(spark, sf_small))
 
 
@@ -110,7 +110,7 @@ def test_station_stream_equals_batch_means(spark, sf_small):
     folder, chunks = _split_feed(spark, sf_small, "temp_reading", 3, dest)
     for c in chunks:
         c.coalesce(1).write.mode("append").parquet(folder)
-    got = jobs.station_daily_stream(spark, dest, out_dir=os.path.join(dest, "out"))
+    got = jobs.station_daily_stream(spark, dest, out_dir=os.path.join(dest, "out"), files_per_batch=1)
     r = read_table(spark, sf_small, "temp_reading")
     want = r.groupBy("station_id", F.to_date(F.to_timestamp("reading_time")).alias("day")).agg(
         F.count("temp_k").alias("readings"), F.avg("temp_k").alias("mean_k"))
@@ -119,3 +119,33 @@ def test_station_stream_equals_batch_means(spark, sf_small):
     assert g.keys() == w.keys()
     for k, (n, m) in w.items():
         assert g[k][0] == n and (m is None and g[k][1] is None or abs(g[k][1] - m) < 1e-9)
+
+
+def _batches(folder):
+    return {int(n.removeprefix("batch=")) for n in os.listdir(os.path.join(folder, "changes")) if n.startswith("batch=")} - {-1}
+
+
+def test_small_files_share_a_batch_and_no_state_is_kept(spark):
+    dest = tempfile.mkdtemp(prefix="run-")
+    films = [(1, "Drama"), (2, None)]
+    spark.createDataFrame(films, "film_id long, category string").write.parquet(os.path.join(dest, "film.parquet"))
+
+    def arrive(*rentals):
+        rows = spark.createDataFrame(rentals, "rental_id long, film_id long, day string")
+        rows = rows.select("rental_id", "film_id", F.to_timestamp("day").alias("rental_date"))
+        rows.coalesce(1).write.mode("append").parquet(os.path.join(dest, "rental.parquet"))
+
+    def counted():
+        return {(str(r.rental_day), r.category): r.rentals for r in jobs.rental_daily_stream(spark, dest, out_dir=out).collect()}
+
+    out = os.path.join(dest, "daily")
+    for batch in ([(1, 1, "2024-01-01"), (2, 1, "2024-01-01")], [(1, 1, "2024-01-01"), (3, 2, "2024-01-02")], [(4, 9, "2024-01-01")]):
+        arrive(*batch)
+    assert counted() == {("2024-01-01", "Drama"): 2, ("2024-01-02", None): 1}
+    assert _batches(os.path.join(out, "seen")) == {0}
+    arrive((2, 1, "2024-01-01"), (5, 1, "2024-01-01"))
+    want = {("2024-01-01", "Drama"): 3, ("2024-01-02", None): 1}
+    assert counted() == want  # resumes from the checkpoint
+    assert _batches(os.path.join(out, "seen")) == {0, 1}
+    assert counted() == want
+    assert not os.path.exists(os.path.join(out, "seen", "checkpoint", "state"))
