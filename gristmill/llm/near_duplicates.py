@@ -173,8 +173,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
 def _family_links(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
     """Links ``a, b`` that join all ``members`` (``id, family, n``) of a family which hang together by similarity."""
+    # Most documents have no family; without them, texts move in full only once.
+    texts = stored(docs.join(members.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), "family-texts")
+
     def compared(tiles: DataFrame) -> DataFrame:
-        return stored(docs.join(tiles.withColumnRenamed("id", "doc_id"), "doc_id")
+        return stored(texts.join(tiles.withColumnRenamed("id", "doc_id"), "doc_id")
                       .repartition("tile").sortWithinPartitions("tile")
                       .select("tile", "doc_id", "text").mapInArrow(_compare(size, percent), "a long, b long"), "family-links")
 

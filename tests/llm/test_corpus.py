@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from gristmill.llm import blocks, huffman
+from gristmill.llm import blocks, huffman, near_duplicates as near_duplicates_module
 from gristmill.llm.components import connected_components
 from gristmill.llm.contamination import contaminated, without_items
 from gristmill.llm.digest_index import append_new, decisions, open_index, text_digest
@@ -277,3 +277,17 @@ def test_quotations_tell_equal_answers_apart(spark):
     assert {r.message_id: (r.reply_to, r.conversation_id, r.turn) for r in link_quotations(rows).collect()} == {
         1: (None, 1, 0), 2: (1, 1, 1), 3: (None, 3, 0), 4: (3, 3, 1), 5: (4, 3, 2), 6: (2, 1, 2), 7: (1, 1, 1)}
     assert link_quotations(rows.limit(0)).count() == 0
+
+
+def test_only_texts_with_a_family_are_compared(spark, monkeypatch):
+    kept, store = {}, near_duplicates_module.stored
+
+    def spy(df, name):
+        kept[name] = store(df, name)
+        return kept[name]
+
+    monkeypatch.setattr(near_duplicates_module, "stored", spy)
+    texts = [passage(1), passage(1) + " more", *[passage(k) for k in range(2, 9)]]
+    groups = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in groups.collect()} == {0: 0, 1: 0, **{k: k for k in range(2, 9)}}
+    assert {r.doc_id for r in kept["family-texts"].collect()} == {0, 1}
