@@ -26,6 +26,9 @@ from gristmill.session import run_folder
 from gristmill.sources.files import publish_result, write_csv
 from gristmill.sources.tables import read_table
 
+#: Pairs of films that a task counts, about.
+PAIRS_PER_TASK = 2_000_000
+
 
 def current_rentals(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Each rental's current version: its row with the greatest ``updated_at``."""
@@ -340,17 +343,28 @@ def films_rented_together(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
     Two films are as similar as the share of renters of either who rented both.
     Each customer's films are paired once, smaller id first, so customers don't
     meet and a film that all rent adds one pair for each of their other films.
+    Pairs far outnumber rentals, so they are counted first and dealt out to as
+    many tasks as they need.
     """
     film = read_table(spark, data_dir, "film").select("film_id", "title")
     rented = current_rentals(spark, data_dir, ["film_id", "customer_id"]).join(film, "film_id", "left_semi")
-    shelves = rented.groupBy("customer_id").agg(F.collect_set("film_id").alias("films"))
-    renters = shelves.select(F.explode("films").alias("film_id")).groupBy("film_id").agg(F.count(F.lit(1)).alias("renters"))
-    pairs = shelves.select("films", F.explode("films").alias("a")).select("a", F.explode(F.filter("films", lambda f: f > F.col("a"))).alias("b"))
-    pairs = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("common"))
-    of = lambda side: renters.select(F.col("film_id").alias(side), F.col("renters").alias(f"{side}_renters"))
-    alike = pairs.join(of("a"), "a").join(of("b"), "b").withColumn("similarity", F.col("common") / (F.col("a_renters") + F.col("b_renters") - F.col("common")))
+    folder = run_folder(spark, "films_by_customer")
+    rented.select("customer_id", "film_id").distinct().write.parquet(folder)
+    rented = spark.read.schema("customer_id long, film_id long").parquet(folder)
+    n_pairs = rented.groupBy("customer_id").count().agg(F.sum(F.expr("count * (count - 1) div 2"))).first()[0] or 0
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_pairs // PAIRS_PER_TASK))
+
+    # Each film carries its number of renters, so pairs needn't be joined with it.
+    renters = rented.groupBy("film_id").agg(F.count(F.lit(1)).alias("renters"))
+    shelves = (rented.join(renters, "film_id").repartition(tasks, "customer_id")
+               .groupBy("customer_id").agg(F.collect_list(F.struct("film_id", "renters")).alias("films")))
+    pairs = shelves.select("films", F.explode("films").alias("a")).select("a", F.explode(F.filter("films", lambda f: f.film_id > F.col("a.film_id"))).alias("b"))
+    pairs = pairs.select(F.col("a.film_id").alias("a"), F.col("b.film_id").alias("b"), (F.col("a.renters") + F.col("b.renters")).alias("renters"))
+    alike = pairs.repartition(tasks, "a", "b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("common"), F.max("renters").alias("renters"))
+    alike = alike.withColumn("similarity", F.col("common") / (F.col("renters") - F.col("common")))
     sides = F.inline(F.array(*[F.struct(F.col(x).alias("film_id"), F.col(y).alias("other_id")) for x, y in ("ab", "ba")]))
-    best = top_k_per_group(alike.select(sides, "common", "similarity"), ["film_id"], [F.col("similarity").desc(), F.col("other_id").asc()], k)
+    alike = alike.select(sides, "common", "similarity").repartition(tasks, "film_id")
+    best = top_k_per_group(alike, ["film_id"], [F.col("similarity").desc(), F.col("other_id").asc()], k)
     titles = film.select(F.col("film_id").alias("other_id"), F.col("title").alias("other_title"))
     return best.join(titles, "other_id").select("film_id", "rank", "other_id", "other_title", "common", "similarity")
 

@@ -228,3 +228,17 @@ def test_age_histogram_by_gender_adds_up(spark, odd_dir):
     box = {r.gender: r.n for r in adverse_reports.age_by_gender_box(spark, odd_dir).collect()}
     bins = adverse_reports.age_histogram_by_gender(spark, odd_dir).groupBy("gender").sum("reports").collect()
     assert {r[0]: r[1] for r in bins} == box
+
+
+def test_film_pairs_get_as_many_tasks_as_they_need(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(film_rental, "PAIRS_PER_TASK", 2)
+    spark.createDataFrame([(k, f"Film {k}") for k in range(12)], "film_id long, title string").write.parquet(str(tmp_path / "film.parquet"))
+    # One customer rented all films, another the first two.
+    rentals = [(k, k % 12, k // 12) for k in range(14)]
+    rentals = spark.createDataFrame(rentals, "rental_id long, film_id long, customer_id long")
+    rentals.selectExpr("*", "timestamp'2024-01-01' AS updated_at").write.parquet(str(tmp_path / "rental.parquet"))
+    got = film_rental.films_rented_together(spark, str(tmp_path), k=1)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"RepartitionByExpression \[a#\d+L, b#\d+L\], 34\b", plan)
+    best = {r.film_id: (r.other_id, r.common, r.similarity) for r in got.collect()}
+    assert best == {0: (1, 2, 1.0), 1: (0, 2, 1.0), **{k: (2 if k > 2 else 3, 1, 1.0) for k in range(2, 12)}}
