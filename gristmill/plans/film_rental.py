Films rented together: send lists of films to be counted, not pairs

Symptom: films_rented_together shuffled 486 MB for 0.05 GB of rentals and films, most of it pairs of films.
Evidence: 12 million pairs were shuffled to be counted (137 MB), then every counted pair again from both of its films (282 MB) to rank them, though only five per film are kept.
Fix: each film's task now gets its renters' lists of films, counts the pairs there and passes on only the film's best. Films with more renters than a task's share are counted by several tasks, and tasks are smaller, as counting and ranking now share one.
Effect: at 1 GB of input CPU 965 -> 752 s, shuffle 5.46 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 181 -> 185 MB; at 6 GB of input CPU 5274 -> 3505 s, shuffle 35.00 -> 17.59 GB, spill 0.05 -> 0.05 GB, read 2.24 -> 2.24 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 1413 -> 1413 MB.

@@ -26,8 +26,8 @@ from gristmill.session import run_folder
 from gristmill.sources.files import publish_result, write_csv
 from gristmill.sources.tables import read_table
 
-#: Pairs of films that a task counts, about.
-PAIRS_PER_TASK = 2_000_000
+#: Pairs of films that a task counts, about; each from both of its films.
+PAIRS_PER_TASK = 250_000
 
 
 def current_rentals(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -341,29 +341,37 @@ def films_rented_together(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
     """For each film the ``k`` films that its renters most often rented, too.
 
     Two films are as similar as the share of renters of either who rented both.
-    Each customer's films are paired once, smaller id first, so customers don't
-    meet and a film that all rent adds one pair for each of their other films.
-    Pairs far outnumber rentals, so they are counted first and dealt out to as
-    many tasks as they need.
+    Pairs far outnumber rentals, so they are only made where they are counted:
+    a film's task gets the whole list of films of each of its renters.  There are
+    as many tasks as the pairs need, and a film with more renters than a task's
+    share has several, each for some of the other films.
     """
     film = read_table(spark, data_dir, "film").select("film_id", "title")
     rented = current_rentals(spark, data_dir, ["film_id", "customer_id"]).join(film, "film_id", "left_semi")
     folder = run_folder(spark, "films_by_customer")
     rented.select("customer_id", "film_id").distinct().write.parquet(folder)
     rented = spark.read.schema("customer_id long, film_id long").parquet(folder)
-    n_pairs = rented.groupBy("customer_id").count().agg(F.sum(F.expr("count * (count - 1) div 2"))).first()[0] or 0
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_pairs // PAIRS_PER_TASK))
+    n_pairs, n_rented = rented.groupBy("customer_id").count().agg(F.sum(F.expr("count * (count - 1) div 2")), F.sum("count")).first()
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(least, -(-(n_pairs or 0) // PAIRS_PER_TASK))
 
     # Each film carries its number of renters, so pairs needn't be joined with it.
     renters = rented.groupBy("film_id").agg(F.count(F.lit(1)).alias("renters"))
-    shelves = (rented.join(renters, "film_id").repartition(tasks, "customer_id")
+    shelves = (rented.join(renters, "film_id").repartition(max(least, tasks // 8), "customer_id")
                .groupBy("customer_id").agg(F.collect_list(F.struct("film_id", "renters")).alias("films")))
-    pairs = shelves.select("films", F.explode("films").alias("a")).select("a", F.explode(F.filter("films", lambda f: f.film_id > F.col("a.film_id"))).alias("b"))
-    pairs = pairs.select(F.col("a.film_id").alias("a"), F.col("b.film_id").alias("b"), (F.col("a.renters") + F.col("b.renters")).alias("renters"))
-    alike = pairs.repartition(tasks, "a", "b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("common"), F.max("renters").alias("renters"))
-    alike = alike.withColumn("similarity", F.col("common") / (F.col("renters") - F.col("common")))
-    sides = F.inline(F.array(*[F.struct(F.col(x).alias("film_id"), F.col(y).alias("other_id")) for x, y in ("ab", "ba")]))
-    alike = alike.select(sides, "common", "similarity").repartition(tasks, "film_id")
+    sides = shelves.select("films", F.inline("films").alias("a", "a_renters"))
+
+    # Block b of film a has the other films whose hash leaves b; nearly all films have block 0 alone.
+    blocks = F.ceil(F.col("a_renters") * tasks / (n_rented or 1))
+    block = lambda film: F.pmod(F.xxhash64(film.film_id), blocks)
+    held = F.when(blocks > 1, F.array_distinct(F.transform("films", block))).otherwise(F.array(F.lit(0).cast("long")))
+    sides = sides.select("*", F.explode(held).alias("b"))
+    sides = sides.withColumn("films", F.when(blocks > 1, F.filter("films", lambda film: block(film) == F.col("b"))).otherwise(F.col("films")))
+    # Two arrays of numbers take less room in the shuffle than one of structs.
+    sides = sides.select("a", "b", "a_renters", F.col("films.film_id").alias("others"), F.col("films.renters").alias("renters")).repartition(tasks, "a", "b")
+    pairs = sides.select("a", "b", "a_renters", F.inline(F.arrays_zip("others", "renters")).alias("other_id", "renters")).filter("other_id <> a")
+    alike = pairs.groupBy("a", "b", "other_id").agg(F.count(F.lit(1)).alias("common"), F.max(F.col("a_renters") + F.col("renters")).alias("renters"))
+    alike = alike.select(F.col("a").alias("film_id"), "other_id", "common", (F.col("common") / (F.col("renters") - F.col("common"))).alias("similarity"))
     best = top_k_per_group(alike, ["film_id"], [F.col("similarity").desc(), F.col("other_id").asc()], k)
     titles = film.select(F.col("film_id").alias("other_id"), F.col("title").alias("other_title"))
     return best.join(titles, "other_id").select("film_id", "rank", "other_id", "other_title", "common", "similarity")

@@ -242,3 +242,33 @@ def test_film_pairs_get_as_many_tasks_as_they_need(spark, tmp_path, monkeypatch)
     assert re.search(r"RepartitionByExpression \[a#\d+L, b#\d+L\], 34\b", plan)
     best = {r.film_id: (r.other_id, r.common, r.similarity) for r in got.collect()}
     assert best == {0: (1, 2, 1.0), 1: (0, 2, 1.0), **{k: (2 if k > 2 else 3, 1, 1.0) for k in range(2, 12)}}
+
+
+def test_film_pairs_are_ranked_where_they_are_counted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(film_rental, "PAIRS_PER_TASK", 3)
+    film = [(k, f"Film {k}") for k in range(9)]
+    spark.createDataFrame(film, "film_id long, title string").write.parquet(str(tmp_path / "film.parquet"))
+    # All rented film 0, so its pairs are counted by several tasks; rentals of film 9, which is unknown, and those
+    # without a customer, who count as one, are there too.
+    feed = [(c, f) for c in range(8) for f in {0, 1 + c, 1 + c * c % 8, 1 + c // 2}] + [(None, 2), (None, 3), (1, 9), (1, 2)]
+    rows = [(k, f, c) for k, (c, f) in enumerate(feed)]
+    rentals = spark.createDataFrame(rows, "rental_id long, film_id long, customer_id long")
+    rentals.selectExpr("*", "timestamp'2024-01-01' AS updated_at").write.parquet(str(tmp_path / "rental.parquet"))
+    got = film_rental.films_rented_together(spark, str(tmp_path), k=2)
+
+    # What leaves the tasks that count are the best of each film, not all pairs.
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"WindowGroupLimit .*row_number\(\), 2, Partial", plan)
+    renters = {f: {c for c, g in feed if g == f} for f, _ in film}
+    want = set()
+    for f, mine in renters.items():
+        alike = [(-len(mine & other) / len(mine | other), g) for g, other in renters.items() if g != f and mine & other]
+        want |= {(f, n, g, f"Film {g}", len(mine & renters[g]), -s) for n, (s, g) in enumerate(sorted(alike)[:2], 1)}
+    assert {tuple(r) for r in got.collect()} == want
+
+
+def test_film_pairs_without_rentals(spark, tmp_path):
+    spark.createDataFrame([(1, "Film 1")], "film_id long, title string").write.parquet(str(tmp_path / "film.parquet"))
+    rentals = spark.createDataFrame([], "rental_id long, film_id long, customer_id long, updated_at timestamp")
+    rentals.write.parquet(str(tmp_path / "rental.parquet"))
+    assert film_rental.films_rented_together(spark, str(tmp_path)).count() == 0
