Licence scan: cut texts between words instead of matching each word

Symptom: op7_license_scan used 508 CPU seconds per GB of documents, nearly all in its two passes over the texts.
Evidence: both passes spent most of their time in regexp_extract_all, which took over four times as long as split on the same texts.
Fix: texts are cut with split at runs of ASCII characters that are neither letters nor digits, which gives the same words.
Effect: at 0.6 GB of input CPU 645 -> 324 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 27 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5395 -> 1931 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 64 -> 25 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 343 -> 220 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from gristmill.sources.tables import table_path
 
-#: Runs of letters, digits and anything outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: What stands between words: runs of ASCII characters that are neither letters nor digits.
+#: Cutting texts there takes far less time than matching each word.
+BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 #: Phrases whose every place is counted, with their labels.
 PHRASES = {
@@ -68,7 +69,8 @@ def license_matches(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templ
     vocabulary = sorted({w for words, _, _ in wanted for w in words})
 
     text = F.coalesce("text", F.lit(""))
-    words = docs.select("doc_id", F.xxhash64(text).alias("_text"), F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("words"))
+    # A text that begins or ends between words gives an empty piece there.
+    words = docs.select("doc_id", F.xxhash64(text).alias("_text"), F.array_remove(F.split(text, BETWEEN), "").alias("words"))
     known = lambda w: F.lower(w).isin(vocabulary)
 
     # How often each template word occurs in the corpus; as many rows as the templates have words.

@@ -173,6 +173,22 @@ def test_license_places(docs, none):
     assert license_matches(none).count() == 0
 
 
+def test_license_words_in_odd_texts(spark):
+    # Invented texts: empty ones, some that begin or end between words, and signs in and outside ASCII.
+    notice = "under the MIT license"
+    texts = [None, "", " ", "...", notice, f"  {notice}", f"{notice}.\n", f"({notice})", "a\x00b\x7fc", "straße_größe", "\u212a k\u00a0k",
+             "under\u2003the mit license", "\U0001f600 x{y}z", "under--the\tmit\r\nlicense `~` under the mit license", "UNDER THE MİT LICENSE"]
+    docs = spark.createDataFrame([*enumerate(texts), (4, notice)], "doc_id long, text string")
+    got = license_matches(docs)
+    assert "regexp_extract_all" not in got._jdf.queryExecution().optimizedPlan().toString()
+    want = []
+    for k, text in enumerate(texts):
+        words = [w.translate({c: c + 32 for c in range(65, 91)}) for w in re.findall(r"[0-9A-Za-z\x80-\U0010ffff]+", text or "")]
+        at = [n for n in range(len(words)) if words[n : n + 4] == notice.lower().split()]
+        want.append((k, len(words), len(at), min(at, default=None), max(at, default=None), "mit" if at else ""))
+    assert sorted(tuple(r)[:6] for r in got.collect()) == want
+
+
 def test_benchmark_items(spark, docs, none):
     items = spark.createDataFrame([("a", passage(230, 30)), ("b", passage(999, 30)), ("c", None), ("d", "")], "item_id string, text string")
     assert {(r.doc_id, r.item_id) for r in contaminated(docs, items).collect()} == {(14, "a"), (16, "a")}
