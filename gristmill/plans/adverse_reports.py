@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -114,9 +115,17 @@ def ingest_report_replies(replies: DataFrame, out_dir: str | None = None) -> Dat
     """
     spark = replies.sparkSession
     out_dir = out_dir or run_folder(spark, "report_replies")
-    broken_replies(replies, "body").write.parquet(f"{out_dir}/broken")
-    found = read_json_records(replies, "body", TABLES["adverse_report"]).filter(F.col("report_number").isNotNull())
-    _write_report_tables(drop_copies(found, ["report_number"]), out_dir)
+    # Two writes read the replies, which are computed once for both; on disk, as texts can be large.
+    cached_before = replies.storageLevel != StorageLevel.NONE
+    if not cached_before:
+        replies.persist(StorageLevel.DISK_ONLY)
+    try:
+        broken_replies(replies, "body").write.parquet(f"{out_dir}/broken")
+        found = read_json_records(replies, "body", TABLES["adverse_report"]).filter(F.col("report_number").isNotNull())
+        _write_report_tables(drop_copies(found, ["report_number"]), out_dir)
+    finally:
+        if not cached_before:
+            replies.unpersist()
     docs = spark.read.parquet(f"{out_dir}/documents")
     products = docs.select("report_number", F.posexplode("products").alias("position", "_p")).filter(F.col("_p").isNotNull())
     return products.select("report_number", "position", *[title_case(F.col(f"_p.{c}")).alias(c) for c in ("role", "name_brand")],

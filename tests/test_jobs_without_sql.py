@@ -272,3 +272,30 @@ def test_film_pairs_without_rentals(spark, tmp_path):
     rentals = spark.createDataFrame([], "rental_id long, film_id long, customer_id long, updated_at timestamp")
     rentals.write.parquet(str(tmp_path / "rental.parquet"))
     assert film_rental.films_rented_together(spark, str(tmp_path)).count() == 0
+
+
+def test_report_replies_are_computed_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def fetched(body):
+        computed.add(1)
+        return body
+
+    # Invented replies: one report comes twice, one has no number, one reply breaks off and one is missing.
+    bodies = ['{"results": [{"report_number": "a", "products": [{"role": "SUSPECT", "name_brand": "oat bar"}, null]}, {"products": []}]}',
+              '{"results": [{"report_number": "a", "products": [{"role": "SUSPECT", "name_brand": "oat bar"}, null]}, null, {"report_number": "b"}]}',
+              '{"results": [{"report_number": "c", "prod', None]
+    replies = spark.createDataFrame([(f"2024010{k}", b) for k, b in enumerate(bodies)], "date_created string, body string")
+    replies = replies.withColumn("body", F.udf(fetched, "string").asNondeterministic()("body"))
+    got = adverse_reports.ingest_report_replies(replies, str(tmp_path / "out")).collect()
+    assert computed.value == len(bodies) and not replies.storageLevel.useDisk
+    assert [tuple(r) for r in got] == [("a", 0, "Suspect", "Oat Bar", None, None)]
+    table = lambda name: spark.read.parquet(str(tmp_path / "out" / name))
+    assert {tuple(r) for r in table("broken").collect()} == {("20240102", bodies[2]), ("20240103", None)}
+    assert sorted(r.report_number for r in table("report").collect()) == ["a", "b"]
+
+    # What the caller cached stays cached.
+    kept = spark.createDataFrame([("20240101", bodies[0])], "date_created string, body string").cache()
+    adverse_reports.ingest_report_replies(kept, str(tmp_path / "again"))
+    assert kept.storageLevel.useMemory
+    kept.unpersist()
